@@ -1,0 +1,26 @@
+"""Each report agrees with its reference SQL at two scales, row for row."""
+
+from __future__ import annotations
+
+import pytest
+
+from blotter import jobs
+from blotter.plans.sql import reference_sql
+from tests.oracle import assert_same_rows
+
+ORDERED = [
+    "crimes_by_type", "crimes_by_location", "crimes_by_location_type", "monthly_trend",
+    "top_districts", "hotspots", "year_over_year",
+]
+
+
+@pytest.mark.parametrize("name", ORDERED + ["incident_facts"])
+def test_report_matches_reference(spark, sf001, name):
+    df = getattr(jobs, name)(spark, sf001)
+    assert_same_rows(df, sf001, reference_sql(name))
+
+
+@pytest.mark.parametrize("name", ["crimes_by_type", "top_districts", "year_over_year"])
+def test_report_on_odd_rows(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    assert_same_rows(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
