@@ -11,9 +11,11 @@ folder of the session (see ``blotter.config``) and return what they read back.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from blotter.config import new_run_dir
-from blotter.plans import reports, staging
+from blotter.operators import merge, quality
+from blotter.plans import ingest, refresh, reports, staging
 from blotter.sources.tables import SnapshotTable, publish_view, read_table
 
 
@@ -69,3 +71,124 @@ monthly_trend = _report("monthly_trend")
 top_districts = _report("top_districts")
 hotspots = _report("hotspots")
 year_over_year = _report("year_over_year")
+
+
+# ---------------------------------------------------------------- ingest
+
+
+def _prepared_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    return ingest.prepare_feed(read_input(spark, data_dir, "crime_feed"))
+
+
+def feed_json_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed records with noise fields dropped and timestamps and coordinates parsed."""
+    return _prepared_feed(spark, data_dir)
+
+
+def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new raw table holding every prepared feed record."""
+    target = SnapshotTable(spark, new_run_dir(spark, "raw"))
+    return ingest.full_load(_prepared_feed(spark, data_dir), target).table
+
+
+def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Cursor of the next incremental fetch and the filter text sent to the feed."""
+    return ingest.high_watermark(read_input(spark, data_dir, "crime_info"))
+
+
+def changed_since(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Prepared feed records updated at or after the raw table's watermark."""
+    raw = read_input(spark, data_dir, "crime_info")
+    return ingest.changed_since(_prepared_feed(spark, data_dir), ingest.watermark_value(raw))
+
+
+def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after merging every prepared feed record into it (no cursor)."""
+    raw = read_input(spark, data_dir, "crime_info")
+    return merge.upsert(raw, ingest.to_raw(_prepared_feed(spark, data_dir)))
+
+
+def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A new raw snapshot: the records changed since the watermark upserted into the table."""
+    raw = read_input(spark, data_dir, "crime_info")
+    target = SnapshotTable(spark, new_run_dir(spark, "raw"))
+    return ingest.incremental_load(raw, _prepared_feed(spark, data_dir), target).table
+
+
+def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Daily load: full when the raw table is missing or empty, else incremental."""
+    target = SnapshotTable(spark, new_run_dir(spark, "raw"))
+    result = ingest.load_feed(
+        spark, table_path(data_dir, "crime_info"), _prepared_feed(spark, data_dir), target
+    )
+    return result.table
+
+
+def rows_processed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows read, inserted and updated by a full and by an incremental load."""
+    raw = read_input(spark, data_dir, "crime_info")
+    return ingest.rows_processed_report(spark, raw, _prepared_feed(spark, data_dir))
+
+
+# ---------------------------------------------------------------- checks and refresh
+
+
+def _model_plans(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The raw table and every model, as plans (nothing written)."""
+    raw = read_input(spark, data_dir, "crime_info")
+    staged = staged_view(spark, data_dir)
+    tables = {"crime_info": raw, "stage_incidents": staged,
+              "incident_facts": staging.incident_facts(staged)}
+    for name, build in reports.REPORTS.items():
+        tables[name] = build(staged)
+    return tables
+
+
+def check_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
+    """NULL count of every column of the raw table."""
+    return quality.column_null_counts(read_input(spark, data_dir, "crime_info"))
+
+
+def check_unique(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per column of the raw table, the distinct values found in more than one row."""
+    return quality.column_repeat_counts(read_input(spark, data_dir, "crime_info"))
+
+
+def check_accepted_values(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The declared accepted-value rules evaluated on the models."""
+    rules_df = read_input(spark, data_dir, "check_rules").where(
+        F.col("check_name") == "accepted_values")
+    rules = quality.rules_from_table(rules_df)
+    failures = quality.evaluate(_model_plans(spark, data_dir), rules)
+    return (
+        rules_df.select("rule_id", "table_name", "column_name")
+        .join(failures, "rule_id", "left")
+        .orderBy("rule_id")
+    )
+
+
+def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every declared rule on the raw table and the models; the report is written as a table."""
+    rules_df = read_input(spark, data_dir, "check_rules")
+    rules = quality.rules_from_table(rules_df)
+    report = quality.quality_report(_model_plans(spark, data_dir), rules, rules_df)
+    return SnapshotTable(spark, new_run_dir(spark, "quality_report")).write(report).orderBy("rule_id")
+
+
+def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rebuild staging and the eight model tables; one row per model with its row count."""
+    raw = read_input(spark, data_dir, "crime_info")
+    models = refresh.build_models(raw, new_run_dir(spark, "models"))
+    return refresh.model_inventory(models)
+
+
+def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the feed, rebuild all models, check them; returns the published quality report."""
+    result = refresh.refresh(
+        spark,
+        table_path(data_dir, "crime_info"),
+        read_input(spark, data_dir, "crime_feed"),
+        read_input(spark, data_dir, "check_rules"),
+        new_run_dir(spark, "refresh"),
+    )
+    return result.report

@@ -2,13 +2,14 @@
 
 Each ``<query>.sql`` file states in plain SQL (DuckDB dialect, over the input
 tables registered as views under their own names) what the query of that name
-returns.  The tests run it next to the Spark job and compare the results.  The
-marker ``{{staged}}`` stands for the staging view's definition, shared by the
-reports.
+returns.  The tests run it next to the Spark job and compare the results.  A
+marker ``{{part}}`` stands for the shared definition in ``_part.sql`` (the
+staging view, the prepared feed, the merge), so each part is written once.
 """
 
 from __future__ import annotations
 
+import re
 from pathlib import Path
 
 _HERE = Path(__file__).parent
@@ -22,5 +23,7 @@ def available() -> list[str]:
 def reference_sql(name: str) -> str:
     """The reference SQL of one query, with the shared staging definition filled in."""
     text = (_HERE / f"{name}.sql").read_text()
-    staged = (_HERE / "_staged.sql").read_text().strip()
-    return text.replace("{{staged}}", staged)
+    return _PART.sub(lambda m: (_HERE / f"_{m.group(1)}.sql").read_text().strip(), text)
+
+
+_PART = re.compile(r"\{\{(\w+)\}\}")

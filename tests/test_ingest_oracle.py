@@ -1,0 +1,26 @@
+"""Ingest queries agree with their reference SQL."""
+
+from __future__ import annotations
+
+import pytest
+
+from blotter import jobs
+from blotter.plans.sql import reference_sql
+from tests.oracle import assert_same_rows
+
+NAMES = [
+    "feed_json_prepare", "full_load", "high_watermark", "changed_since", "upsert",
+    "incremental_load", "load_feed", "rows_processed",
+]
+
+
+@pytest.mark.parametrize("name", NAMES)
+def test_ingest_matches_reference(spark, sf001, name):
+    sql_name = "incremental_load" if name == "load_feed" else name
+    assert_same_rows(getattr(jobs, name)(spark, sf001), sf001, reference_sql(sql_name))
+
+
+@pytest.mark.parametrize("name", ["upsert", "incremental_load", "rows_processed"])
+def test_ingest_on_odd_rows(spark, data_root, name):
+    odd = f"{data_root}/odd"
+    assert_same_rows(getattr(jobs, name)(spark, odd), odd, reference_sql(name))
