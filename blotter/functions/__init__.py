@@ -4,6 +4,7 @@ from blotter.functions.dates import (
     calendar_date,
     cursor_text,
     feed_filter_text,
+    seconds_between,
     weekday_sunday0,
     whole_seconds,
 )
@@ -26,6 +27,7 @@ __all__ = [
     "normalize_text",
     "parse_coordinate",
     "parse_feed_timestamp",
+    "seconds_between",
     "text_to_flag",
     "true_flag",
     "valid_flag_text",

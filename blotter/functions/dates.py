@@ -45,3 +45,21 @@ def feed_filter_text(ts: Column) -> Column:
     return F.when(
         ts.isNotNull(), F.concat(F.lit("updated_on >= '"), cursor_text(ts), F.lit("'"))
     )
+
+
+def seconds_between(start: Column, end: Column) -> Column:
+    """Exact seconds from ``start`` to ``end`` (zone-less timestamps) as DOUBLE.
+
+    Subtracting two TIMESTAMP_NTZ values gives a day-time interval with no zone
+    involved; its fields are summed exactly.  (``timestamp_diff`` would route
+    the values through the session zone and lose an hour across a
+    daylight-saving gap.)
+    """
+    interval = end - start
+    secs = (
+        F.extract(F.lit("DAY"), interval) * 86400
+        + F.extract(F.lit("HOUR"), interval) * 3600
+        + F.extract(F.lit("MINUTE"), interval) * 60
+        + F.extract(F.lit("SECOND"), interval)
+    )
+    return secs.cast("double")

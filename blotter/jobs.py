@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from blotter.config import new_run_dir
 from blotter.operators import merge, quality
-from blotter.plans import ingest, refresh, reports, staging
+from blotter.plans import breakdowns, ingest, refresh, reports, staging, timeseries
 from blotter.sources.tables import SnapshotTable, publish_view, read_table
 
 
@@ -192,3 +192,82 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         new_run_dir(spark, "refresh"),
     )
     return result.report
+
+
+# ---------------------------------------------------------------- further reports
+
+
+def _on_staged(build):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return build(staged_view(spark, data_dir))
+
+    job.__name__ = build.__name__
+    job.__doc__ = build.__doc__
+    return job
+
+
+def _on_raw(build):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return build(read_input(spark, data_dir, "crime_info"))
+
+    job.__name__ = build.__name__
+    job.__doc__ = build.__doc__
+    return job
+
+
+def _on_staged_with(build, reference: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return build(staged_view(spark, data_dir), read_input(spark, data_dir, reference))
+
+    job.__name__ = build.__name__
+    job.__doc__ = build.__doc__
+    return job
+
+
+def _on_raw_with(build, reference: str):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return build(read_input(spark, data_dir, "crime_info"), read_input(spark, data_dir, reference))
+
+    job.__name__ = build.__name__
+    job.__doc__ = build.__doc__
+    return job
+
+
+community_area_enriched = _on_staged_with(breakdowns.community_area_enriched, "community_areas")
+side_level_summary = _on_staged_with(breakdowns.side_level_summary, "community_areas")
+index_crime_counts = _on_staged_with(breakdowns.index_crime_counts, "iucr_codes")
+unknown_iucr_codes = _on_raw_with(breakdowns.unknown_iucr_codes, "iucr_codes")
+iucr_code_consistency = _on_raw_with(breakdowns.iucr_code_consistency, "iucr_codes")
+type_description_top_k = _on_staged(breakdowns.type_description_top_k)
+fbi_code_summary = _on_staged(breakdowns.fbi_code_summary)
+reporting_lag_stats = _on_raw(breakdowns.reporting_lag_stats)
+reporting_lag_percentiles_approx = _on_raw(breakdowns.reporting_lag_percentiles_approx)
+geo_grid_counts = _on_staged(breakdowns.geo_grid_counts)
+block_normalized_counts = _on_staged(breakdowns.block_normalized_counts)
+location_type_normalized_counts = _on_staged(breakdowns.location_type_normalized_counts)
+top_blocks_by_year = _on_staged(breakdowns.top_blocks_by_year)
+distinct_blocks_approx = _on_staged(breakdowns.distinct_blocks_approx)
+heavy_hitter_blocks_approx = _on_staged(breakdowns.heavy_hitter_blocks_approx)
+crimes_by_hour_weekday = _on_raw(breakdowns.crimes_by_hour_weekday)
+coordinate_quality_report = _on_staged(breakdowns.coordinate_quality_report)
+arrest_rate_by_district_year = _on_staged(breakdowns.arrest_rate_by_district_year)
+district_arrest_percentile = _on_staged(breakdowns.district_arrest_percentile)
+ward_year_summary = _on_staged(breakdowns.ward_year_summary)
+beat_year_summary = _on_staged(breakdowns.beat_year_summary)
+domestic_share_by_area = _on_staged(breakdowns.domestic_share_by_area)
+year_mismatch_report = _on_staged(breakdowns.year_mismatch_report)
+duplicate_id_report = _on_raw(breakdowns.duplicate_id_report)
+case_number_conflicts = _on_raw(breakdowns.case_number_conflicts)
+district_type_pivot = _on_staged(breakdowns.district_type_pivot)
+
+daily_counts_gap_filled = _on_staged(timeseries.daily_counts_gap_filled)
+rolling_28day_district_counts = _on_staged(timeseries.rolling_28day_district_counts)
+anomalous_district_days = _on_staged(timeseries.anomalous_district_days)
+moving_average_7day_citywide = _on_staged(timeseries.moving_average_7day_citywide)
+cumulative_monthly_ytd = _on_staged(timeseries.cumulative_monthly_ytd)
+trailing_12_month_by_type = _on_staged(timeseries.trailing_12_month_by_type)
+monthly_seasonality_share = _on_staged(timeseries.monthly_seasonality_share)
+year_to_date_comparison = _on_staged(timeseries.year_to_date_comparison)
+yoy_by_type = _on_staged(timeseries.yoy_by_type)
+yoy_by_district = _on_staged(timeseries.yoy_by_district)
+repeat_location_blocks = _on_staged(timeseries.repeat_location_blocks)

@@ -1,0 +1,5 @@
+WITH {{staged}},
+{{norm_staged}}
+SELECT police_district, CAST(count(*) AS BIGINT) AS incidents,
+       CAST(count(DISTINCT norm_block) AS BIGINT) AS distinct_blocks
+FROM normed GROUP BY police_district

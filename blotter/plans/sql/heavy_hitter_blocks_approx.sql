@@ -1,0 +1,6 @@
+WITH {{staged}},
+{{norm_staged}},
+blocks AS (SELECT norm_block AS block FROM normed WHERE norm_block IS NOT NULL)
+SELECT block, CAST(count(*) AS BIGINT) AS estimated_count
+FROM blocks GROUP BY block
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM blocks)

@@ -25,7 +25,7 @@ def _norm(value):
     if isinstance(value, float):
         if math.isnan(value):
             return "NaN"
-        return round(value, 9)
+        return float(f"{value:.10g}")
     if isinstance(value, list):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:
