@@ -15,7 +15,17 @@ from pyspark.sql import functions as F
 
 from blotter.config import new_run_dir
 from blotter.operators import merge, quality
-from blotter.plans import breakdowns, ingest, refresh, reports, staging, timeseries
+from blotter.plans import (
+    breakdowns,
+    duplicates,
+    feed_audit,
+    history,
+    ingest,
+    refresh,
+    reports,
+    staging,
+    timeseries,
+)
 from blotter.sources.tables import SnapshotTable, publish_view, read_table
 
 
@@ -271,3 +281,91 @@ year_to_date_comparison = _on_staged(timeseries.year_to_date_comparison)
 yoy_by_type = _on_staged(timeseries.yoy_by_type)
 yoy_by_district = _on_staged(timeseries.yoy_by_district)
 repeat_location_blocks = _on_staged(timeseries.repeat_location_blocks)
+
+
+# ---------------------------------------------------------------- history and merge audits
+
+
+def _on_raw_and_feed(build):
+    def job(spark: SparkSession, data_dir: str) -> DataFrame:
+        return build(read_input(spark, data_dir, "crime_info"), read_input(spark, data_dir, "crime_feed"))
+
+    job.__name__ = build.__name__
+    job.__doc__ = build.__doc__
+    return job
+
+
+latest_version_per_incident = _on_raw_and_feed(history.latest_version_per_incident)
+incident_version_history = _on_raw_and_feed(history.incident_version_history)
+incidents_as_of = _on_raw_and_feed(history.incidents_as_of)
+arrest_status_changes = _on_raw_and_feed(history.arrest_status_changes)
+upsert_change_log = _on_raw_and_feed(history.upsert_change_log)
+field_change_frequency = _on_raw_and_feed(history.field_change_frequency)
+late_records_missed = _on_raw_and_feed(feed_audit.late_records_missed)
+new_incidents_per_run = _on_raw_and_feed(feed_audit.new_incidents_per_run)
+
+
+def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table before and after an incremental load, compared as multisets."""
+    raw = read_input(spark, data_dir, "crime_info")
+    target = SnapshotTable(spark, new_run_dir(spark, "raw"))
+    new = ingest.incremental_load(raw, _prepared_feed(spark, data_dir), target).table
+    return history.snapshot_diff(raw, new)
+
+
+def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The type-by-year report after an incremental load, rewriting only touched years.
+
+    The report over the current raw table is published first (as the daily
+    refresh would have left it); the refreshed report is published as a new
+    snapshot of the same table, so readers switch to it atomically.
+    """
+    raw = read_input(spark, data_dir, "crime_info")
+    table = SnapshotTable(spark, new_run_dir(spark, "crimes_by_type"))
+    published = table.write(reports.crimes_by_type(staging.stage_incidents(raw)))
+    delta = ingest.to_raw(ingest.changed_since(
+        _prepared_feed(spark, data_dir), ingest.watermark_value(raw)))
+    refreshed = table.write(history.refresh_type_report(published, raw, delta))
+    return reports.sort_report(refreshed, reports.REPORT_ORDER["crimes_by_type"])
+
+
+def feed_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed run: records, distinct incidents, pages, requests, failures, newest update."""
+    return feed_audit.feed_run_summary(
+        read_input(spark, data_dir, "crime_feed"), read_input(spark, data_dir, "feed_fetches"))
+
+
+def incomplete_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed runs that stopped on an error instead of an empty page."""
+    return feed_audit.incomplete_feed_runs(
+        read_input(spark, data_dir, "feed_fetches"), read_input(spark, data_dir, "crime_feed"))
+
+
+def fetch_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per requested feed page: attempts, errors, final outcome and time spent retrying."""
+    return feed_audit.fetch_retry_summary(read_input(spark, data_dir, "feed_fetches"))
+
+
+def feed_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per feed run: how long after their update records were received."""
+    return feed_audit.feed_arrival_latency(read_input(spark, data_dir, "crime_feed"))
+
+
+def feed_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad feed records with the rules they break; good records go on, bad ones to quarantine.
+
+    The clean records and the quarantined ones are published as two tables; the
+    quarantine table is returned.
+    """
+    root = new_run_dir(spark, "validated_feed")
+    checked = feed_audit.record_problems(read_input(spark, data_dir, "crime_feed"))
+    SnapshotTable(spark, f"{root}/clean").write(
+        checked.where(F.size("problems") == 0).drop("problems"))
+    bad = checked.where(F.size("problems") > 0).select(
+        "id", "case_number", "run_id", "page_offset", "problems")
+    return SnapshotTable(spark, f"{root}/quarantine").write(bad)
+
+
+def near_duplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Pairs of distinct IDs at the same block, of the same type, within ten minutes."""
+    return duplicates.near_duplicate_incidents(read_input(spark, data_dir, "crime_info"))

@@ -36,6 +36,33 @@ CHANGE = "_change"
 UPDATED, UNCHANGED, INSERTED = "updated", "unchanged", "inserted"
 
 
+def _winners(delta: DataFrame, key: str, version: str, tie: str, carried: Sequence[str]) -> DataFrame:
+    """One row per non-null delta key with its winning version (NULL when no row has one).
+
+    Keys without any versioned row still appear, so their rows are not inserted
+    when the key exists in the target.
+    """
+    candidate = F.when(
+        F.col(version).isNotNull(),
+        F.struct(*[F.col(c).alias(c) for c in [version, tie, *carried]]),
+    )
+    return (
+        delta.where(F.col(key).isNotNull())
+        .groupBy(key)
+        .agg(F.max(candidate).alias("_winner"))
+        .withColumn("_in_delta", F.lit(True))
+    )
+
+
+def _update_columns(target: DataFrame, delta: DataFrame, key: str, update_columns):
+    missing = [c for c in delta.columns if c not in target.columns]
+    if missing:
+        raise ValueError(f"delta has columns the target lacks: {missing}")
+    if update_columns is None:
+        update_columns = [c for c in delta.columns if c != key]
+    return list(update_columns)
+
+
 def upsert(
     target: DataFrame,
     delta: DataFrame,
@@ -53,25 +80,9 @@ def upsert(
     tells whether each row was updated, left unchanged or inserted.
     """
     cols = target.columns
-    missing = [c for c in delta.columns if c not in cols]
-    if missing:
-        raise ValueError(f"delta has columns the target lacks: {missing}")
-    if update_columns is None:
-        update_columns = [c for c in delta.columns if c != key]
+    update_columns = _update_columns(target, delta, key, update_columns)
     carried = [c for c in update_columns if c not in (version, tie)]
-
-    # One row per non-null delta key: the winning version, or NULL when no row
-    # of that key has a version (such keys still block inserts of their rows).
-    candidate = F.when(
-        F.col(version).isNotNull(),
-        F.struct(*[F.col(c).alias(c) for c in [version, tie, *carried]]),
-    )
-    per_key = (
-        delta.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(candidate).alias("_winner"))
-        .withColumn("_in_delta", F.lit(True))
-    )
+    per_key = _winners(delta, key, version, tie, carried)
 
     joined = target.join(per_key, on=key, how="left")
     newer = F.coalesce(F.col(f"_winner.{version}") > F.col(version), F.lit(False))
@@ -97,3 +108,27 @@ def upsert(
     )
     result = kept.unionByName(inserted)
     return result if mark else result.drop(CHANGE)
+
+
+def matched_updates(
+    target: DataFrame,
+    delta: DataFrame,
+    key: str = "case_number",
+    version: str = "updated_on",
+    tie: str = "id",
+    update_columns: Sequence[str] | None = None,
+) -> DataFrame:
+    """The target rows an upsert updates: ``key``, ``_old`` (the row before) and
+    ``_new`` (the row after), both structs with the target's columns."""
+    cols = target.columns
+    update_columns = _update_columns(target, delta, key, update_columns)
+    carried = [c for c in update_columns if c not in (version, tie)]
+    per_key = _winners(delta, key, version, tie, carried)
+    joined = target.join(per_key, on=key, how="inner").where(
+        F.coalesce(F.col(f"_winner.{version}") > F.col(version), F.lit(False)))
+    new = [
+        (F.col(f"_winner.{c}") if (c != key and c in update_columns) else F.col(c)).alias(c)
+        for c in cols
+    ]
+    return joined.select(
+        key, F.struct(*[F.col(c) for c in cols]).alias("_old"), F.struct(*new).alias("_new"))

@@ -26,19 +26,20 @@ _TIMESTAMPS = ("date", "updated_on")
 _COORDINATES = ("latitude", "longitude")
 
 
-def prepare_feed(feed: DataFrame) -> DataFrame:
+def prepare_feed(feed: DataFrame, keep_loader_fields: bool = False) -> DataFrame:
     """Drop noise fields and parse timestamps and coordinates of feed records.
 
     Drops ``location``, the loader's fields and the computed-region codes known
     to be noise, whatever their case.  ``date``/``updated_on`` become
     TIMESTAMP_NTZ (NULL unless in the feed's layout), coordinates become DOUBLE
     (NULL for empty, non-numeric or NaN text).  All other fields stay text as
-    received, flags included.
+    received, flags included.  With ``keep_loader_fields`` the loader's
+    ``run_id``, ``page_offset`` and ``fetched_at`` are kept as they are.
     """
     out = []
     for name in feed.columns:
         lowered = name.lower()
-        if lowered in _DROPPED:
+        if lowered in _DROPPED and not (keep_loader_fields and lowered in LOADER_FIELDS):
             continue
         col = F.col(f"`{name}`")
         if lowered in _TIMESTAMPS:
@@ -49,11 +50,12 @@ def prepare_feed(feed: DataFrame) -> DataFrame:
     return feed.select(*out)
 
 
-def to_raw(prepared: DataFrame) -> DataFrame:
+def to_raw(prepared: DataFrame, keep: tuple[str, ...] = ()) -> DataFrame:
     """Prepared records with the raw table's columns and types.
 
     Flags become boolean: 'true'/'false' in any case, anything else NULL.  A
-    column the records lack is NULL.
+    column the records lack is NULL.  Columns named in ``keep`` are carried
+    along after the raw columns.
     """
     present = set(prepared.columns)
     cols = []
@@ -64,7 +66,7 @@ def to_raw(prepared: DataFrame) -> DataFrame:
             cols.append(text_to_flag(F.col(field.name)).alias(field.name))
         else:
             cols.append(F.col(field.name).cast(field.dataType).alias(field.name))
-    return prepared.select(*cols)
+    return prepared.select(*cols, *keep)
 
 
 def _version_as_timestamp(raw: DataFrame, column: str = "updated_on") -> Column:
