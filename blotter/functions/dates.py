@@ -63,3 +63,15 @@ def seconds_between(start: Column, end: Column) -> Column:
         + F.extract(F.lit("SECOND"), interval)
     )
     return secs.cast("double")
+
+
+def epoch_micros(ts: Column) -> Column:
+    """Microseconds since 1970-01-01 00:00:00 of a zone-less timestamp, as LONG (exact)."""
+    interval = ts - F.lit("1970-01-01 00:00:00").cast(T.TimestampNTZType())
+    secs = (
+        F.extract(F.lit("DAY"), interval) * 86400
+        + F.extract(F.lit("HOUR"), interval) * 3600
+        + F.extract(F.lit("MINUTE"), interval) * 60
+        + F.extract(F.lit("SECOND"), interval)
+    )
+    return (secs * 1_000_000).cast("long")

@@ -27,6 +27,7 @@ from blotter.plans import (
     timeseries,
 )
 from blotter.sources.tables import SnapshotTable, publish_view, read_table
+from blotter.streaming import chunked_load, district_counts, quarantine
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -369,3 +370,35 @@ def feed_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
 def near_duplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Pairs of distinct IDs at the same block, of the same type, within ten minutes."""
     return duplicates.near_duplicate_incidents(read_input(spark, data_dir, "crime_info"))
+
+
+# ---------------------------------------------------------------- streams
+
+
+def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after applying every feed run as its own chunk, as a stream."""
+    root = new_run_dir(spark, "stream_load")
+    table = chunked_load.stream_load(
+        spark, table_path(data_dir, "crime_feed"),
+        lambda: read_input(spark, data_dir, "crime_info"),
+        f"{root}/raw", f"{root}/_checkpoint", max_files=None,
+    )
+    return table.read()
+
+
+def stream_district_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents per district and incident day, kept current by a stream of corrections."""
+    root = new_run_dir(spark, "district_counts")
+    table = district_counts.stream_district_daily_counts(
+        spark, table_path(data_dir, "crime_feed"), f"{root}/counts", f"{root}/_checkpoint",
+        max_files=None)
+    return district_counts.latest_counts(spark, table)
+
+
+def stream_quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Feed records failing validation, as landed in the quarantine sink by a stream."""
+    root = new_run_dir(spark, "quarantine")
+    _, bad = quarantine.stream_quarantine(
+        spark, table_path(data_dir, "crime_feed"), root, max_files=None)
+    return quarantine.read_sink(
+        spark, bad, "id string, case_number string, run_id long, page_offset long, problems array<string>")
