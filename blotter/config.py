@@ -36,3 +36,30 @@ def shared_dir(spark: SparkSession) -> str:
 def new_run_dir(spark: SparkSession, label: str) -> str:
     """A fresh folder for one run of one job, under the shared folder."""
     return f"{shared_dir(spark)}/blotter/{label}-{uuid.uuid4().hex[:12]}"
+
+
+_SHIPPED: set[str] = set()
+
+
+def ship_package(spark: SparkSession) -> None:
+    """Make this package importable by the Python workers of the session's executors.
+
+    Jobs that run Python on executors (the feed data source, the streaming
+    state function) need it there.  A zip of the package is handed to
+    ``addPyFile`` once per application, as ``--py-files`` would; where the
+    package is installed on the cluster this is harmless.
+    """
+    import zipfile
+    from pathlib import Path
+
+    sc = spark.sparkContext
+    if sc.applicationId in _SHIPPED:
+        return
+    package = Path(__file__).resolve().parent
+    archive = Path(tempfile.mkdtemp(prefix="blotter-pyfiles-")) / "blotter.zip"
+    with zipfile.ZipFile(archive, "w") as zf:
+        for path in package.rglob("*"):
+            if path.suffix in (".py", ".sql"):
+                zf.write(path, path.relative_to(package.parent))
+    sc.addPyFile(str(archive))
+    _SHIPPED.add(sc.applicationId)

@@ -21,6 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
+from blotter.config import ship_package
 from blotter.functions.dates import calendar_date, epoch_micros
 from blotter.functions.parse import parse_feed_timestamp
 from blotter.sources.tables import SnapshotTable
@@ -96,6 +97,7 @@ def stream_district_daily_counts(
 ) -> SnapshotTable:
     """Run the counting stream over every landed file; returns the counts table."""
     table = SnapshotTable(spark, table_root)
+    ship_package(spark)
 
     def each_batch(changes: DataFrame, batch_id: int) -> None:
         if table.has_version(batch_id):
