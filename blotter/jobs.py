@@ -21,6 +21,7 @@ from blotter.plans import (
     feed_audit,
     history,
     ingest,
+    learning,
     refresh,
     reports,
     staging,
@@ -402,3 +403,17 @@ def stream_quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFra
         spark, table_path(data_dir, "crime_feed"), root, max_files=None)
     return quarantine.read_sink(
         spark, bad, "id string, case_number string, run_id long, page_offset long, problems array<string>")
+
+
+# ---------------------------------------------------------------- models learned from the data
+
+
+def arrest_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Train and evaluate the arrest classifier; the fitted pipeline is saved with the run."""
+    raw = read_input(spark, data_dir, "crime_info")
+    return learning.arrest_likelihood_model(
+        raw, staged_view(spark, data_dir), f"{new_run_dir(spark, 'arrest_model')}/pipeline")
+
+
+daily_count_forecast = _on_staged(learning.daily_count_forecast)
+spatial_hotspot_clusters = _on_staged(learning.spatial_hotspot_clusters)
