@@ -2,22 +2,21 @@
 
 The raw table is a :class:`~blotter.sources.tables.SnapshotTable`: every load
 writes a new snapshot and never the one it reads, and a snapshot becomes
-visible only once it is completely written.  Only two scalars ever reach the
-driver: whether the feed is empty and the row counts of the run (gathered with
-an ``Observation`` while the snapshot is written, not by a second pass).
+visible only once it is completely written.  Only scalars ever reach the
+driver: whether the feed is empty, and the row counts of a run when asked for
+(the table's growth from Parquet metadata counts, the delta's size, and the
+number of target rows with a newer version).
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
-
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions.dates import feed_filter_text, whole_seconds
 from blotter.functions.parse import parse_coordinate, parse_feed_timestamp, text_to_flag
-from blotter.operators.merge import CHANGE, INSERTED, UPDATED, upsert
+from blotter.operators.merge import CHANGE, INSERTED, UPDATED, matched_updates, upsert
 from blotter.schemas import DROPPED_REGION_FIELDS, LOADER_FIELDS, RAW_SCHEMA
 from blotter.sources.tables import SnapshotTable, path_exists
 
@@ -101,22 +100,49 @@ def changed_since(prepared: DataFrame, watermark: Column) -> DataFrame:
     return prepared.where(watermark.isNull() | (F.col("updated_on") >= watermark))
 
 
-@dataclass
 class LoadResult:
-    """Outcome of one load run."""
+    """Outcome of one load run.
+
+    ``table`` is the new raw snapshot as read back.  The row counts are
+    computed on first use: rows read from the feed, rows inserted (the growth
+    of the table, since nothing is deleted) and target rows updated.
+    """
 
-    mode: str
-    table: DataFrame
-    rows_read: int
-    rows_inserted: int
-    rows_updated: int
-    version: int | None
+    def __init__(self, mode: str, table: DataFrame | None, version: int | None,
+                 read: DataFrame | None = None, previous: DataFrame | None = None,
+                 updates: DataFrame | None = None):
+        self.mode = mode
+        self.table = table
+        self.version = version
+        self._read = read
+        self._previous = previous
+        self._updates = updates
+        self._counts: dict[str, int] = {}
+
+    def _count(self, name: str, df: DataFrame | None) -> int:
+        if name not in self._counts:
+            self._counts[name] = 0 if df is None else df.count()
+        return self._counts[name]
+
+    @property
+    def rows_read(self) -> int:
+        return self._count("read", self._read)
+
+    @property
+    def rows_inserted(self) -> int:
+        if self.mode == "full":
+            return self.rows_read
+        return self._count("new", self.table) - self._count("old", self._previous)
+
+    @property
+    def rows_updated(self) -> int:
+        return self._count("updated", self._updates)
 
 
 def _empty_feed_result(target: SnapshotTable, mode: str) -> LoadResult:
     version = target.latest_version()
     table = target.read(version) if version is not None else None
-    return LoadResult(mode, table, 0, 0, 0, version)
+    return LoadResult(mode, table, version)
 
 
 def full_load(prepared: DataFrame, target: SnapshotTable) -> LoadResult:
@@ -126,20 +152,8 @@ def full_load(prepared: DataFrame, target: SnapshotTable) -> LoadResult:
     """
     if prepared.isEmpty():
         return _empty_feed_result(target, "full")
-    obs = Observation("full_load")
-    rows = to_raw(prepared).observe(obs, F.count(F.lit(1)).alias("rows"))
-    table = target.write(rows)
-    read = int(obs.get["rows"])
-    return LoadResult("full", table, read, read, 0, target.latest_version())
-
-
-def merge_counts(merged: DataFrame, obs: Observation) -> DataFrame:
-    """Attach counters of inserted and updated rows to a marked merge result."""
-    return merged.observe(
-        obs,
-        F.count_if(F.col(CHANGE) == INSERTED).alias("inserted"),
-        F.count_if(F.col(CHANGE) == UPDATED).alias("updated"),
-    ).drop(CHANGE)
+    table = target.write(to_raw(prepared))
+    return LoadResult("full", table, target.latest_version(), read=table)
 
 
 def incremental_load(
@@ -147,15 +161,11 @@ def incremental_load(
 ) -> LoadResult:
     """Upsert the records changed since the current table's watermark into a new snapshot."""
     delta = changed_since(prepared, watermark_value(current))
-    read_obs = Observation("delta_rows")
-    delta = delta.observe(read_obs, F.count(F.lit(1)).alias("rows"))
-    merge_obs = Observation("merge_rows")
-    merged = merge_counts(upsert(current, to_raw(delta), mark=True), merge_obs)
-    table = target.write(merged, version)
-    counts = merge_obs.get
+    typed = to_raw(delta)
+    table = target.write(upsert(current, typed), version)
     return LoadResult(
-        "incremental", table, int(read_obs.get["rows"]), int(counts["inserted"]),
-        int(counts["updated"]), target.latest_version(),
+        "incremental", table, target.latest_version(), read=delta, previous=current,
+        updates=matched_updates(current, typed),
     )
 
 

@@ -13,9 +13,9 @@ from pyspark import StorageLevel
 from pyspark.ml import Pipeline
 from pyspark.ml.classification import LogisticRegression
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import OneHotEncoder, StringIndexer, VectorAssembler
-from pyspark.sql import DataFrame, Window
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import weekday_sunday0
@@ -83,7 +83,6 @@ def arrest_likelihood_model(raw: DataFrame, staged: DataFrame, model_path: str |
         if model_path:
             fitted.write().overwrite().save(model_path)
         scored = fitted.transform(test)
-        auc = BinaryClassificationEvaluator(metricName="areaUnderROC").evaluate(scored)
         summary = scored.agg(
             F.count(F.lit(1)).alias("test_rows"),
             F.avg((F.col("prediction") == F.col("label")).cast("double")).alias("accuracy"),
@@ -94,7 +93,7 @@ def arrest_likelihood_model(raw: DataFrame, staged: DataFrame, model_path: str |
             F.lit("logistic_regression").alias("model"),
             train_rows.alias("train_rows"),
             "test_rows",
-            F.lit(float(auc)).alias("area_under_roc"),
+            area_under_roc(scored).alias("area_under_roc"),
             "accuracy",
             F.greatest(F.col("_positive"), 1 - F.col("_positive")).alias("majority_accuracy"),
         )
@@ -103,6 +102,31 @@ def arrest_likelihood_model(raw: DataFrame, staged: DataFrame, model_path: str |
         features.unpersist()
 
 
+def area_under_roc(scored: DataFrame, bins: int = 10_000) -> Column:
+    """Area under the ROC curve from a histogram of scores, as a scalar subquery.
+
+    Positive and negative labels are counted per score bin (a grouped
+    aggregate, so the test set is never sorted globally); the curve is then
+    integrated over at most ``bins`` rows with trapezoids, which also scores
+    ties within a bin as half.
+    """
+    positive_score = vector_to_array(F.col("probability"))[1]
+    binned = scored.select(
+        F.least(F.floor(positive_score * bins), F.lit(bins - 1)).cast("int").alias("bin"),
+        F.col("label"),
+    ).groupBy("bin").agg(
+        F.sum("label").alias("pos"), F.sum(1 - F.col("label")).alias("neg"))
+    above = Window.orderBy(F.col("bin").desc()).rowsBetween(Window.unboundedPreceding, -1)
+    curve = binned.select(
+        "pos", "neg",
+        F.coalesce(F.sum("pos").over(above), F.lit(0.0)).alias("tp_before"),
+    )
+    totals = curve.agg(
+        F.sum(F.col("neg") * (F.col("tp_before") + F.col("pos") / 2)).alias("area"),
+        F.sum("pos").alias("p"), F.sum("neg").alias("n"))
+    return totals.select(F.col("area") / (F.col("p") * F.col("n"))).scalar()
+
+
 def _materialize(df: DataFrame) -> DataFrame:
     """Compute a result now, before its persisted inputs are released.
 
