@@ -8,6 +8,7 @@ fails; only a local session (tests, a laptop) gets a scratch folder of its own.
 
 from __future__ import annotations
 
+import functools
 import tempfile
 import uuid
 
@@ -15,15 +16,21 @@ from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """Return the shared folder for checkpoints and published tables."""
+    """Return the shared folder for checkpoints and published tables.
+
+    The folder configured as ``spark.checkpoint.dir`` is used as it is (Spark
+    itself checkpoints into a per-application folder below it), so tables
+    published there outlive one application.
+    """
     sc = spark.sparkContext
+    configured = sc.getConf().get("spark.checkpoint.dir", None)
+    if configured:
+        if not sc.getCheckpointDir():
+            sc.setCheckpointDir(configured)
+        return configured.rstrip("/")
     current = sc.getCheckpointDir()
     if current:
         return current.rstrip("/")
-    configured = sc.getConf().get("spark.checkpoint.dir", None)
-    if configured:
-        sc.setCheckpointDir(configured)
-        return sc.getCheckpointDir().rstrip("/")
     if not sc.master.startswith("local"):
         raise RuntimeError(
             "spark.checkpoint.dir is not set; configure a shared folder for the cluster"
@@ -63,3 +70,30 @@ def ship_package(spark: SparkSession) -> None:
                 zf.write(path, path.relative_to(package.parent))
     sc.addPyFile(str(archive))
     _SHIPPED.add(sc.applicationId)
+
+
+@functools.lru_cache(maxsize=1)
+def _code_digest() -> str:
+    """Digest of this package's source, so published state never outlives the code that wrote it."""
+    import hashlib
+    from pathlib import Path
+
+    digest = hashlib.sha1()
+    package = Path(__file__).resolve().parent
+    for path in sorted(package.rglob("*")):
+        if path.suffix in (".py", ".sql"):
+            digest.update(path.relative_to(package).as_posix().encode())
+            digest.update(path.read_bytes())
+    return digest.hexdigest()[:12]
+
+
+def table_root(spark: SparkSession, data_dir: str, name: str) -> str:
+    """The stable location of a table published from one data folder.
+
+    Successive runs add snapshots to the same table, each replacing the last
+    for readers; streams keep their checkpoints beside it and resume there.
+    """
+    import hashlib
+
+    source = hashlib.sha1(f"{data_dir.rstrip('/')}|{_code_digest()}".encode()).hexdigest()[:16]
+    return f"{shared_dir(spark)}/blotter/published/{source}/{name}"

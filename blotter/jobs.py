@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.config import new_run_dir
+from blotter.config import new_run_dir, table_root
 from blotter.operators import merge, quality
 from blotter.plans import (
     breakdowns,
@@ -45,9 +45,23 @@ def staged_view(spark: SparkSession, data_dir: str) -> DataFrame:
     return publish_view(staging.stage_incidents(raw), "stage_incidents")
 
 
-def _publish(spark: SparkSession, name: str, df: DataFrame) -> DataFrame:
-    """Write a model as a fresh table and return it read back."""
-    return SnapshotTable(spark, new_run_dir(spark, name)).write(df)
+def _publish(spark: SparkSession, data_dir: str, name: str, df: DataFrame) -> DataFrame:
+    """Write a model in full as the newest snapshot of its table; return it read back."""
+    return SnapshotTable(spark, table_root(spark, data_dir, name)).write(df)
+
+
+def _raw_table(spark: SparkSession, data_dir: str) -> SnapshotTable:
+    """Where new raw snapshots loaded from this folder's feed are committed."""
+    return SnapshotTable(spark, table_root(spark, data_dir, "raw"))
+
+
+def _report_load(spark: SparkSession, data_dir: str, result: ingest.LoadResult) -> None:
+    """Append the run's row counts to the load log (one snapshot per load)."""
+    log = SnapshotTable(spark, table_root(spark, data_dir, "load_log"))
+    row = [(result.mode, result.version, result.rows_read, result.rows_inserted,
+            result.rows_updated)]
+    log.write(spark.createDataFrame(
+        row, "mode string, raw_version int, rows_read long, rows_inserted long, rows_updated long"))
 
 
 # ---------------------------------------------------------------- models
@@ -60,7 +74,8 @@ def stage_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def incident_facts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Row-level fact table, written in full."""
-    return _publish(spark, "incident_facts", staging.incident_facts(staged_view(spark, data_dir)))
+    return _publish(spark, data_dir, "incident_facts",
+                    staging.incident_facts(staged_view(spark, data_dir)))
 
 
 def _report(name: str):
@@ -68,7 +83,7 @@ def _report(name: str):
     order = reports.REPORT_ORDER[name]
 
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        published = _publish(spark, name, build(staged_view(spark, data_dir)))
+        published = _publish(spark, data_dir, name, build(staged_view(spark, data_dir)))
         return reports.sort_report(published, order)
 
     job.__name__ = name
@@ -99,8 +114,9 @@ def feed_json_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw table holding every prepared feed record."""
-    target = SnapshotTable(spark, new_run_dir(spark, "raw"))
-    return ingest.full_load(_prepared_feed(spark, data_dir), target).table
+    result = ingest.full_load(_prepared_feed(spark, data_dir), _raw_table(spark, data_dir))
+    _report_load(spark, data_dir, result)
+    return result.table
 
 
 def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,16 +139,18 @@ def upsert(spark: SparkSession, data_dir: str) -> DataFrame:
 def incremental_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw snapshot: the records changed since the watermark upserted into the table."""
     raw = read_input(spark, data_dir, "crime_info")
-    target = SnapshotTable(spark, new_run_dir(spark, "raw"))
-    return ingest.incremental_load(raw, _prepared_feed(spark, data_dir), target).table
+    result = ingest.incremental_load(raw, _prepared_feed(spark, data_dir), _raw_table(spark, data_dir))
+    _report_load(spark, data_dir, result)
+    return result.table
 
 
 def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily load: full when the raw table is missing or empty, else incremental."""
-    target = SnapshotTable(spark, new_run_dir(spark, "raw"))
     result = ingest.load_feed(
-        spark, table_path(data_dir, "crime_info"), _prepared_feed(spark, data_dir), target
+        spark, table_path(data_dir, "crime_info"), _prepared_feed(spark, data_dir),
+        _raw_table(spark, data_dir),
     )
+    _report_load(spark, data_dir, result)
     return result.table
 
 
@@ -184,13 +202,13 @@ def run_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     rules_df = read_input(spark, data_dir, "check_rules")
     rules = quality.rules_from_table(rules_df)
     report = quality.quality_report(_model_plans(spark, data_dir), rules, rules_df)
-    return SnapshotTable(spark, new_run_dir(spark, "quality_report")).write(report).orderBy("rule_id")
+    return _publish(spark, data_dir, "quality_report", report).orderBy("rule_id")
 
 
 def build_models(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rebuild staging and the eight model tables; one row per model with its row count."""
     raw = read_input(spark, data_dir, "crime_info")
-    models = refresh.build_models(raw, new_run_dir(spark, "models"))
+    models = refresh.build_models(raw, table_root(spark, data_dir, "models"))
     return refresh.model_inventory(models)
 
 
@@ -201,7 +219,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         table_path(data_dir, "crime_info"),
         read_input(spark, data_dir, "crime_feed"),
         read_input(spark, data_dir, "check_rules"),
-        new_run_dir(spark, "refresh"),
+        table_root(spark, data_dir, "refresh"),
     )
     return result.report
 
@@ -310,9 +328,8 @@ new_incidents_per_run = _on_raw_and_feed(feed_audit.new_incidents_per_run)
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table before and after an incremental load, compared as multisets."""
     raw = read_input(spark, data_dir, "crime_info")
-    target = SnapshotTable(spark, new_run_dir(spark, "raw"))
-    new = ingest.incremental_load(raw, _prepared_feed(spark, data_dir), target).table
-    return history.snapshot_diff(raw, new)
+    new = ingest.incremental_load(raw, _prepared_feed(spark, data_dir), _raw_table(spark, data_dir))
+    return history.snapshot_diff(raw, new.table)
 
 
 def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -323,7 +340,7 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     snapshot of the same table, so readers switch to it atomically.
     """
     raw = read_input(spark, data_dir, "crime_info")
-    table = SnapshotTable(spark, new_run_dir(spark, "crimes_by_type"))
+    table = SnapshotTable(spark, table_root(spark, data_dir, "crimes_by_type"))
     published = table.write(reports.crimes_by_type(staging.stage_incidents(raw)))
     delta = ingest.to_raw(ingest.changed_since(
         _prepared_feed(spark, data_dir), ingest.watermark_value(raw)))
@@ -359,7 +376,7 @@ def feed_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     The clean records and the quarantined ones are published as two tables; the
     quarantine table is returned.
     """
-    root = new_run_dir(spark, "validated_feed")
+    root = table_root(spark, data_dir, "validated_feed")
     checked = feed_audit.record_problems(read_input(spark, data_dir, "crime_feed"))
     SnapshotTable(spark, f"{root}/clean").write(
         checked.where(F.size("problems") == 0).drop("problems"))
@@ -378,7 +395,7 @@ def near_duplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after applying every feed run as its own chunk, as a stream."""
-    root = new_run_dir(spark, "stream_load")
+    root = table_root(spark, data_dir, "stream_load")
     table = chunked_load.stream_load(
         spark, table_path(data_dir, "crime_feed"),
         lambda: read_input(spark, data_dir, "crime_info"),
@@ -389,7 +406,7 @@ def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_district_daily_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents per district and incident day, kept current by a stream of corrections."""
-    root = new_run_dir(spark, "district_counts")
+    root = table_root(spark, data_dir, "district_counts")
     table = district_counts.stream_district_daily_counts(
         spark, table_path(data_dir, "crime_feed"), f"{root}/counts", f"{root}/_checkpoint",
         max_files=None)
@@ -398,7 +415,7 @@ def stream_district_daily_counts(spark: SparkSession, data_dir: str) -> DataFram
 
 def stream_quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed records failing validation, as landed in the quarantine sink by a stream."""
-    root = new_run_dir(spark, "quarantine")
+    root = table_root(spark, data_dir, "stream_quarantine")
     _, bad = quarantine.stream_quarantine(
         spark, table_path(data_dir, "crime_feed"), root, max_files=None)
     return quarantine.read_sink(

@@ -69,13 +69,17 @@ class SnapshotTable:
     def exists(self) -> bool:
         return self.latest_version() is not None
 
-    def read(self, version: int | None = None) -> DataFrame:
-        """Read one committed version, the newest by default."""
+    def read(self, version: int | None = None, schema=None) -> DataFrame:
+        """Read one committed version, the newest by default.
+
+        With a known ``schema`` no file footer has to be read to infer it.
+        """
         if version is None:
             version = self.latest_version()
         if version is None:
             raise FileNotFoundError(f"no committed snapshot under {self.root}")
-        return self.spark.read.parquet(self.path_of(version))
+        reader = self.spark.read if schema is None else self.spark.read.schema(schema)
+        return reader.parquet(self.path_of(version))
 
     def write(self, df: DataFrame, version: int | None = None) -> DataFrame:
         """Commit ``df`` as a new snapshot and return it as read back from storage.
@@ -90,7 +94,7 @@ class SnapshotTable:
         elif self.has_version(version):
             return self.read(version)
         df.write.mode("overwrite").parquet(self.path_of(version))
-        return self.read(version)
+        return self.read(version, df.schema)
 
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
