@@ -144,3 +144,14 @@ def test_empty_feed_keeps_the_previous_table(spark, sf0001):
     empty = ingest.prepare_feed(jobs.read_input(spark, sf0001, "crime_feed").limit(0))
     result = ingest.full_load(empty, target)
     assert target.versions() == before and result.rows_read == 0
+
+
+def test_column_names_and_append(spark):
+    from blotter.operators.columns import append, lower_columns, upper_columns
+
+    a = spark.createDataFrame([("1", "x")], "Id string, Block string")
+    b = spark.createDataFrame([("2",)], "ID string")
+    assert upper_columns(a).columns == ["ID", "BLOCK"]
+    assert lower_columns(a).columns == ["id", "block"]
+    both = append(upper_columns(a), b, upper_columns(a))
+    assert sorted((r.ID, r.BLOCK) for r in both.collect()) == [("1", "x"), ("1", "x"), ("2", None)]
