@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from blotter.operators.merge import upsert
 from blotter.plans import ingest
+from blotter.schemas import RAW_SCHEMA
 from blotter.sources.tables import SnapshotTable
 from blotter.streaming.source import feed_stream
 
@@ -31,14 +32,16 @@ def apply_runs(
 ) -> list[int]:
     """Upsert each run of ``batch`` into the newest snapshot, in run order; returns runs applied."""
     runs = sorted(r[0] for r in batch.select("run_id").distinct().collect() if r[0] is not None)
+    committed = table.versions()
     applied = []
     for run_id in runs:
-        if table.has_version(run_id):
+        if run_id in committed:
             continue
-        earlier = [v for v in table.versions() if v < run_id]
-        target = table.read(earlier[-1]) if earlier else initial()
+        earlier = [v for v in committed if v < run_id]
+        target = table.read(earlier[-1], RAW_SCHEMA) if earlier else initial()
         delta = ingest.to_raw(ingest.prepare_feed(batch.where(F.col("run_id") == run_id)))
         table.write(upsert(target, delta), version=run_id)
+        committed = sorted([*committed, run_id])
         applied.append(run_id)
     return applied
 
