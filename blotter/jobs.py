@@ -319,6 +319,7 @@ latest_version_per_incident = _on_raw_and_feed(history.latest_version_per_incide
 incident_version_history = _on_raw_and_feed(history.incident_version_history)
 incidents_as_of = _on_raw_and_feed(history.incidents_as_of)
 arrest_status_changes = _on_raw_and_feed(history.arrest_status_changes)
+correction_frequency = _on_raw_and_feed(history.correction_frequency)
 upsert_change_log = _on_raw_and_feed(history.upsert_change_log)
 field_change_frequency = _on_raw_and_feed(history.field_change_frequency)
 late_records_missed = _on_raw_and_feed(feed_audit.late_records_missed)
@@ -365,6 +366,11 @@ def fetch_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return feed_audit.fetch_retry_summary(read_input(spark, data_dir, "feed_fetches"))
 
 
+def short_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Short pages answered in the middle of a feed run, while later pages still had records."""
+    return feed_audit.short_feed_pages(read_input(spark, data_dir, "feed_fetches"))
+
+
 def feed_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed run: how long after their update records were received."""
     return feed_audit.feed_arrival_latency(read_input(spark, data_dir, "crime_feed"))

@@ -163,3 +163,23 @@ def feed_record_validation(feed: DataFrame) -> DataFrame:
     checked = record_problems(feed)
     return checked.where(F.size("problems") > 0).select(
         "id", "case_number", "run_id", "page_offset", "problems")
+
+
+def short_feed_pages(fetches: DataFrame) -> DataFrame:
+    """Pages answered with fewer records than asked for while a later page of the same
+    run still returned records: a sign the feed dropped rows in the middle of a run.
+
+    Each page's outcome is its last attempt; per run, the records of the pages
+    after it are summed with a window over that run's pages (one row per page).
+    """
+    last = fetches.groupBy("run_id", "page_offset").agg(
+        F.max(F.struct("attempt", "status_code", "rows_returned", "page_limit")).alias("_l"))
+    pages = last.where(F.col("_l.status_code") == 200).select(
+        "run_id", "page_offset", F.col("_l.rows_returned").alias("rows_returned"),
+        F.col("_l.page_limit").alias("page_limit"))
+    after = Window.partitionBy("run_id").orderBy("page_offset").rowsBetween(
+        1, Window.unboundedFollowing)
+    pages = pages.withColumn(
+        "later_rows", F.coalesce(F.sum("rows_returned").over(after), F.lit(0)).cast("long"))
+    return pages.where(
+        (F.col("rows_returned") < F.col("page_limit")) & (F.col("later_rows") > 0))

@@ -95,3 +95,23 @@ def test_lag_percentiles_are_within_one_percent_of_rank(spark, sf001):
             assert ranks, (crime_type, column)
             tolerance = math.ceil(0.01 * n)
             assert min(abs(r - exact_rank) for r in ranks) <= tolerance
+
+
+def test_short_pages_before_later_records(spark):
+    import datetime as dt
+
+    from blotter.plans.feed_audit import short_feed_pages
+
+    at = dt.datetime(2026, 12, 2, 6, 0)
+    # Made-up request log: run 1 pages 0 (short), 20 (records), 40 (empty); run 2 ends normally.
+    rows = [
+        (1, 1, 0, 1, at, 200, None, 15, "w", 20), (2, 1, 20, 1, at, None, "ReadTimeout", None, "w", 20),
+        (3, 1, 20, 2, at, 200, None, 20, "w", 20), (4, 1, 40, 1, at, 200, None, 0, "w", 20),
+        (5, 2, 0, 1, at, 200, None, 20, "w", 20), (6, 2, 20, 1, at, 200, None, 7, "w", 20),
+        (7, 2, 40, 1, at, 200, None, 0, "w", 20),
+    ]
+    fetches = spark.createDataFrame(rows, "fetch_id long, run_id long, page_offset long, attempt int, "
+                                    "requested_at timestamp_ntz, status_code int, error string, "
+                                    "rows_returned int, where_clause string, page_limit int")
+    got = [tuple(r) for r in short_feed_pages(fetches).collect()]
+    assert got == [(1, 0, 15, 20, 20)]
