@@ -37,6 +37,10 @@ def apply_runs(
     for run_id in runs:
         if run_id in committed:
             continue
+        if committed and run_id < committed[-1]:
+            raise ValueError(
+                f"feed run {run_id} arrived after run {committed[-1]} was applied; "
+                "runs must be applied in increasing order")
         earlier = [v for v in committed if v < run_id]
         target = table.read(earlier[-1], RAW_SCHEMA) if earlier else initial()
         delta = ingest.to_raw(ingest.prepare_feed(batch.where(F.col("run_id") == run_id)))

@@ -151,3 +151,12 @@ def test_quarantine_rows_land_once(spark, sf0001, landed):
     part = feed.where(F.col("run_id").isin(runs[:3]))
     assert clean.count() + bad.count() == part.count()
     assert bad.where(F.size("problems") == 0).count() == 0
+
+
+def test_run_arriving_after_a_later_run_is_refused(spark, sf0001, landed):
+    feed, runs, _ = landed
+    raw = spark.read.parquet(f"{sf0001}/crime_info.parquet")
+    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="order-"))
+    chunked_load.apply_runs(feed.where(F.col("run_id") == runs[1]), table, lambda: raw)
+    with pytest.raises(ValueError, match="increasing order"):
+        chunked_load.apply_runs(feed.where(F.col("run_id") == runs[0]), table, lambda: raw)
