@@ -28,6 +28,15 @@ from blotter.sources.tables import SnapshotTable
 from blotter.streaming.source import feed_stream
 
 STATE_SCHEMA = "version long, run_id long, page_offset long, police_district string, day date"
+
+# State grows with the number of incidents ever seen, so unless the session
+# chose a state store, keep it in RocksDB (off-heap and on local disk, with
+# only changes written at each commit) rather than in executor memory.
+STATE_STORE_CONF = {
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+}
 CHANGE_SCHEMA = "police_district string, day date, change long"
 
 
@@ -98,6 +107,9 @@ def stream_district_daily_counts(
     """Run the counting stream over every landed file; returns the counts table."""
     table = SnapshotTable(spark, table_root)
     ship_package(spark)
+    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
+        for key, value in STATE_STORE_CONF.items():
+            spark.conf.set(key, value)
 
     def each_batch(changes: DataFrame, batch_id: int) -> None:
         if table.has_version(batch_id):
