@@ -27,7 +27,8 @@ from blotter.plans import (
     staging,
     timeseries,
 )
-from blotter.sources.tables import SnapshotTable, publish_view, read_table
+from blotter.schemas import RAW_SCHEMA
+from blotter.sources.tables import SnapshotTable, path_exists, publish_view, read_table
 from blotter.streaming import chunked_load, district_counts, quarantine
 
 
@@ -55,6 +56,15 @@ def _raw_table(spark: SparkSession, data_dir: str) -> SnapshotTable:
     return SnapshotTable(spark, table_root(spark, data_dir, "raw"))
 
 
+def _loaded_or_previous(spark: SparkSession, data_dir: str, result: ingest.LoadResult) -> DataFrame:
+    """The raw table after a load; when an empty feed wrote nothing, the table left in place."""
+    if result.table is not None:
+        return result.table
+    if path_exists(spark, table_path(data_dir, "crime_info")):
+        return read_input(spark, data_dir, "crime_info")
+    return spark.createDataFrame([], RAW_SCHEMA)
+
+
 def _report_load(spark: SparkSession, data_dir: str, result: ingest.LoadResult) -> None:
     """Append the run's row counts to the load log (one snapshot per load)."""
     log = SnapshotTable(spark, table_root(spark, data_dir, "load_log"))
@@ -116,7 +126,7 @@ def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw table holding every prepared feed record."""
     result = ingest.full_load(_prepared_feed(spark, data_dir), _raw_table(spark, data_dir))
     _report_load(spark, data_dir, result)
-    return result.table
+    return _loaded_or_previous(spark, data_dir, result)
 
 
 def high_watermark(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -151,7 +161,7 @@ def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
         _raw_table(spark, data_dir),
     )
     _report_load(spark, data_dir, result)
-    return result.table
+    return _loaded_or_previous(spark, data_dir, result)
 
 
 def rows_processed(spark: SparkSession, data_dir: str) -> DataFrame:

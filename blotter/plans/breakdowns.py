@@ -39,7 +39,8 @@ def community_area_enriched(staged: DataFrame, areas: DataFrame) -> DataFrame:
         "area_number", "area_name", "side",
         F.coalesce("total_crimes", F.lit(0)).alias("total_crimes"),
         F.coalesce("total_arrests", F.lit(0)).alias("total_arrests"),
-        (F.coalesce("total_crimes", F.lit(0)) / F.col("land_area_sq_km")).alias("crimes_per_sq_km"),
+        F.try_divide(F.coalesce("total_crimes", F.lit(0)).cast("double"),
+                     F.col("land_area_sq_km")).alias("crimes_per_sq_km"),
     )
 
 
