@@ -81,10 +81,17 @@ def anomalous_district_days(
     daily = daily_counts_gap_filled(staged, start, end)
     w = Window.partitionBy("police_district").orderBy(day_number(F.col("day"))).rangeBetween(
         -baseline_days, -1)
+    # Mean and sample deviation from exact integer sums over the window, each
+    # rounded once: (n * sum(x^2) - sum(x)^2) / (n * (n - 1)) is exact in longs.
+    n, total, squares = (F.count("incidents").over(w), F.sum("incidents").over(w),
+                         F.sum(F.col("incidents") * F.col("incidents")).over(w))
     scored = (
-        daily.withColumn("baseline_mean", F.avg("incidents").over(w))
-        .withColumn("baseline_std", F.stddev_samp("incidents").over(w))
+        daily.withColumn("_n", n).withColumn("_s", total).withColumn("_q", squares)
         .where(F.col("day") >= F.lit(start + dt.timedelta(days=baseline_days)))
+        .withColumn("baseline_mean", F.col("_s").cast("double") / F.col("_n").cast("double"))
+        .withColumn("baseline_std", F.sqrt(
+            (F.col("_n") * F.col("_q") - F.col("_s") * F.col("_s")).cast("double")
+            / (F.col("_n") * (F.col("_n") - 1)).cast("double")))
         .withColumn("z_score", (F.col("incidents") - F.col("baseline_mean")) / F.col("baseline_std"))
     )
     return scored.where((F.col("baseline_std") > 0) & (F.col("z_score") >= threshold)).select(
