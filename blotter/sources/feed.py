@@ -15,8 +15,8 @@ arguments, so no client object has to be shipped from the driver:
 * :class:`HttpFeedFetcher` speaks the feed's HTTP query interface.
 * :class:`MirrorFeedFetcher` serves pages from a folder written by
   :func:`write_feed_mirror` (pages as JSON lines, one folder per page), for
-  replays and backfills without the network.  The mirror is read with plain
-  file access, so it must sit on a file system every executor mounts.
+  replays and backfills without the network, read through Arrow's file
+  systems (local, shared mounts, object stores).
 
 ``number_pages`` assigns every record its page with a distributed row
 numbering (a range-partitioned sort, per-partition counts and their running
@@ -27,7 +27,6 @@ from __future__ import annotations
 
 import importlib
 import json
-import os
 import time
 import urllib.error
 import urllib.parse
@@ -97,28 +96,41 @@ class HttpFeedFetcher:
 
 
 class MirrorFeedFetcher:
-    """Pages from a folder of page folders ``page_offset=<n>`` holding JSON lines."""
+    """Pages from a folder of page folders ``page_offset=<n>`` holding JSON lines.
+
+    Files are read through Arrow's file systems, so the folder may be local,
+    on a shared mount, or on an object store Arrow supports.
+    """
 
     def __init__(self, folder: str):
-        self.folder = folder.removeprefix("file:")
+        self.folder = folder
 
-    def _page_dir(self, offset: int) -> str:
-        return os.path.join(self.folder, f"page_offset={offset}")
+    def _fs(self):
+        from pyarrow import fs
+
+        uri = self.folder if "://" in self.folder else "file://" + self.folder.removeprefix("file:")
+        return fs.FileSystem.from_uri(uri)
 
     def count(self, where: str | None) -> int:
-        with open(os.path.join(self.folder, "_count.json")) as fh:
-            return int(json.load(fh)["rows"])
+        filesystem, root = self._fs()
+        with filesystem.open_input_stream(f"{root}/_count.json") as fh:
+            return int(json.loads(fh.read().decode("utf-8"))["rows"])
 
     def fetch(self, offset: int, limit: int, where: str | None) -> list[dict]:
-        page_dir = self._page_dir(offset)
+        from pyarrow import fs
+
         try:
-            if not os.path.isdir(page_dir):
+            filesystem, root = self._fs()
+            page_dir = f"{root}/page_offset={offset}"
+            if filesystem.get_file_info(page_dir).type != fs.FileType.Directory:
                 return []
             records = []
-            for name in sorted(os.listdir(page_dir)):
-                if name.endswith(".json"):
-                    with open(os.path.join(page_dir, name), encoding="utf-8") as fh:
-                        records.extend(json.loads(line) for line in fh if line.strip())
+            infos = filesystem.get_file_info(fs.FileSelector(page_dir))
+            for info in sorted(infos, key=lambda i: i.path):
+                if info.path.endswith(".json"):
+                    with filesystem.open_input_stream(info.path) as fh:
+                        text = fh.read().decode("utf-8")
+                    records.extend(json.loads(line) for line in text.splitlines() if line.strip())
             return records[:limit]
         except OSError as err:
             raise TransientFeedError(str(err)) from err
@@ -288,6 +300,7 @@ def write_feed_mirror(records: DataFrame, folder: str, page_size: int = PAGE_SIZ
     paged = number_pages(records.select(*FEED_RECORD_SCHEMA.fieldNames()), page_size=page_size)
     paged.write.mode("overwrite").partitionBy("page_offset").json(folder)
     total = records.count()
-    with open(os.path.join(folder.removeprefix("file:"), "_count.json"), "w") as fh:
-        json.dump({"rows": total}, fh)
+    filesystem, root = MirrorFeedFetcher(folder)._fs()
+    with filesystem.open_output_stream(f"{root}/_count.json") as fh:
+        fh.write(json.dumps({"rows": total}).encode("utf-8"))
     return folder
