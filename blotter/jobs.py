@@ -66,12 +66,12 @@ def _loaded_or_previous(spark: SparkSession, data_dir: str, result: ingest.LoadR
 
 
 def _report_load(spark: SparkSession, data_dir: str, result: ingest.LoadResult) -> None:
-    """Append the run's row counts to the load log (one snapshot per load)."""
-    log = SnapshotTable(spark, table_root(spark, data_dir, "load_log"))
+    """Append the run's row counts to the load log, one row per load."""
     row = [(result.mode, result.version, result.rows_read, result.rows_inserted,
             result.rows_updated)]
-    log.write(spark.createDataFrame(
-        row, "mode string, raw_version int, rows_read long, rows_inserted long, rows_updated long"))
+    spark.createDataFrame(
+        row, "mode string, raw_version int, rows_read long, rows_inserted long, rows_updated long",
+    ).coalesce(1).write.mode("append").parquet(table_root(spark, data_dir, "load_log"))
 
 
 # ---------------------------------------------------------------- models
