@@ -95,6 +95,13 @@ def watermark_value(raw: DataFrame) -> Column:
     return high_watermark(raw).select("watermark").scalar()
 
 
+def feed_filter(current: DataFrame | None) -> str | None:
+    """The filter text to send to the feed for the next fetch (one scalar to the driver)."""
+    if current is None:
+        return None
+    return high_watermark(current).select("feed_filter").first()[0]
+
+
 def changed_since(prepared: DataFrame, watermark: Column) -> DataFrame:
     """Records updated at or after the watermark (inclusive); no cursor keeps all."""
     return prepared.where(watermark.isNull() | (F.col("updated_on") >= watermark))

@@ -100,3 +100,17 @@ def test_read_pages_reads_arrays_with_absent_keys(spark):
     df = feed.read_pages(spark, folder)
     got = {r["id"]: (r["case_number"], r["arrest"]) for r in df.collect()}
     assert got == {"1": ("HX1", "true"), "2": (None, None)}
+
+
+def test_refresh_from_a_feed_mirror(spark, sf0001):
+    from blotter.plans import refresh
+
+    records = spark.read.parquet(f"{sf0001}/crime_feed.parquet").drop("run_id", "page_offset", "fetched_at")
+    mirror = feed.write_feed_mirror(records, tempfile.mkdtemp(prefix="mirror-"))
+    result = refresh.refresh_from_feed(
+        spark, f"{sf0001}/crime_info.parquet", "blotter.sources.feed:MirrorFeedFetcher",
+        {"folder": mirror}, spark.read.parquet(f"{sf0001}/check_rules.parquet"),
+        tempfile.mkdtemp(prefix="refresh-"))
+    assert result.load.mode == "incremental"
+    assert result.report.count() == 45
+    assert result.load.rows_read > 0
