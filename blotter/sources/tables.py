@@ -101,3 +101,15 @@ def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model as a temporary view (no copy) and return the view."""
     df.createOrReplaceTempView(name)
     return df.sparkSession.table(name)
+
+
+def publish(df: DataFrame, name: str, kind: str, root: str | None = None) -> DataFrame:
+    """Publish a model: ``kind`` 'view' registers a temporary view, 'table' commits a
+    new snapshot of the table ``root/name`` (replacing the previous one for readers)."""
+    if kind == "view":
+        return publish_view(df, name)
+    if kind == "table":
+        if root is None:
+            raise ValueError("a table needs a root folder")
+        return SnapshotTable(df.sparkSession, f"{root.rstrip('/')}/{name}").write(df)
+    raise ValueError(f"unknown kind {kind!r}")
