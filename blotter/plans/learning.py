@@ -24,7 +24,6 @@ from blotter.operators.aggregates import count_by
 from blotter.operators.periods import expand_days
 
 CATEGORICAL = ["crime_type", "place", "police_district"]
-NUMERIC = ["hour", "day_of_week", "month", "domestic"]
 
 
 def arrest_features(raw: DataFrame, staged: DataFrame) -> DataFrame:

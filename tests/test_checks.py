@@ -3,7 +3,6 @@ in DuckDB, and the checks count hand-made values as declared."""
 
 from __future__ import annotations
 
-import pytest
 from pyspark.sql import functions as F
 
 from blotter import jobs
