@@ -69,3 +69,30 @@ def test_year_over_year_uses_the_previous_year_present(spark):
     got = [(r["crime_year"], r["yoy_change"], r["yoy_change_pct"])
            for r in reports.year_over_year(staged).collect()]
     assert got == [(2019, None, None), (2020, 23, 14.38), (2022, 0, 0.0)]
+
+
+def test_mart_refresh_rewrites_only_touched_years(spark, sf0001):
+    import datetime as dt
+
+    from blotter.plans import history, staging
+
+    raw_schema = spark.read.parquet(f"{sf0001}/crime_info.parquet").schema
+    base = {f.name: None for f in raw_schema.fields}
+    t0 = dt.datetime(2026, 1, 1)
+
+    def row(i, case, year, kind, updated):
+        return {**base, "id": i, "case_number": case, "year": year, "primary_type": kind,
+                "updated_on": updated, "arrest": False}
+
+    # Made-up incidents in 2019-2021; the delta moves case C2 from 2020 to 2021 and adds 2022.
+    raw = spark.createDataFrame([row("1", "C1", "2019", "THEFT", t0), row("2", "C2", "2020", "THEFT", t0),
+                                 row("3", "C3", "2021", "ARSON", t0)], raw_schema)
+    delta = spark.createDataFrame([row("2", "C2", "2021", "ARSON", t0 + dt.timedelta(days=1)),
+                                   row("4", "C4", "2022", "THEFT", t0)], raw_schema)
+    published = reports.crimes_by_type(staging.stage_incidents(raw))
+    # Mark the untouched year so a recomputation would show.
+    marked = published.withColumn(
+        "total_crimes", F.when(F.col("crime_year") == 2019, F.lit(999)).otherwise(F.col("total_crimes")))
+    got = {(r["crime_year"], r["crime_type"]): r["total_crimes"]
+           for r in history.refresh_type_report(marked, raw, delta).collect()}
+    assert got == {(2019, "THEFT"): 999, (2021, "ARSON"): 2, (2022, "THEFT"): 1}
