@@ -155,3 +155,25 @@ def test_column_names_and_append(spark):
     assert lower_columns(a).columns == ["id", "block"]
     both = append(upper_columns(a), b, upper_columns(a))
     assert sorted((r.ID, r.BLOCK) for r in both.collect()) == [("1", "x"), ("1", "x"), ("2", None)]
+
+
+def test_publish_as_view_or_snapshot(spark):
+    from blotter.sources.tables import publish
+
+    df = spark.createDataFrame([(1,), (2,)], "n int")
+    assert publish(df, "numbers_view", "view").count() == 2
+    assert spark.table("numbers_view").count() == 2
+    root = tempfile.mkdtemp(prefix="pub-")
+    first = publish(df, "numbers", "table", root)
+    second = publish(df.where("n > 1"), "numbers", "table", root)
+    assert (first.count(), second.count()) == (2, 1)
+    assert SnapshotTable(spark, f"{root}/numbers").versions() == [0, 1]
+    with pytest.raises(ValueError):
+        publish(df, "numbers", "chart", root)
+
+
+def test_snapshot_write_of_a_committed_version_is_a_no_op(spark):
+    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="snap-"))
+    table.write(spark.createDataFrame([(1,)], "n int"), version=7)
+    again = table.write(spark.createDataFrame([(1,), (2,)], "n int"), version=7)
+    assert again.count() == 1 and table.versions() == [7]
