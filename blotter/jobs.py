@@ -27,7 +27,7 @@ from blotter.plans import (
     staging,
     timeseries,
 )
-from blotter.schemas import RAW_SCHEMA
+from blotter.schemas import FEED_SCHEMA, RAW_SCHEMA
 from blotter.sources.tables import SnapshotTable, path_exists, publish_view, read_table
 from blotter.streaming import chunked_load, district_counts, quarantine
 
@@ -113,8 +113,13 @@ year_over_year = _report("year_over_year")
 # ---------------------------------------------------------------- ingest
 
 
+def read_feed_table(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The received feed records with the feed's declared schema; absent fields read as NULL."""
+    return spark.read.schema(FEED_SCHEMA).parquet(table_path(data_dir, "crime_feed"))
+
+
 def _prepared_feed(spark: SparkSession, data_dir: str) -> DataFrame:
-    return ingest.prepare_feed(read_input(spark, data_dir, "crime_feed"))
+    return ingest.prepare_feed(read_feed_table(spark, data_dir))
 
 
 def feed_json_prepare(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -177,3 +177,13 @@ def test_snapshot_write_of_a_committed_version_is_a_no_op(spark):
     table.write(spark.createDataFrame([(1,)], "n int"), version=7)
     again = table.write(spark.createDataFrame([(1,), (2,)], "n int"), version=7)
     assert again.count() == 1 and table.versions() == [7]
+
+
+def test_feed_fields_absent_from_the_input_read_as_null(spark, sf0001):
+    folder = tempfile.mkdtemp(prefix="feed-")
+    spark.read.parquet(f"{sf0001}/crime_feed.parquet").drop("location_description", "beat").write.parquet(
+        f"{folder}/crime_feed.parquet")
+    out = jobs.feed_json_prepare(spark, folder)
+    assert "location_description" in out.columns and "beat" in out.columns
+    assert out.where(F.col("location_description").isNotNull() | F.col("beat").isNotNull()).count() == 0
+    assert out.count() == spark.read.parquet(f"{sf0001}/crime_feed.parquet").count()
