@@ -232,7 +232,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     result = refresh.refresh(
         spark,
         table_path(data_dir, "crime_info"),
-        read_input(spark, data_dir, "crime_feed"),
+        read_feed_table(spark, data_dir),
         read_input(spark, data_dir, "check_rules"),
         table_root(spark, data_dir, "refresh"),
     )
@@ -323,7 +323,7 @@ repeat_location_blocks = _on_staged(timeseries.repeat_location_blocks)
 
 def _on_raw_and_feed(build):
     def job(spark: SparkSession, data_dir: str) -> DataFrame:
-        return build(read_input(spark, data_dir, "crime_info"), read_input(spark, data_dir, "crime_feed"))
+        return build(read_input(spark, data_dir, "crime_info"), read_feed_table(spark, data_dir))
 
     job.__name__ = build.__name__
     job.__doc__ = build.__doc__
@@ -367,13 +367,13 @@ def incremental_mart_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed run: records, distinct incidents, pages, requests, failures, newest update."""
     return feed_audit.feed_run_summary(
-        read_input(spark, data_dir, "crime_feed"), read_input(spark, data_dir, "feed_fetches"))
+        read_feed_table(spark, data_dir), read_input(spark, data_dir, "feed_fetches"))
 
 
 def incomplete_feed_runs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed runs that stopped on an error instead of an empty page."""
     return feed_audit.incomplete_feed_runs(
-        read_input(spark, data_dir, "feed_fetches"), read_input(spark, data_dir, "crime_feed"))
+        read_input(spark, data_dir, "feed_fetches"), read_feed_table(spark, data_dir))
 
 
 def fetch_retry_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -388,7 +388,7 @@ def short_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def feed_arrival_latency(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per feed run: how long after their update records were received."""
-    return feed_audit.feed_arrival_latency(read_input(spark, data_dir, "crime_feed"))
+    return feed_audit.feed_arrival_latency(read_feed_table(spark, data_dir))
 
 
 def feed_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -398,7 +398,7 @@ def feed_record_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     quarantine table is returned.
     """
     root = table_root(spark, data_dir, "validated_feed")
-    checked = feed_audit.record_problems(read_input(spark, data_dir, "crime_feed"))
+    checked = feed_audit.record_problems(read_feed_table(spark, data_dir))
     SnapshotTable(spark, f"{root}/clean").write(
         checked.where(F.size("problems") == 0).drop("problems"))
     bad = checked.where(F.size("problems") > 0).select(
