@@ -1,17 +1,17 @@
-"""Score documents for toxicity by their most toxic passages.
+"""Score documents for toxicity by their toxic passages.
 
 Training counts in how many toxic and clean documents each word and each word
-beginning occurs.  A word's weight is the log-odds of toxicity among its
-documents.  A Dirichlet prior pulls the odds of rarely seen words towards those
-of their beginning, and so on up to the share of toxic documents, so that a new
-form of a known insult is recognised.
+beginning occurs, so that a new form of a known insult is recognised.  A unit's
+weight is its log-odds of toxicity under a Dirichlet prior, less its standard
+error: what was seen seldom weighs little.  A word weighs as much as the
+strongest unit it holds.
 
 Scoring runs once over a document's weights and finds every maximal-scoring
 segment, a passage that no extension or cut improves.  The best segment of clean
-text follows an extreme-value distribution that depends on the text's length;
-only what a segment scores beyond it counts.  A logistic curve fitted on
-labelled documents that the weights have not seen turns the sum into a
-probability.
+text follows an extreme-value distribution, which tells how many segments as
+good as a given one clean text of the same length has.  The inverses of these
+numbers are added up, and a logistic curve fitted on labelled documents that the
+weights have not seen turns the sum's logarithm into a probability.
 
 A null or empty text has no passages.  Without labels of both kinds there is
 nothing to learn and every score is 0.
@@ -41,9 +41,9 @@ TRAINING_DOCS = 20_000
 MAX_UNITS = 200_000
 MIN_DOCS = 3
 PREFIXES = range(3, 9)
-PRIOR_DOCS = 5.0
+PRIOR_DOCS = 2.0
 #: Taken from each weight, so that passages end where toxic words do.
-DRIFT = 0.5
+DRIFT = 2.0
 _NOT_WORD = re.compile(r"[\W_]+")
 
 
@@ -64,7 +64,7 @@ class Weights(dict):
 
     def __missing__(self, token: str) -> float:
         word = _NOT_WORD.sub("", token.casefold())
-        weight = next((self.units[u] for u in _units(word) if u in self.units), 0.0) - DRIFT
+        weight = max((self.units.get(u, 0.0) for u in _units(word)), key=abs) - DRIFT
         if len(self) > 500_000:
             self.clear()
         self[token] = weight
@@ -98,18 +98,26 @@ class ToxicityModel:
     units: dict[str, float]
     decay: float = 1.0
     size: float = 1.0
-    offset: float = -3.0
-    slope: float = 1.5
+    offset: float = -5.0
+    slope: float = 1.0
 
-    def passages(self, weights: Weights, text: str) -> tuple[int, list[tuple[int, int, float]]]:
-        """The number of tokens and each passage's score beyond what clean text reaches."""
+    def passages(self, weights: Weights, text: str) -> list[tuple[int, int, float]]:
+        """All segments; the score is minus the logarithm of how many as good clean text has."""
         tokens = text.split()
         found = segments(np.fromiter(map(weights.__getitem__, tokens), np.float64, len(tokens)))
-        expected = math.log(self.size * max(len(tokens), 1))
-        return len(tokens), [(a, b, self.decay * s - expected) for a, b, s in found if self.decay * s > expected]
+        return [(start, end, self.surprise(score, len(tokens))) for start, end, score in found]
 
-    def probability(self, beyond: float) -> float:
-        return 1 / (1 + math.exp(-self.offset - self.slope * math.log1p(beyond)))
+    def surprise(self, score: float, tokens: int) -> float:
+        return self.decay * score - math.log(self.size * max(tokens, 1))
+
+    def probability(self, surprises: list[float]) -> float:
+        """The probability that a document with these passages is toxic."""
+        return 1 / (1 + math.exp(-self.offset - self.slope * evidence(surprises)))
+
+
+def evidence(surprises: list[float]) -> float:
+    """The logarithm of the sum of the passages' inverse numbers, plus one."""
+    return math.log1p(sum(math.exp(min(s, 20.0)) for s in surprises))
 
 
 def _extremes(best: np.ndarray, tokens: np.ndarray) -> tuple[float, float]:
@@ -174,16 +182,15 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
 
 
 def _log_odds(counts: dict[str, tuple[int, int]], share: float) -> dict[str, float]:
-    """The log-odds of each unit, relative to those of all documents."""
-    shares = {}
-    for unit in sorted(counts, key=lambda u: (not u.endswith("*"), len(u))):  # beginnings first, short to long
-        word = unit.rstrip("*")
-        above = _units(word[:-1]) if unit.endswith("*") else _units(word)
-        prior = next((shares[u] for u in above if u.endswith("*") and u in shares), share)
-        clean, toxic = counts[unit]
-        shares[unit] = (toxic + PRIOR_DOCS * prior) / (clean + toxic + PRIOR_DOCS)
-    usual = math.log(share / (1 - share))
-    return {unit: math.log(s / (1 - s)) - usual for unit, s in shares.items()}
+    """The log-odds of each unit relative to those of all documents, less their standard error."""
+    usual, weights = math.log(share / (1 - share)), {}
+    for unit, (clean, toxic) in counts.items():
+        toxic, clean = toxic + PRIOR_DOCS * share, clean + PRIOR_DOCS * (1 - share)
+        odds = math.log(toxic / clean) - usual
+        sure = abs(odds) - math.sqrt(1 / toxic + 1 / clean)
+        if sure > 0:
+            weights[unit] = math.copysign(sure, odds)
+    return weights
 
 
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
@@ -200,18 +207,17 @@ def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
                  pa.array([[s for _, _, s in f] for f in found], pa.list_(pa.float64()))],
                 ["toxic", "tokens", "scores"])
 
-    rows = examples.select("text", "toxic").mapInArrow(best, "toxic int, tokens long, scores array<double>")
-    # At most a few numbers for each of a bounded number of training documents.
-    rows = rows.withColumn("scores", F.slice(F.sort_array("scores", asc=False), 1, 20)).collect()
+    # A few numbers for each of a bounded number of training documents.
+    rows = (examples.select("text", "toxic").mapInArrow(best, "toxic int, tokens long, scores array<double>")
+            .withColumn("scores", F.slice(F.sort_array("scores", asc=False), 1, 100)).collect())
     toxic = np.array([r["toxic"] for r in rows], np.float64)
     if len(set(toxic)) < 2:
         return model
     clean = [r for r in rows if not r["toxic"]]
     model.decay, model.size = _extremes(np.array([max(r["scores"], default=0.0) for r in clean]),
                                         np.array([r["tokens"] for r in clean]))
-    beyond = [sum(max(0.0, model.decay * s - math.log(model.size * max(r["tokens"], 1))) for s in r["scores"])
-              for r in rows]
-    model.offset, model.slope = _logistic(np.log1p(beyond), toxic)
+    known = [evidence([model.surprise(s, r["tokens"]) for s in r["scores"]]) for r in rows]
+    model.offset, model.slope = _logistic(np.array(known), toxic)
     return model
 
 
@@ -220,7 +226,10 @@ _PASSAGE = T.StructType([T.StructField("start", T.IntegerType()), T.StructField(
 
 
 def score(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str = "text") -> DataFrame:
-    """``key``, ``score`` (0 to 1) and ``passages`` (token range and score), one row per input row."""
+    """``key``, ``score`` (0 to 1) and ``passages``, one row per input row.
+
+    Passages are the significant ones: token range and score above 0.
+    """
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def make():
@@ -228,9 +237,9 @@ def score(docs: DataFrame, model: ToxicityModel, key: str = "doc_id", text: str
         weights = Weights(model.units)
 
         def run(texts):
-            found = [model.passages(weights, t)[1] for t in texts]
-            return ([model.probability(sum(s for _, _, s in f)) for f in found],
-                    [[{"start": a, "end": b, "score": s} for a, b, s in f] for f in found])
+            found = [model.passages(weights, t) for t in texts]
+            return ([model.probability([s for _, _, s in f]) for f in found],
+                    [[{"start": a, "end": b, "score": s} for a, b, s in f if s > 0] for f in found])
         return run
 
     return map_texts(docs, [key], text, make,
@@ -246,7 +255,8 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float, text: st
         model = shared.value
         weights = Weights(model.units)
         for part in slices(batches):
-            beyond = [sum(s for _, _, s in model.passages(weights, t or "")[1]) for t in part.column(place).to_pylist()]
-            yield part.filter(pa.array([model.probability(b) < threshold for b in beyond], pa.bool_()))
+            found = [model.passages(weights, t or "") for t in part.column(place).to_pylist()]
+            clean = [model.probability([s for _, _, s in f]) < threshold for f in found]
+            yield part.filter(pa.array(clean, pa.bool_()))
 
     return docs.mapInArrow(run, docs.schema)
