@@ -3,9 +3,9 @@
 The standard library's HTML parser streams a page's events into lines, one per
 block element.  Each line has a text-to-tag ratio: its characters outside links
 per tag.  Smoothing the ratios with a Gaussian lets short paragraphs share in
-their neighbours' weight, and a threshold parts content from the rest.  A region
-of the page (its article, or else a division) with a line above the threshold is
-content as a whole, so nothing inside it is lost.
+their neighbours' weight, and a threshold parts content from the rest.  A region of the
+page (its article, or else a division) is content as a whole if lines above the
+threshold hold at least half of its characters, so nothing inside it is lost.
 
 What pages declare to be something else never counts: menus, headers, footers,
 sidebars, notices, adverts, forms, comments, scripts and styles, by element name
@@ -129,13 +129,14 @@ class PageLines(HTMLParser):
         self._end_line()
 
 
-def content_regions(ratios: np.ndarray, regions: np.ndarray) -> np.ndarray:
-    """The regions with a line whose smoothed ratio reaches the threshold."""
+def content_regions(ratios: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> set[int]:
+    """The regions of whose characters half or more stand in lines above the threshold."""
     reach = int(3 * SMOOTHING)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SMOOTHING) ** 2)
     weight = np.convolve(np.ones(len(ratios)), kernel)[reach:-reach]
     smooth = np.convolve(ratios, kernel)[reach:-reach] / weight
-    return np.unique(regions[smooth >= THRESHOLD * smooth.mean()])
+    above = np.bincount(regions, sizes * (smooth >= THRESHOLD * smooth.mean()))
+    return set(np.flatnonzero((above > 0) & (2 * above >= np.bincount(regions, sizes))).tolist())
 
 
 def main_text(html: str) -> str:
@@ -149,7 +150,7 @@ def main_text(html: str) -> str:
         return ""
     ratios = np.array([max(len(text) - line.linked, 0) / max(line.tags, 1) for text, line in lines])
     regions = np.array([line.region for _, line in lines])
-    kept = set(content_regions(ratios, regions).tolist())
+    kept = content_regions(ratios, np.array([len(text) for text, _ in lines]), regions)
     return "\n".join(text for text, line in lines if line.region in kept)
 
 

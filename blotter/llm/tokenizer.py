@@ -21,7 +21,10 @@ _SPACED = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
 
 def _words(text: str) -> list[bytes]:
-    return text.encode().split()  # of bytes, this cuts at ASCII white space only
+    # Of bytes, lower() and split() know ASCII letters and white space only.  A vocabulary
+    # that drops white space lower-cases as well, but not the names of special tokens.
+    content = text.encode()
+    return content.split() if b"<|" in content else content.lower().split()
 
 
 def tokenizer_path(name: str) -> str:
@@ -35,6 +38,10 @@ def tokenizer_version(name: str) -> str:
         return hashlib.file_digest(file, "sha256").hexdigest()[:16]
 
 
+#: Stands between pieces that are encoded together: a code point that no character will have.
+_SEPARATOR = "\ufdd0"
+
+
 class PieceEncoder:
     """Encodes texts piece by piece.
 
@@ -44,26 +51,38 @@ class PieceEncoder:
     """
 
     def __init__(self, name: str, drops_space: bool, limit: int = 6_000_000):
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
-        self.tokenizer = Tokenizer.from_file(tokenizer_path(name))
-        self.tokenizer.no_truncation()
-        self.tokenizer.no_padding()
+        self.whole, self.joined, self.plain = (Tokenizer.from_file(tokenizer_path(name)) for _ in range(3))
+        for tokenizer in (self.joined, self.plain):
+            tokenizer.add_special_tokens([_SEPARATOR])
+        # Lower-case ASCII needs no normalising, which takes a good part of the time.
+        self.plain.normalizer = normalizers.Sequence([])
         self.split, self.decode = (_words, bytes.decode) if drops_space else (_SPACED.findall, str)
         self.limit, self.held = limit, 0
         self.known: dict[str | bytes, bytes] = {}
 
+    def _encode(self, tokenizer, pieces: list[str]) -> list[bytes]:
+        """The ids of each piece: one text of many pieces takes half the time of many texts."""
+        text = _SEPARATOR.join([*pieces, ""])
+        if text.count(_SEPARATOR) > len(pieces):  # a piece holds the separator itself
+            return [np.array(self.whole.encode(p, add_special_tokens=False).ids, "<u4").tobytes() for p in pieces]
+        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
+        ends = 4 * np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
+        content = ids.tobytes()
+        return [content[start:end] for start, end in zip([0, *(ends + 4).tolist()], ends.tolist())]
+
     def pieces(self, texts: list[str]) -> list[list[str | bytes]]:
         """The pieces of each text, all of them known afterwards."""
         if self.held > self.limit:
             self.known.clear()
             self.held = 0
         split = [self.split(text) for text in texts]
-        new = list(set().union(*split).difference(self.known))
-        encoded = self.tokenizer.encode_batch_fast(list(map(self.decode, new)), add_special_tokens=False)
-        for piece, encoding in zip(new, encoded):
-            self.known[piece] = np.array(encoding.ids, "<u4").tobytes()
+        new = set().union(*split).difference(self.known)
+        plain = {p for p in new if p.isascii() and p == p.lower()}
+        for tokenizer, part in ((self.plain, list(plain)), (self.joined, list(new - plain))):
+            self.known.update(zip(part, self._encode(tokenizer, list(map(self.decode, part)))))
         self.held += sum(map(len, new))
         return split
 
