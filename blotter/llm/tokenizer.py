@@ -11,8 +11,7 @@ from __future__ import annotations
 import hashlib
 import os
 import re
-
-import numpy as np
+from array import array
 
 #: Unicode's white space, which the tokenizer library's patterns mean by \s.
 _SPACE = r"\t-\r \x85\xa0  -     　"
@@ -38,10 +37,6 @@ def tokenizer_version(name: str) -> str:
         return hashlib.file_digest(file, "sha256").hexdigest()[:16]
 
 
-#: Stands between pieces that are encoded together: a code point that no character will have.
-_SEPARATOR = "\ufdd0"
-
-
 class PieceEncoder:
     """Encodes texts piece by piece.
 
@@ -50,29 +45,17 @@ class PieceEncoder:
     time but never changes a result.
     """
 
-    def __init__(self, name: str, drops_space: bool, limit: int = 6_000_000):
+    def __init__(self, name: str, drops_space: bool, limit: int = 12_000_000):
         from tokenizers import Tokenizer, normalizers
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"  # one core per task
-        self.whole, self.joined, self.plain = (Tokenizer.from_file(tokenizer_path(name)) for _ in range(3))
-        for tokenizer in (self.joined, self.plain):
-            tokenizer.add_special_tokens([_SEPARATOR])
+        self.tokenizer, self.plain = (Tokenizer.from_file(tokenizer_path(name)) for _ in range(2))
         # Lower-case ASCII needs no normalising, which takes a good part of the time.
         self.plain.normalizer = normalizers.Sequence([])
         self.split, self.decode = (_words, bytes.decode) if drops_space else (_SPACED.findall, str)
         self.limit, self.held = limit, 0
         self.known: dict[str | bytes, bytes] = {}
 
-    def _encode(self, tokenizer, pieces: list[str]) -> list[bytes]:
-        """The ids of each piece: one text of many pieces takes half the time of many texts."""
-        text = _SEPARATOR.join([*pieces, ""])
-        if text.count(_SEPARATOR) > len(pieces):  # a piece holds the separator itself
-            return [np.array(self.whole.encode(p, add_special_tokens=False).ids, "<u4").tobytes() for p in pieces]
-        ids = np.array(tokenizer.encode(text, add_special_tokens=False).ids, "<u4")
-        ends = 4 * np.flatnonzero(ids == tokenizer.token_to_id(_SEPARATOR))
-        content = ids.tobytes()
-        return [content[start:end] for start, end in zip([0, *(ends + 4).tolist()], ends.tolist())]
-
     def pieces(self, texts: list[str]) -> list[list[str | bytes]]:
         """The pieces of each text, all of them known afterwards."""
         if self.held > self.limit:
@@ -81,13 +64,14 @@ class PieceEncoder:
         split = [self.split(text) for text in texts]
         new = set().union(*split).difference(self.known)
         plain = {p for p in new if p.isascii() and p == p.lower()}
-        for tokenizer, part in ((self.plain, list(plain)), (self.joined, list(new - plain))):
-            self.known.update(zip(part, self._encode(tokenizer, list(map(self.decode, part)))))
+        for tokenizer, part in ((self.plain, list(plain)), (self.tokenizer, list(new - plain))):
+            encoded = tokenizer.encode_batch_fast(list(map(self.decode, part)), add_special_tokens=False)
+            self.known.update(zip(part, [array("I", e.ids).tobytes() for e in encoded]))
         self.held += sum(map(len, new))
         return split
 
     def ids(self, texts: list[str]) -> list[bytes]:
-        """The ids of each text as little-endian unsigned 32-bit numbers."""
+        """The ids of each text as unsigned 32-bit numbers."""
         return [b"".join(map(self.known.__getitem__, split)) for split in self.pieces(texts)]
 
     def counts(self, texts: list[str]) -> list[int]:
