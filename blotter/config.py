@@ -8,7 +8,6 @@ fails; only a local session (tests, a laptop) gets a scratch folder of its own.
 
 from __future__ import annotations
 
-import functools
 import tempfile
 import uuid
 
@@ -72,21 +71,6 @@ def ship_package(spark: SparkSession) -> None:
     _SHIPPED.add(sc.applicationId)
 
 
-@functools.lru_cache(maxsize=1)
-def _code_digest() -> str:
-    """Digest of this package's source, so published state never outlives the code that wrote it."""
-    import hashlib
-    from pathlib import Path
-
-    digest = hashlib.sha1()
-    package = Path(__file__).resolve().parent
-    for path in sorted(package.rglob("*")):
-        if path.suffix in (".py", ".sql"):
-            digest.update(path.relative_to(package).as_posix().encode())
-            digest.update(path.read_bytes())
-    return digest.hexdigest()[:12]
-
-
 def table_root(spark: SparkSession, data_dir: str, name: str) -> str:
     """The stable location of a table published from one data folder.
 
@@ -95,5 +79,5 @@ def table_root(spark: SparkSession, data_dir: str, name: str) -> str:
     """
     import hashlib
 
-    source = hashlib.sha1(f"{data_dir.rstrip('/')}|{_code_digest()}".encode()).hexdigest()[:16]
+    source = hashlib.sha1(data_dir.rstrip("/").encode()).hexdigest()[:16]
     return f"{shared_dir(spark)}/blotter/published/{source}/{name}"

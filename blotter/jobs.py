@@ -163,7 +163,7 @@ def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Daily load: full when the raw table is missing or empty, else incremental."""
     result = ingest.load_feed(
         spark, table_path(data_dir, "crime_info"), _prepared_feed(spark, data_dir),
-        _raw_table(spark, data_dir),
+        _raw_table(spark, data_dir), resume=False,
     )
     _report_load(spark, data_dir, result)
     return _loaded_or_previous(spark, data_dir, result)
@@ -235,6 +235,7 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
         read_feed_table(spark, data_dir),
         read_input(spark, data_dir, "check_rules"),
         table_root(spark, data_dir, "refresh"),
+        resume=False,
     )
     return result.report
 
@@ -420,7 +421,7 @@ def stream_load(spark: SparkSession, data_dir: str) -> DataFrame:
     table = chunked_load.stream_load(
         spark, table_path(data_dir, "crime_feed"),
         lambda: read_input(spark, data_dir, "crime_info"),
-        f"{root}/raw", f"{root}/_checkpoint", max_files=None,
+        f"{root}/raw", f"{root}/_checkpoint",
     )
     return table.read()
 
@@ -429,8 +430,7 @@ def stream_district_daily_counts(spark: SparkSession, data_dir: str) -> DataFram
     """Incidents per district and incident day, kept current by a stream of corrections."""
     root = table_root(spark, data_dir, "district_counts")
     table = district_counts.stream_district_daily_counts(
-        spark, table_path(data_dir, "crime_feed"), f"{root}/counts", f"{root}/_checkpoint",
-        max_files=None)
+        spark, table_path(data_dir, "crime_feed"), f"{root}/counts", f"{root}/_checkpoint")
     return district_counts.latest_counts(spark, table)
 
 
@@ -438,7 +438,7 @@ def stream_quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFra
     """Feed records failing validation, as landed in the quarantine sink by a stream."""
     root = table_root(spark, data_dir, "stream_quarantine")
     _, bad = quarantine.stream_quarantine(
-        spark, table_path(data_dir, "crime_feed"), root, max_files=None)
+        spark, table_path(data_dir, "crime_feed"), root)
     return quarantine.read_sink(
         spark, bad, "id string, case_number string, run_id long, page_offset long, problems array<string>")
 

@@ -189,11 +189,24 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     return current
 
 
+def current_table(
+    spark: SparkSession, current_path: str, target: SnapshotTable, resume: bool = True
+) -> DataFrame | None:
+    """What the next load continues from: the newest result of earlier loads, or else the
+    table at ``current_path``.  Without ``resume`` it is always the latter."""
+    version = target.latest_version() if resume else None
+    return read_current(spark, current_path if version is None else target.path_of(version))
+
+
 def load_feed(
-    spark: SparkSession, current_path: str, prepared: DataFrame, target: SnapshotTable
+    spark: SparkSession, current_path: str, prepared: DataFrame, target: SnapshotTable,
+    resume: bool = True,
 ) -> LoadResult:
-    """Daily load: full when the raw table is missing or empty, otherwise incremental."""
-    current = read_current(spark, current_path)
+    """Daily load: full when the raw table is missing or empty, otherwise incremental.
+
+    Each load continues from the one before; see :func:`current_table`.
+    """
+    current = current_table(spark, current_path, target, resume)
     if current is None:
         return full_load(prepared, target)
     return incremental_load(current, prepared, target)

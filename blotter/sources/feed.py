@@ -25,6 +25,7 @@ offsets), never a single-partition window.
 
 from __future__ import annotations
 
+import http.client
 import importlib
 import json
 import time
@@ -79,7 +80,8 @@ class HttpFeedFetcher:
                 return json.loads(response.read().decode("utf-8"))
         except urllib.error.HTTPError as err:
             raise FeedPageError(f"feed answered {err.code} for {params}") from err
-        except (urllib.error.URLError, ConnectionError, TimeoutError, OSError) as err:
+        except (OSError, http.client.HTTPException, ValueError) as err:
+            # No answer, a dropped connection, or a response that broke off.
             raise TransientFeedError(str(err)) from err
 
     def count(self, where: str | None) -> int:
@@ -99,7 +101,8 @@ class MirrorFeedFetcher:
     """Pages from a folder of page folders ``page_offset=<n>`` holding JSON lines.
 
     Files are read through Arrow's file systems, so the folder may be local,
-    on a shared mount, or on an object store Arrow supports.
+    on a shared mount, or on an object store Arrow supports.  A mirror holds the
+    whole feed in pages of one size, so it serves no filter and no other size.
     """
 
     def __init__(self, folder: str):
@@ -111,15 +114,23 @@ class MirrorFeedFetcher:
         uri = self.folder if "://" in self.folder else "file://" + self.folder.removeprefix("file:")
         return fs.FileSystem.from_uri(uri)
 
-    def count(self, where: str | None) -> int:
+    def _about(self) -> dict:
         filesystem, root = self._fs()
         with filesystem.open_input_stream(f"{root}/_count.json") as fh:
-            return int(json.loads(fh.read().decode("utf-8"))["rows"])
+            return json.loads(fh.read().decode("utf-8"))
+
+    def count(self, where: str | None) -> int:
+        if where:
+            raise FeedPageError("a mirror serves the whole feed only; filter the records after reading")
+        return int(self._about()["rows"])
 
     def fetch(self, offset: int, limit: int, where: str | None) -> list[dict]:
         from pyarrow import fs
 
         try:
+            page_size = self._about()["page_size"]
+            if where or limit != page_size:
+                raise FeedPageError(f"this mirror serves unfiltered pages of {page_size} records only")
             filesystem, root = self._fs()
             page_dir = f"{root}/page_offset={offset}"
             if filesystem.get_file_info(page_dir).type != fs.FileType.Directory:
@@ -130,8 +141,8 @@ class MirrorFeedFetcher:
                 if info.path.endswith(".json"):
                     with filesystem.open_input_stream(info.path) as fh:
                         text = fh.read().decode("utf-8")
-                    records.extend(json.loads(line) for line in text.splitlines() if line.strip())
-            return records[:limit]
+                    records.extend(json.loads(line) for line in text.split("\n") if line.strip())
+            return records
         except OSError as err:
             raise TransientFeedError(str(err)) from err
 
@@ -205,6 +216,9 @@ class FeedPagesReader(DataSourceReader):
                 raise FeedPageError(
                     f"{len(records)} records lie past the expected {self.total_rows}")
             return
+        expected = min(self.page_size, self.total_rows - partition.offset)
+        if len(records) != expected:
+            raise FeedPageError(f"page at offset {partition.offset} holds {len(records)} records, not {expected}")
         for record in records:
             yield _record_tuple(record, partition.offset)
 
@@ -255,7 +269,7 @@ def read_feed(
 
 
 def read_pages(spark: SparkSession, path: str) -> DataFrame:
-    """Landed feed pages (JSON arrays or JSON lines of records) with the feed's schema.
+    """Landed feed pages (each file a JSON array of records) with the feed's schema.
 
     Absent keys read as NULL; every field stays text.
     """
@@ -302,5 +316,5 @@ def write_feed_mirror(records: DataFrame, folder: str, page_size: int = PAGE_SIZ
     total = records.count()
     filesystem, root = MirrorFeedFetcher(folder)._fs()
     with filesystem.open_output_stream(f"{root}/_count.json") as fh:
-        fh.write(json.dumps({"rows": total}).encode("utf-8"))
+        fh.write(json.dumps({"rows": total, "page_size": page_size}).encode("utf-8"))
     return folder

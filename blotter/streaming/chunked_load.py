@@ -1,13 +1,15 @@
 """Chunked load of the feed as a stream: each run is applied as its own upsert.
 
-Arriving records are processed with ``foreachBatch``.  Within a micro-batch the
-runs it contains are applied one after the other in increasing ``run_id``;
-each run's result is committed as a snapshot of the raw table named after the
-run, and the next run merges into that snapshot.  Progress lives in the
-stream's checkpoint, and a run whose snapshot is already committed is skipped,
-so a micro-batch replayed after a restart changes nothing and stopping and
-restarting anywhere gives the same final table.  There is no event-time
-watermark: a correction to an incident of any age is applied.
+The stream lands arriving records, a bounded number of files at a time, as
+snapshots named after the micro-batch, so a batch replayed after a restart lands
+nothing twice.  A run may arrive as any number of files: only when every file
+there is has landed are the new runs applied, one after the other in increasing
+``run_id``.  Each run's result is committed as a snapshot of the raw table named
+after the run, and the next run merges into that snapshot, so stopping and
+restarting anywhere gives the same final table.  A file that brings records for
+a run already applied raises an error and is not landed; nothing is lost without
+notice.  There is no event-time watermark: a correction to an incident of any
+age is applied.
 
 Each run rewrites the raw table (Parquet has no in-place merge), so runs
 should be large; one daily feed run is one chunk.
@@ -22,31 +24,42 @@ from pyspark.sql import functions as F
 
 from blotter.operators.merge import upsert
 from blotter.plans import ingest
-from blotter.schemas import RAW_SCHEMA
+from blotter.schemas import FEED_SCHEMA, RAW_SCHEMA
 from blotter.sources.tables import SnapshotTable
 from blotter.streaming.source import feed_stream
 
 
+def _runs(records: DataFrame) -> list[int]:
+    return sorted(r[0] for r in records.select("run_id").distinct().collect() if r[0] is not None)
+
+
+def land(batch: DataFrame, batch_id: int, landed: SnapshotTable, table: SnapshotTable) -> None:
+    """Keep a micro-batch's records until their runs are complete."""
+    if landed.has_version(batch_id):
+        return
+    last = table.latest_version()
+    late = [run for run in _runs(batch) if last is not None and run <= last]
+    if late:
+        raise ValueError(
+            f"records of feed runs {late} arrived after run {last} was applied; "
+            "runs must arrive whole and in increasing order")
+    landed.write(batch, version=batch_id)
+
+
 def apply_runs(
-    batch: DataFrame, table: SnapshotTable, initial: Callable[[], DataFrame]
+    records: DataFrame, table: SnapshotTable, initial: Callable[[], DataFrame]
 ) -> list[int]:
-    """Upsert each run of ``batch`` into the newest snapshot, in run order; returns runs applied."""
-    runs = sorted(r[0] for r in batch.select("run_id").distinct().collect() if r[0] is not None)
-    committed = table.versions()
-    applied = []
-    for run_id in runs:
-        if run_id in committed:
-            continue
-        if committed and run_id < committed[-1]:
-            raise ValueError(
-                f"feed run {run_id} arrived after run {committed[-1]} was applied; "
-                "runs must be applied in increasing order")
-        earlier = [v for v in committed if v < run_id]
-        target = table.read(earlier[-1], RAW_SCHEMA) if earlier else initial()
-        delta = ingest.to_raw(ingest.prepare_feed(batch.where(F.col("run_id") == run_id)))
+    """Upsert each run not yet applied into the newest snapshot, in run order; returns runs applied."""
+    committed, last = table.versions(), table.latest_version()
+    applied = [run for run in _runs(records) if run not in committed]
+    if applied and last is not None and applied[0] < last:
+        raise ValueError(f"feed run {applied[0]} arrived after run {last} was applied; "
+                         "runs must be applied in increasing order")
+    for run_id in applied:
+        target = initial() if last is None else table.read(last, RAW_SCHEMA)
+        delta = ingest.to_raw(ingest.prepare_feed(records.where(F.col("run_id") == run_id)))
         table.write(upsert(target, delta), version=run_id)
-        committed = sorted([*committed, run_id])
-        applied.append(run_id)
+        last = run_id
     return applied
 
 
@@ -61,24 +74,21 @@ def stream_load(
     """Apply every landed feed run to the raw table; returns the snapshot table.
 
     ``initial`` gives the raw table before the first run.  The stream runs
-    until every file landed so far is processed; started again later, it
-    resumes from its checkpoint with the files landed since.
+    until every file there is has landed; started again later, it resumes from
+    its checkpoint with the files that arrived since.
     """
     table = SnapshotTable(spark, table_root)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = batch.persist()
-        try:
-            apply_runs(batch, table, initial)
-        finally:
-            batch.unpersist()
-
+    landed = SnapshotTable(spark, f"{table_root}_landed")
     query = (
         feed_stream(spark, feed_path, max_files)
-        .writeStream.foreachBatch(each_batch)
+        .writeStream.foreachBatch(lambda batch, batch_id: land(batch, batch_id, landed, table))
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()
     )
     query.awaitTermination()
+    versions = landed.versions()
+    if versions:
+        records = spark.read.schema(FEED_SCHEMA).parquet(*map(landed.path_of, versions))
+        apply_runs(records, table, initial)
     return table

@@ -1,34 +1,25 @@
 """Streaming incident counts per police district and incident day, kept current
 as corrections arrive.
 
-The stream keeps, per incident id, the version with the greatest update time
-(ties to the later run, then the later page) in Spark's state store with
-``applyInPandasWithState``.  When a newer version moves an incident, the state
-function emits -1 for its old (district, day) and +1 for the new one.  Each
-micro-batch's changes are summed per (district, day) and merged into a counts
-table committed as a snapshot named after the batch id; a replayed batch finds
-its snapshot committed and is skipped, and the state store is versioned with
-the checkpoint, so restarts neither lose nor double-count an incident.  There
-is no event-time watermark: an incident of any age may change.
+A streaming aggregate keeps, per incident id, the version with the greatest
+update time (ties to the later run, then the later page, then the greater place
+and day).  After each micro-batch the incidents are counted per district and day
+from those versions, and the counts are committed as a snapshot named after the
+batch.  A batch replayed after a restart runs again, so that its state is
+committed, but its snapshot stays as it is.  There is no event-time watermark:
+an incident of any age may change.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
 
-from blotter.config import ship_package
 from blotter.functions.dates import calendar_date, epoch_micros
 from blotter.functions.parse import parse_feed_timestamp
 from blotter.sources.tables import SnapshotTable
 from blotter.streaming.source import feed_stream
 
-STATE_SCHEMA = "version long, run_id long, page_offset long, police_district string, day date"
-
 # State grows with the number of incidents ever seen, so unless the session
 # chose a state store, keep it in RocksDB (off-heap and on local disk, with
 # only changes written at each commit) rather than in executor memory.
@@ -37,67 +28,22 @@ STATE_STORE_CONF = {
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
-CHANGE_SCHEMA = "police_district string, day date, change long"
 
 
-def versions_of(feed: DataFrame) -> DataFrame:
-    """Feed rows as (id, version, run, page, district, day); unusable rows dropped."""
+def latest_versions(feed: DataFrame) -> DataFrame:
+    """The newest version of each incident: ``id`` and ``latest``; unusable rows dropped."""
     updated = parse_feed_timestamp(F.col("updated_on"))
-    return feed.where(F.col("id").isNotNull() & updated.isNotNull()).select(
-        "id",
-        epoch_micros(updated).alias("version"),
-        "run_id",
-        "page_offset",
+    version = F.struct(
+        epoch_micros(updated).alias("version"), "run_id", "page_offset",
         F.col("district").alias("police_district"),
-        calendar_date(parse_feed_timestamp(F.col("date"))).alias("day"),
-    )
-
-
-def _rank(version: tuple) -> tuple:
-    """Order of versions: update time, run, page; then district and day (NULL lowest),
-    so that even inconsistent copies resolve the same way on every replay."""
-    v, run_id, page, district, day = version
-    return (v, run_id, page, (district is not None, district or ""),
-            (day is not None, day.toordinal() if day is not None else 0))
+        calendar_date(parse_feed_timestamp(F.col("date"))).alias("day"))
+    return (feed.where(F.col("id").isNotNull() & updated.isNotNull())
+            .groupBy("id").agg(F.max(version).alias("latest")))
 
 
-def track_latest(
-    key: tuple, batches: Iterator[pd.DataFrame], state: GroupState
-) -> Iterator[pd.DataFrame]:
-    """Keep the newest version of one incident; emit the count changes it causes."""
-    best = None
-    if state.exists:
-        version, run_id, page_offset, district, day = state.get
-        best = (version, run_id, page_offset, district, day)
-    previous = best
-    for pdf in batches:
-        for row in pdf.itertuples(index=False):
-            candidate = (int(row.version), int(row.run_id), int(row.page_offset),
-                         _none_if_missing(row.police_district), _none_if_missing(row.day))
-            if best is None or _rank(candidate) > _rank(best):
-                best = candidate
-    if best is previous:
-        return
-    state.update(best)
-    changes = []
-    if previous is not None:
-        changes.append((previous[3], previous[4], -1))
-    changes.append((best[3], best[4], 1))
-    yield pd.DataFrame(changes, columns=["police_district", "day", "change"])
-
-
-def _none_if_missing(value):
-    return None if value is None or pd.isna(value) else value
-
-
-def merge_changes(counts: DataFrame | None, changes: DataFrame) -> DataFrame:
-    """Add per-(district, day) changes to a counts table; groups falling to 0 disappear."""
-    summed = changes.groupBy("police_district", "day").agg(F.sum("change").alias("incidents"))
-    if counts is not None:
-        summed = counts.unionByName(summed).groupBy("police_district", "day").agg(
-            F.sum("incidents").alias("incidents"))
-    return summed.where(F.col("incidents") != 0).select(
-        "police_district", "day", F.col("incidents").cast("long"))
+def count_incidents(latest: DataFrame) -> DataFrame:
+    """Incidents per police district and day."""
+    return latest.groupBy("latest.police_district", "latest.day").agg(F.count("*").alias("incidents"))
 
 
 def stream_district_daily_counts(
@@ -106,26 +52,20 @@ def stream_district_daily_counts(
 ) -> SnapshotTable:
     """Run the counting stream over every landed file; returns the counts table."""
     table = SnapshotTable(spark, table_root)
-    ship_package(spark)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         for key, value in STATE_STORE_CONF.items():
             spark.conf.set(key, value)
 
-    def each_batch(changes: DataFrame, batch_id: int) -> None:
+    def each_batch(latest: DataFrame, batch_id: int) -> None:
         if table.has_version(batch_id):
-            return
-        earlier = [v for v in table.versions() if v < batch_id]
-        counts = table.read(earlier[-1]) if earlier else None
-        table.write(merge_changes(counts, changes), version=batch_id)
+            latest.write.format("noop").mode("overwrite").save()
+        else:
+            table.write(count_incidents(latest), version=batch_id)
 
-    changes = (
-        versions_of(feed_stream(spark, feed_path, max_files))
-        .groupBy("id")
-        .applyInPandasWithState(
-            track_latest, CHANGE_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
-    )
     query = (
-        changes.writeStream.foreachBatch(each_batch)
+        latest_versions(feed_stream(spark, feed_path, max_files))
+        .writeStream.foreachBatch(each_batch)
+        .outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
         .start()

@@ -3,6 +3,8 @@ failure after the last attempt, and page numbering checked against a plain sort.
 
 from __future__ import annotations
 
+import http.client
+import io
 import json
 import os
 import tempfile
@@ -102,15 +104,65 @@ def test_read_pages_reads_arrays_with_absent_keys(spark):
     assert got == {"1": ("HX1", "true"), "2": (None, None)}
 
 
-def test_refresh_from_a_feed_mirror(spark, sf0001):
-    from blotter.plans import refresh
+def test_incomplete_pages_fail_the_job(spark):
+    folder = _mirror(spark, _records(45), page_size=20)
+    reader = "blotter.sources.feed:MirrorFeedFetcher"
+    with pytest.raises(Exception, match="holds 5 records, not 20"):
+        feed.read_feed(spark, reader, {"folder": folder}, total_rows=60, page_size=20).collect()
+    with pytest.raises(Exception, match="pages of 20 records only"):
+        feed.read_feed(spark, reader, {"folder": folder}, page_size=10).collect()
+    with pytest.raises(feed.FeedPageError, match="whole feed only"):
+        feed.read_feed(spark, reader, {"folder": folder}, since="updated_on >= '2024'", page_size=20)
+
+
+def test_a_truncated_response_is_worth_a_retry(monkeypatch):
+    class Truncated(io.BytesIO):
+        def read(self, *args):
+            raise http.client.IncompleteRead(b"[{")
 
-    records = spark.read.parquet(f"{sf0001}/crime_feed.parquet").drop("run_id", "page_offset", "fetched_at")
-    mirror = feed.write_feed_mirror(records, tempfile.mkdtemp(prefix="mirror-"))
-    result = refresh.refresh_from_feed(
-        spark, f"{sf0001}/crime_info.parquet", "blotter.sources.feed:MirrorFeedFetcher",
-        {"folder": mirror}, spark.read.parquet(f"{sf0001}/check_rules.parquet"),
-        tempfile.mkdtemp(prefix="refresh-"))
-    assert result.load.mode == "incremental"
-    assert result.report.count() == 45
-    assert result.load.rows_read > 0
+    monkeypatch.setattr(feed.urllib.request, "urlopen", lambda *a, **k: Truncated())
+    with pytest.raises(feed.TransientFeedError):
+        feed.HttpFeedFetcher("http://feed.invalid").fetch(0, 20, None)
+
+
+# A feed, made up for the test, that keeps all records in one file and applies the cursor.
+CURSOR_FEED = """
+import json
+
+class CursorFeed:
+    def __init__(self, path):
+        self.path = path
+
+    def records(self, where):
+        since = where.split("'")[1] if where else ""
+        with open(self.path) as fh:
+            found = [r for r in map(json.loads, fh) if (r.get("updated_on") or "") >= since]
+        return sorted(found, key=lambda r: (r.get("case_number") or "", r.get("id") or ""))
+
+    def count(self, where):
+        return len(self.records(where))
+
+    def fetch(self, offset, limit, where):
+        return self.records(where)[offset:offset + limit]
+"""
+
+
+def test_refresh_continues_from_the_last_refresh(spark, sf0001, tmp_path, monkeypatch):
+    from blotter.plans import ingest, refresh
+
+    (tmp_path / "cursor_feed.py").write_text(CURSOR_FEED)
+    monkeypatch.syspath_prepend(tmp_path)
+    spark.sparkContext.addPyFile(str(tmp_path / "cursor_feed.py"))
+    records = spark.read.parquet(f"{sf0001}/crime_feed.parquet")
+    runs = sorted(r[0] for r in records.select("run_id").distinct().collect())
+    rules, root = spark.read.parquet(f"{sf0001}/check_rules.parquet"), str(tmp_path / "refresh")
+    cursors = []
+    for day in (10, 20):
+        known = records.where(F.col("run_id") <= runs[day]).drop("run_id", "page_offset", "fetched_at")
+        (tmp_path / "feed.json").write_text("".join(r + "\n" for r in known.toJSON().collect()))
+        result = refresh.refresh_from_feed(spark, f"{sf0001}/crime_info.parquet", "cursor_feed:CursorFeed",
+                                           {"path": str(tmp_path / "feed.json")}, rules, root)
+        assert result.load.mode == "incremental" and result.load.rows_read > 0 and result.report.count() == 45
+        cursors.append(ingest.feed_filter(result.load.table))
+    assert "2026-12-01" < cursors[0].split("'")[1] < cursors[1].split("'")[1]
+    assert result.load.rows_read < known.count() / 1.5

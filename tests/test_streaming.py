@@ -5,6 +5,7 @@ streams survive restarts too."""
 from __future__ import annotations
 
 import math
+import os
 import tempfile
 from collections import Counter
 
@@ -135,7 +136,7 @@ def test_district_counts_survive_restart(spark, sf0001, landed):
     latest = feed.where(F.col("run_id").isin(runs[:6]))
     assert sum(got.values()) > 0
     total = sum(r[2] for r in resumed.read().collect())
-    distinct_ids = district_counts.versions_of(latest).select("id").distinct().count()
+    distinct_ids = district_counts.latest_versions(latest).count()
     assert total == distinct_ids
 
 
@@ -160,3 +161,37 @@ def test_run_arriving_after_a_later_run_is_refused(spark, sf0001, landed):
     chunked_load.apply_runs(feed.where(F.col("run_id") == runs[1]), table, lambda: raw)
     with pytest.raises(ValueError, match="increasing order"):
         chunked_load.apply_runs(feed.where(F.col("run_id") == runs[0]), table, lambda: raw)
+
+
+def test_a_run_may_arrive_as_several_files(spark, sf0001, landed):
+    feed, runs, _ = landed
+    raw = spark.read.parquet(f"{sf0001}/crime_info.parquet")
+    whole, parts = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="landed-")
+    run = feed.where(F.col("run_id") == runs[0])
+    run.coalesce(1).write.mode("overwrite").parquet(f"{whole}/run={runs[0]}")
+    run.repartition(3).write.mode("overwrite").parquet(f"{parts}/run={runs[0]}")
+    tables = []
+    for folder in (whole, parts):
+        root = tempfile.mkdtemp(prefix="stream-")
+        tables.append(chunked_load.stream_load(spark, folder, lambda: raw, f"{root}/raw", f"{root}/ck"))
+    assert tables[0].versions() == tables[1].versions() == [runs[0]]
+    assert _bag(_rows(tables[0].read())) == _bag(_rows(tables[1].read()))
+
+    # One more file for the run that is applied already.
+    run.limit(5).coalesce(1).write.mode("append").parquet(f"{parts}/run={runs[0]}")
+    with pytest.raises(Exception, match="arrived after run"):
+        chunked_load.stream_load(spark, parts, lambda: raw, f"{root}/raw", f"{root}/ck")
+
+
+def test_district_counts_replay_a_batch_that_was_not_committed(spark, sf0001, landed):
+    feed, runs, _ = landed
+    folder, root = tempfile.mkdtemp(prefix="landed-"), tempfile.mkdtemp(prefix="counts-")
+    _land(feed, folder, runs[:1])
+    table = district_counts.stream_district_daily_counts(spark, folder, f"{root}/c", f"{root}/ck")
+    for name in ("0", ".0.crc"):  # as if the stream had stopped before its last commit
+        os.remove(f"{root}/ck/commits/{name}")
+    _land(feed, folder, runs[1:3])
+    district_counts.stream_district_daily_counts(spark, folder, f"{root}/c", f"{root}/ck")
+    expected = district_counts.count_incidents(
+        district_counts.latest_versions(feed.where(F.col("run_id").isin(runs[:3]))))
+    assert Counter(map(tuple, table.read().collect())) == Counter(map(tuple, expected.collect()))
