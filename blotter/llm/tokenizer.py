@@ -14,7 +14,7 @@ import re
 from array import array
 
 #: Unicode's white space, which the tokenizer library's patterns mean by \s.
-_SPACE = r"\t-\r \x85\xa0  -     　"
+_SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
 #: White space stays with the word after it: byte-level vocabularies encode it.
 _SPACED = re.compile(f"[{_SPACE}]*[^{_SPACE}]+|[{_SPACE}]+")
 
