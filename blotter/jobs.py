@@ -28,6 +28,7 @@ from blotter.plans import (
     timeseries,
 )
 from blotter.schemas import FEED_SCHEMA, RAW_SCHEMA
+from blotter.sources.run_table import RunTable
 from blotter.sources.tables import SnapshotTable, path_exists, publish_view, read_table
 from blotter.streaming import chunked_load, district_counts, quarantine
 
@@ -169,6 +170,19 @@ def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_or_previous(spark, data_dir, result)
 
 
+def consecutive_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table after loading every feed run in order, each from where the last one ended."""
+    root = table_root(spark, data_dir, "daily_loads")
+    table = RunTable(spark, root, lambda: read_input(spark, data_dir, "crime_info"))
+    return ingest.load_runs(read_feed_table(spark, data_dir), table, SnapshotTable(spark, f"{root}/log"))
+
+
+def raw_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents missing, outdated or repeated in the raw table after all daily loads."""
+    return ingest.reconcile(
+        consecutive_daily_loads(spark, data_dir), latest_version_per_incident(spark, data_dir))
+
+
 def rows_processed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows read, inserted and updated by a full and by an incremental load."""
     raw = read_input(spark, data_dir, "crime_info")

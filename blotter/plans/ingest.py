@@ -18,6 +18,7 @@ from blotter.functions.dates import feed_filter_text, whole_seconds
 from blotter.functions.parse import parse_coordinate, parse_feed_timestamp, text_to_flag
 from blotter.operators.merge import CHANGE, INSERTED, UPDATED, matched_updates, upsert
 from blotter.schemas import DROPPED_REGION_FIELDS, LOADER_FIELDS, RAW_SCHEMA
+from blotter.sources.run_table import RunTable
 from blotter.sources.tables import SnapshotTable, path_exists
 
 _DROPPED = {"location", *LOADER_FIELDS, *DROPPED_REGION_FIELDS}
@@ -166,16 +167,49 @@ def full_load(prepared: DataFrame, target: SnapshotTable) -> LoadResult:
 def incremental_load(
     current: DataFrame, prepared: DataFrame, target: SnapshotTable, version: int | None = None
 ) -> LoadResult:
-    """Upsert the records changed since the current table's watermark into a new snapshot."""
-    delta = changed_since(prepared, watermark_value(current))
-    typed = to_raw(delta)
-    table = target.write(upsert(current, typed), version)
+    """Upsert the records changed since the current table's watermark into a new snapshot.
+
+    The records are written first, beside the table: they are parsed once, and Spark
+    knows their size when it plans the merge, so a daily load does not shuffle the table.
+    """
+    received = SnapshotTable(target.spark, f"{target.root}_received")
+    delta = received.write(to_raw(changed_since(prepared, watermark_value(current))))
+    table = target.write(upsert(current, delta), version)
     return LoadResult(
         "incremental", table, target.latest_version(), read=delta, previous=current,
-        updates=matched_updates(current, typed),
+        updates=matched_updates(current, delta),
     )
 
 
+def load_runs(feed: DataFrame, table: RunTable, log: SnapshotTable) -> DataFrame:
+    """Load every feed run not loaded yet, in run order; returns the table after the last.
+
+    Each run takes its cursor from the table the run before left.  The log gets the
+    cursor and the rows processed of each run.
+    """
+    loaded = table.versions()
+    for run_id in sorted(r[0] for r in feed.select("run_id").distinct().collect()):
+        if run_id not in loaded:
+            newest = high_watermark(table.read()).first()["watermark"]
+            cursor = F.lit(newest and newest.isoformat(sep=" ")).cast(T.TimestampNTZType())
+            run = prepare_feed(feed.where(F.col("run_id") == run_id))
+            table.commit(run_id, to_raw(changed_since(run, cursor)))
+            log.write(table.rows_processed(run_id).select(
+                F.lit(run_id).alias("run_id"), cursor.alias("cursor"), "*"), run_id)
+    return table.read()
+
+
+def reconcile(table: DataFrame, latest: DataFrame) -> DataFrame:
+    """Incidents that a raw table lacks, repeats or holds with another update time than the newest known."""
+    held = table.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("crime_id")).agg(
+        F.max("updated_on").alias("table_updated_on"), F.count("*").alias("table_rows"))
+    newest = latest.select(F.col("id").alias("crime_id"), F.col("updated_on").alias("newest_updated_on"))
+    same = (F.col("table_rows") == 1) & F.col("table_updated_on").eqNullSafe(F.col("newest_updated_on"))
+    return newest.join(held, "crime_id", "left").where(~F.coalesce(same, F.lit(False))).select(
+        "crime_id", "newest_updated_on", "table_updated_on",
+        F.coalesce("table_rows", F.lit(0)).alias("table_rows"))
+
+
 def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     """The current raw table, or None when it does not exist or has no rows.
 

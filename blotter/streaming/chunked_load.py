@@ -4,15 +4,14 @@ The stream lands arriving records, a bounded number of files at a time, as
 snapshots named after the micro-batch, so a batch replayed after a restart lands
 nothing twice.  A run may arrive as any number of files: only when every file
 there is has landed are the new runs applied, one after the other in increasing
-``run_id``.  Each run's result is committed as a snapshot of the raw table named
-after the run, and the next run merges into that snapshot, so stopping and
-restarting anywhere gives the same final table.  A file that brings records for
+``run_id``.  Each run is committed under its own number and the next run merges into
+the table it left, so stopping and restarting anywhere gives the same final table.  A file that brings records for
 a run already applied raises an error and is not landed; nothing is lost without
 notice.  There is no event-time watermark: a correction to an incident of any
 age is applied.
 
-Each run rewrites the raw table (Parquet has no in-place merge), so runs
-should be large; one daily feed run is one chunk.
+A commit writes only the rows of the keys its run touched; see
+:class:`~blotter.sources.run_table.RunTable`.
 """
 
 from __future__ import annotations
@@ -22,9 +21,9 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from blotter.operators.merge import upsert
 from blotter.plans import ingest
-from blotter.schemas import FEED_SCHEMA, RAW_SCHEMA
+from blotter.schemas import FEED_SCHEMA
+from blotter.sources.run_table import RunTable
 from blotter.sources.tables import SnapshotTable
 from blotter.streaming.source import feed_stream
 
@@ -33,7 +32,7 @@ def _runs(records: DataFrame) -> list[int]:
     return sorted(r[0] for r in records.select("run_id").distinct().collect() if r[0] is not None)
 
 
-def land(batch: DataFrame, batch_id: int, landed: SnapshotTable, table: SnapshotTable) -> None:
+def land(batch: DataFrame, batch_id: int, landed: SnapshotTable, table: RunTable) -> None:
     """Keep a micro-batch's records until their runs are complete."""
     if landed.has_version(batch_id):
         return
@@ -46,20 +45,16 @@ def land(batch: DataFrame, batch_id: int, landed: SnapshotTable, table: Snapshot
     landed.write(batch, version=batch_id)
 
 
-def apply_runs(
-    records: DataFrame, table: SnapshotTable, initial: Callable[[], DataFrame]
-) -> list[int]:
-    """Upsert each run not yet applied into the newest snapshot, in run order; returns runs applied."""
+def apply_runs(records: DataFrame, table: RunTable) -> list[int]:
+    """Upsert each run not yet applied into the table, in run order; returns runs applied."""
     committed, last = table.versions(), table.latest_version()
     applied = [run for run in _runs(records) if run not in committed]
     if applied and last is not None and applied[0] < last:
         raise ValueError(f"feed run {applied[0]} arrived after run {last} was applied; "
                          "runs must be applied in increasing order")
     for run_id in applied:
-        target = initial() if last is None else table.read(last, RAW_SCHEMA)
-        delta = ingest.to_raw(ingest.prepare_feed(records.where(F.col("run_id") == run_id)))
-        table.write(upsert(target, delta), version=run_id)
-        last = run_id
+        run = records.where(F.col("run_id") == run_id)
+        table.commit(run_id, ingest.to_raw(ingest.prepare_feed(run)))
     return applied
 
 
@@ -70,14 +65,14 @@ def stream_load(
     table_root: str,
     checkpoint: str,
     max_files: int | None = 1,
-) -> SnapshotTable:
-    """Apply every landed feed run to the raw table; returns the snapshot table.
+) -> RunTable:
+    """Apply every landed feed run to the raw table; returns the table.
 
     ``initial`` gives the raw table before the first run.  The stream runs
     until every file there is has landed; started again later, it resumes from
     its checkpoint with the files that arrived since.
     """
-    table = SnapshotTable(spark, table_root)
+    table = RunTable(spark, table_root, initial)
     landed = SnapshotTable(spark, f"{table_root}_landed")
     query = (
         feed_stream(spark, feed_path, max_files)
@@ -90,5 +85,5 @@ def stream_load(
     versions = landed.versions()
     if versions:
         records = spark.read.schema(FEED_SCHEMA).parquet(*map(landed.path_of, versions))
-        apply_runs(records, table, initial)
+        apply_runs(records, table)
     return table

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from blotter.plans import ingest
 from blotter.schemas import RAW_COLUMNS
-from blotter.sources.tables import SnapshotTable
+from blotter.sources.run_table import RunTable
 from blotter.streaming import chunked_load, district_counts, quarantine
 
 
@@ -113,10 +113,10 @@ def test_replayed_batch_is_applied_once(spark, sf0001, landed):
     feed, runs, _ = landed
     raw = spark.read.parquet(f"{sf0001}/crime_info.parquet")
     batch = feed.where(F.col("run_id").isin(runs[:2]))
-    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="replay-"))
-    assert chunked_load.apply_runs(batch, table, lambda: raw) == runs[:2]
+    table = RunTable(spark, tempfile.mkdtemp(prefix="replay-"), lambda: raw)
+    assert chunked_load.apply_runs(batch, table) == runs[:2]
     before = _bag(_rows(table.read()))
-    assert chunked_load.apply_runs(batch, table, lambda: raw) == []
+    assert chunked_load.apply_runs(batch, table) == []
     assert _bag(_rows(table.read())) == before
 
 
@@ -157,10 +157,10 @@ def test_quarantine_rows_land_once(spark, sf0001, landed):
 def test_run_arriving_after_a_later_run_is_refused(spark, sf0001, landed):
     feed, runs, _ = landed
     raw = spark.read.parquet(f"{sf0001}/crime_info.parquet")
-    table = SnapshotTable(spark, tempfile.mkdtemp(prefix="order-"))
-    chunked_load.apply_runs(feed.where(F.col("run_id") == runs[1]), table, lambda: raw)
+    table = RunTable(spark, tempfile.mkdtemp(prefix="order-"), lambda: raw)
+    chunked_load.apply_runs(feed.where(F.col("run_id") == runs[1]), table)
     with pytest.raises(ValueError, match="increasing order"):
-        chunked_load.apply_runs(feed.where(F.col("run_id") == runs[0]), table, lambda: raw)
+        chunked_load.apply_runs(feed.where(F.col("run_id") == runs[0]), table)
 
 
 def test_a_run_may_arrive_as_several_files(spark, sf0001, landed):
@@ -195,3 +195,20 @@ def test_district_counts_replay_a_batch_that_was_not_committed(spark, sf0001, la
     expected = district_counts.count_incidents(
         district_counts.latest_versions(feed.where(F.col("run_id").isin(runs[:3]))))
     assert Counter(map(tuple, table.read().collect())) == Counter(map(tuple, expected.collect()))
+
+
+def test_a_commit_writes_only_the_keys_of_its_run(spark, sf0001, landed):
+    feed, runs, _ = landed
+    raw = spark.read.parquet(f"{sf0001}/crime_info.parquet")
+    root = tempfile.mkdtemp(prefix="runs-")
+    table = RunTable(spark, root, lambda: raw, full_every=3)
+    chunked_load.apply_runs(feed.where(F.col("run_id").isin(runs[:4])), table)
+    for run in runs[:4]:
+        keys = {r[0] for r in feed.where(F.col("run_id") == run).select("case_number").collect()}
+        assert {r[0] for r in table.changes.read(run).select("case_number").collect()} <= keys
+    # The full table written after the third run changes nothing for readers.
+    assert table.full.versions() == [runs[2]]
+    plain = RunTable(spark, root, lambda: raw)
+    plain.full.root += "-none"
+    for run in runs[1:4]:
+        assert _bag(_rows(table.read(run))) == _bag(_rows(plain.read(run)))
