@@ -30,7 +30,7 @@ from blotter.plans import (
 from blotter.schemas import FEED_SCHEMA, RAW_SCHEMA
 from blotter.sources.run_table import RunTable
 from blotter.sources.tables import SnapshotTable, path_exists, publish_view, read_table
-from blotter.streaming import chunked_load, district_counts, quarantine
+from blotter.streaming import chunked_load, district_counts, quarantine, type_counts
 
 
 def table_path(data_dir: str, name: str) -> str:
@@ -352,6 +352,7 @@ arrest_status_changes = _on_raw_and_feed(history.arrest_status_changes)
 correction_frequency = _on_raw_and_feed(history.correction_frequency)
 upsert_change_log = _on_raw_and_feed(history.upsert_change_log)
 field_change_frequency = _on_raw_and_feed(history.field_change_frequency)
+monthly_count_revisions = _on_raw_and_feed(history.monthly_count_revisions)
 late_records_missed = _on_raw_and_feed(feed_audit.late_records_missed)
 new_incidents_per_run = _on_raw_and_feed(feed_audit.new_incidents_per_run)
 
@@ -448,6 +449,15 @@ def stream_district_daily_counts(spark: SparkSession, data_dir: str) -> DataFram
     return district_counts.latest_counts(spark, table)
 
 
+def stream_type_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents and arrests per year and crime type, kept current by a stream of corrections."""
+    root = table_root(spark, data_dir, "type_year_counts")
+    table = type_counts.stream_type_year_counts(
+        spark, table_path(data_dir, "crime_feed"), read_input(spark, data_dir, "crime_info"),
+        f"{root}/counts", f"{root}/_checkpoint")
+    return type_counts.latest_report(table, read_input(spark, data_dir, "crime_info"))
+
+
 def stream_quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """Feed records failing validation, as landed in the quarantine sink by a stream."""
     root = table_root(spark, data_dir, "stream_quarantine")
@@ -462,9 +472,16 @@ def stream_quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFra
 
 def arrest_likelihood_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """Train and evaluate the arrest classifier; the fitted pipeline is saved with the run."""
-    raw = read_input(spark, data_dir, "crime_info")
     return learning.arrest_likelihood_model(
-        raw, staged_view(spark, data_dir), f"{new_run_dir(spark, 'arrest_model')}/pipeline")
+        read_input(spark, data_dir, "crime_info"), f"{new_run_dir(spark, 'arrest_model')}/pipeline")
+
+
+def arrest_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every incident with its arrest probability; the model's held-out error is published too."""
+    raw = read_input(spark, data_dir, "crime_info")
+    model_path = f"{new_run_dir(spark, 'arrest_model')}/pipeline"
+    _publish(spark, data_dir, "arrest_model_error", learning.arrest_likelihood_model(raw, model_path))
+    return learning.score_incidents(raw, model_path)
 
 
 daily_count_forecast = _on_staged(learning.daily_count_forecast)

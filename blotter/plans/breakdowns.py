@@ -198,44 +198,32 @@ def top_blocks_by_year(staged: DataFrame, k: int = 10) -> DataFrame:
 
 
 def distinct_blocks_approx(staged: DataFrame) -> DataFrame:
-    """Incidents and distinct normalised blocks per police district.
+    """Incidents and estimated distinct normalised blocks per police district.
 
-    The distinct count is computed exactly with a two-level aggregation: the
-    (district, block) pairs are de-duplicated with map-side combining, so the
-    shuffle carries at most one row per pair and task.  Exact counting is as
-    cheap as a sketch here, because the pairs are bounded by the street grid,
-    and it trivially meets any error bound.
+    One sketch of 2^16 registers per district: a standard error of 0.4 %, and
+    exact for small districts.
     """
-    per_district = count_by(staged, ["police_district"]).withColumnRenamed(
-        "total_crimes", "incidents")
-    pairs = (
-        staged.select("police_district",
-                      normalize_text(F.col("incident_occured_block")).alias("block"))
-        .where(F.col("block").isNotNull())
-        .groupBy("police_district", "block")
-        .agg(F.count(F.lit(1)).alias("_n"))
-        .groupBy("police_district")
-        .agg(F.count(F.lit(1)).alias("distinct_blocks"))
-    )
-    return per_district.join(pairs, per_district["police_district"].eqNullSafe(
-        pairs["police_district"]), "left").select(
-        per_district["police_district"], "incidents",
-        F.coalesce("distinct_blocks", F.lit(0)).alias("distinct_blocks"),
-    )
+    block = normalize_text(F.col("incident_occured_block"))
+    return staged.groupBy("police_district").agg(
+        F.count(F.lit(1)).alias("incidents"),
+        F.coalesce(F.hll_sketch_estimate(F.hll_sketch_agg(block, 16)), F.lit(0)).alias("distinct_blocks"))
 
 
 def heavy_hitter_blocks_approx(staged: DataFrame, share: float = 0.01) -> DataFrame:
     """Normalised blocks holding at least ``share`` of all incidents with a block.
 
-    One scan with a grouped count (combined on the map side, so the hot block
-    costs one row per task) and the total as a scalar subquery.  Counts are
-    exact, within any approximation bound.
+    One pass with a frequent-items sketch.  Tracking 100 / share items keeps the
+    error of a count below 4 % of the smallest count reported.
     """
+    tracked = int(100 / share)
     blocks = staged.select(normalize_text(F.col("incident_occured_block")).alias("block")).where(
         F.col("block").isNotNull())
-    total = blocks.agg(F.count(F.lit(1))).scalar()
-    counted = blocks.groupBy("block").agg(F.count(F.lit(1)).alias("estimated_count"))
-    return counted.where(F.col("estimated_count") >= total * F.lit(share))
+    found = blocks.agg(
+        F.count(F.lit(1)).alias("total"),
+        F.call_function("approx_top_k", "block", F.lit(int(2 / share)), F.lit(tracked)).alias("top"))
+    return found.select("total", F.inline("top")).where(
+        F.col("count") >= F.col("total") * F.lit(share)).select(
+        F.col("item").alias("block"), F.col("count").alias("estimated_count"))
 
 
 # ------------------------------------------------------------ time of day
@@ -351,14 +339,24 @@ def case_number_conflicts(raw: DataFrame) -> DataFrame:
 def district_type_pivot(staged: DataFrame) -> DataFrame:
     """Cross-tab: one row per district, one column of incident counts per crime type.
 
-    The column list is read from the data first (one small distinct-type job;
-    the number of crime types is bounded by the offence code list), then the
-    pivot runs as a single grouped aggregation.  A NULL type becomes the column
-    ``unknown``.
+    The incidents are counted per district and type first; the types found there
+    (as many as the offence code list has) become the columns.  A column has the
+    name of its type, and ``unknown`` counts incidents without one.  A name that
+    is taken already, ignoring case, gets a number.
     """
-    typed = staged.select(
-        "police_district", F.coalesce("crime_type", F.lit("unknown")).alias("crime_type"))
-    types = sorted(r[0] for r in typed.select("crime_type").distinct().collect())
-    out = typed.groupBy("police_district").pivot("crime_type", types).agg(F.count(F.lit(1)))
-    return sort_nulls_largest(
-        out.fillna(0, subset=types), ("police_district", False))
+    counts = staged.groupBy("police_district", "crime_type").agg(F.count(F.lit(1)).alias("n"))
+    types = sorted((r[0] for r in counts.select("crime_type").distinct().collect()),
+                   key=lambda t: (t is None, t or ""))
+    taken, columns = {"police_district"}, []
+    for crime_type in types:
+        name = wanted = "unknown" if crime_type is None else crime_type
+        number = 1
+        while name.lower() in taken:
+            number += 1
+            name = f"{wanted}_{number}"
+        taken.add(name.lower())
+        of_type = F.when(F.col("crime_type").eqNullSafe(F.lit(crime_type)), F.col("n")).otherwise(0)
+        columns.append(F.sum(of_type).alias(name))
+    if not columns:
+        return counts.select("police_district")
+    return sort_nulls_largest(counts.groupBy("police_district").agg(*columns), ("police_district", False))

@@ -77,7 +77,8 @@ def late_records_missed(raw: DataFrame, feed: DataFrame) -> DataFrame:
 
     The cursor of run r is the newest update time in the raw table and in all
     earlier runs, cut to seconds: a running maximum over the per-run maxima
-    (one row per run), joined back to the feed on the run id.
+    (one row per run), joined back to the feed on the run id.  There is one run
+    a day, so the cursors are broadcast and the feed is not shuffled.
     """
     parsed = feed.select("id", "case_number", "run_id",
                          parse_feed_timestamp(F.col("updated_on")).alias("updated_on"))
@@ -89,7 +90,7 @@ def late_records_missed(raw: DataFrame, feed: DataFrame) -> DataFrame:
         whole_seconds(F.greatest(F.max("_run_max").over(earlier), raw_max)).alias("cursor"))
     return (
         parsed.where(F.col("updated_on").isNotNull())
-        .join(cursors, "run_id")
+        .join(F.broadcast(cursors), "run_id")
         .where(F.col("updated_on") < F.col("cursor"))
         .select("id", "case_number", "run_id", "updated_on", "cursor")
     )

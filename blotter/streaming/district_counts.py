@@ -12,6 +12,8 @@ an incident of any age may change.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -46,25 +48,24 @@ def count_incidents(latest: DataFrame) -> DataFrame:
     return latest.groupBy("latest.police_district", "latest.day").agg(F.count("*").alias("incidents"))
 
 
-def stream_district_daily_counts(
-    spark: SparkSession, feed_path: str, table_root: str, checkpoint: str,
-    max_files: int | None = 1,
+def stream_counts(
+    latest: DataFrame, count: Callable[[DataFrame], DataFrame], table_root: str, checkpoint: str
 ) -> SnapshotTable:
-    """Run the counting stream over every landed file; returns the counts table."""
+    """Run a stream of newest versions over every landed file, counting after each batch."""
+    spark = latest.sparkSession
     table = SnapshotTable(spark, table_root)
     if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
         for key, value in STATE_STORE_CONF.items():
             spark.conf.set(key, value)
 
-    def each_batch(latest: DataFrame, batch_id: int) -> None:
+    def each_batch(batch: DataFrame, batch_id: int) -> None:
         if table.has_version(batch_id):
-            latest.write.format("noop").mode("overwrite").save()
+            batch.write.format("noop").mode("overwrite").save()
         else:
-            table.write(count_incidents(latest), version=batch_id)
+            table.write(count(batch), version=batch_id)
 
     query = (
-        latest_versions(feed_stream(spark, feed_path, max_files))
-        .writeStream.foreachBatch(each_batch)
+        latest.writeStream.foreachBatch(each_batch)
         .outputMode("complete")
         .option("checkpointLocation", checkpoint)
         .trigger(availableNow=True)
@@ -74,6 +75,15 @@ def stream_district_daily_counts(
     return table
 
 
+def stream_district_daily_counts(
+    spark: SparkSession, feed_path: str, table_root: str, checkpoint: str,
+    max_files: int | None = 1,
+) -> SnapshotTable:
+    """Run the counting stream over every landed file; returns the counts table."""
+    return stream_counts(
+        latest_versions(feed_stream(spark, feed_path, max_files)), count_incidents, table_root, checkpoint)
+
+
 def latest_counts(spark: SparkSession, table: SnapshotTable) -> DataFrame:
     """The current counts, or an empty table when nothing has been counted yet."""
     if table.exists():

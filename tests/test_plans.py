@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import pytest
 
+from blotter.operators import merge
 from blotter.plans import reports, staging
 
 
@@ -36,3 +37,13 @@ def test_top_k_is_pushed_into_the_window(staged, name):
 def test_aggregation_is_partial_before_the_shuffle(staged):
     plan = _plan(reports.crimes_by_type(staged))
     assert "partial_count" in plan
+
+
+def test_daily_load_does_not_shuffle_the_table(spark, sf0001, tmp_path):
+    # The plan of the merge as the load writes it: its delta is a small written table.
+    raw = spark.read.parquet(f"{sf0001}/crime_info.parquet")
+    delta = raw.limit(50)
+    delta.write.parquet(f"{tmp_path}/delta")
+    merged = merge.upsert(raw, spark.read.parquet(f"{tmp_path}/delta"))
+    physical = merged._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" not in physical and "ShuffledHashJoin" not in physical
