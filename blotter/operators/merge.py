@@ -14,15 +14,14 @@ Semantics (the loader's MERGE):
   NULL keys included (a NULL key never matches).
 * Nothing is deleted.
 
-Plan: the delta is reduced to one row per key with a hash aggregate (partial
-aggregation first, so a key holding a third of the delta costs one row per map
-task), the target is left-joined to that per-key table, and the same join tells
-which delta keys exist in the target.  When the per-key table is small - the
-usual daily delta - adaptive execution broadcasts it after measuring it and
-the target streams through without a shuffle; otherwise both sides shuffle on
-the key and skewed target keys are split by the skew-join handling.  Inserts
-are an anti join of the delta against the matched keys, a set no larger than
-the delta's keys.
+Plan: the delta is reduced to one row per key (partial aggregation first, so a
+key holding a third of the delta costs one row per map task), and the target is
+left-joined to these rows; the same join tells which delta keys the target has.
+Spark decides how to join when it plans, so pass a delta that is written already:
+a small one is then broadcast and the target is not shuffled.  A large one is
+shuffled with the target on the key, and skewed keys are split by the skew-join
+handling.  Inserts are an anti join of the delta against the matched keys, a set
+no larger than the delta's keys.
 """
 
 from __future__ import annotations
