@@ -22,6 +22,7 @@ from blotter.plans import (
     history,
     ingest,
     learning,
+    near_repeats,
     refresh,
     reports,
     staging,
@@ -318,6 +319,7 @@ domestic_share_by_area = _on_staged(breakdowns.domestic_share_by_area)
 year_mismatch_report = _on_staged(breakdowns.year_mismatch_report)
 duplicate_id_report = _on_raw(breakdowns.duplicate_id_report)
 case_number_conflicts = _on_raw(breakdowns.case_number_conflicts)
+near_repeat_decay = _on_raw(near_repeats.near_repeat_decay)
 district_type_pivot = _on_staged(breakdowns.district_type_pivot)
 
 daily_counts_gap_filled = _on_staged(timeseries.daily_counts_gap_filled)
