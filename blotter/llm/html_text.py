@@ -9,7 +9,9 @@ threshold hold at least half of its characters, so nothing inside it is lost.
 
 What pages declare to be something else never counts: menus, headers, footers,
 sidebars, notices, adverts, forms, comments, scripts and styles, by element name
-or by the words in ``class``, ``id`` and ``role``.
+or by the words in ``class``, ``id`` and ``role``.  An element that holds the
+page's article is none of these, whatever its name.  Inside an article only whole
+names count, as its own sections may be called "related work" or "search".
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by a newline.  Markup that breaks off at the end of a page
@@ -38,11 +40,28 @@ _INLINE = frozenset(
 _NOT_CONTENT = frozenset(
     "nav header footer aside form script style noscript template head iframe object svg math canvas audio video "
     "button select textarea dialog menu".split())
+#: Never shown as text, even around an article.
+_NOT_SHOWN = frozenset(
+    "script style noscript template iframe object svg math canvas audio video button select textarea".split())
+_ARTICLE = frozenset(["article", "main"])
+#: Articles in these are teasers, unless the page has no other.
+_ASIDE = frozenset("nav header footer aside article".split())
 _REGIONS = frozenset("article main section div td body".split())
 _NOT_CONTENT_NAMES = re.compile(
     r"(?i)(?:^|[\s_-])(?:ad|ads|advert\w*|banner|breadcrumbs?|comments?|cookies?|consent|disqus|footer|header|menu|"
     r"masthead|modal|nav|navbar|navigation|newsletter|notice|pagination|popup|promo\w*|related|respond|share|sharing|"
     r"sidebar|social|sponsor\w*|subscribe|toolbar|widget|complementary|contentinfo|search)(?:$|[\s_-])")
+#: Whole names of what pages put into an article without its being part of it.
+_FURNITURE = frozenset(
+    "ad ads advert advertisement advertising ad-container ad-slot ad-wrapper adsbygoogle banner-ad breadcrumb breadcrumbs "
+    "comments comments-area comments-section comment-list comment-form comment-respond cookie-banner cookie-consent "
+    "cookie-notice disqus_thread menu nav navbar navigation newsletter newsletter-signup pagination popup post-navigation "
+    "promo related related-articles related-posts related-stories respond search-form share share-buttons share-links "
+    "sharing sidebar social social-links social-share sponsored subscribe toolbar widget complementary contentinfo "
+    "search".split())
+#: Their ids are link targets named after a heading of the text.
+_TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())
+_COMMENT = frozenset(["comment", "comment-body"])
 #: Elements whose end tag may be missing, and what ends them.
 _ENDED_BY = {"p": _REGIONS | _NOT_CONTENT | frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre hr".split()),
              "li": frozenset(["li"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]),
@@ -52,26 +71,32 @@ _BROKEN_END = re.compile(r"<(?:[/!?a-zA-Z][^<>]*)?\Z")
 
 
 class _Line:
-    __slots__ = ("text", "tags", "linked", "region")
+    __slots__ = ("pieces", "tags", "region")
 
     def __init__(self, region: int):
-        self.text: list[str] = []
-        self.tags, self.linked, self.region = 0, 0, region
+        # Text, the element it stands in, and whether it is linked.
+        self.pieces: list[tuple[str, int, bool]] = []
+        self.tags, self.region = 0, region
 
 
 class PageLines(HTMLParser):
-    """Turns a page's events into lines."""
+    """Turns a page's events into lines.
+
+    Elements are numbered in page order.  Whether one is hidden is known only at
+    the end of the page, as an article may still follow inside it.
+    """
 
     def __init__(self):
         super().__init__(convert_charrefs=True)
         self.lines: list[_Line] = []
-        # Open elements: name, whether its text is no content, its region.
-        self.open: list[tuple[str, bool, int]] = [("", False, 0)]
-        self.regions = 0
+        # Open elements: name, number, region (the number of an element).
+        self.open: list[tuple[str, int, int]] = [("", 0, 0)]
+        self.parents, self.names, self.other = [0], [""], [False]
+        self.articles: list[tuple[int, bool]] = []  # number, whether it is a teaser or comment
         self.line = _Line(0)
 
     def _end_line(self) -> None:
-        if any(self.line.text):
+        if self.line.pieces:
             self.lines.append(self.line)
         self.line = _Line(self.open[-1][2])
 
@@ -91,20 +116,23 @@ class PageLines(HTMLParser):
                 break
         self.line.tags += 1
         if tag == "br":
-            self.line.text.append(" ")
+            self.line.pieces.append((" ", self.open[-1][1], False))
         if tag in _VOID:
             if tag not in _INLINE:
                 self._end_line()
             return
-        _, hidden, region = self.open[-1]
-        names = " ".join(value or "" for name, value in attrs if name in ("class", "id", "role"))
-        hidden = (hidden or tag in _NOT_CONTENT or any(name == "hidden" for name, _ in attrs)
-                  or tag not in ("html", "body", "article", "main") and bool(_NOT_CONTENT_NAMES.search(names)))
-        inside_article = any(name in ("article", "main") for name, _, _ in self.open)
+        _, parent, region = self.open[-1]
+        number, inside_article = len(self.parents), any(name in _ARTICLE for name, _, _ in self.open)
+        self.parents.append(parent)
+        self.names.append(tag)
+        self.other.append(tag in _NOT_CONTENT or any(name == "hidden" for name, _ in attrs)
+                          or tag not in ("html", "body", "article", "main") and _is_furniture(tag, attrs, inside_article))
+        if tag in _ARTICLE:
+            aside = any(name in _ASIDE for name, _, _ in self.open) or not _COMMENT.isdisjoint(_names(attrs, ("class",)))
+            self.articles.append((number, aside))
         if tag in _REGIONS and not inside_article:
-            self.regions += 1
-            region = self.regions
-        self.open.append((tag, hidden, region))
+            region = number
+        self.open.append((tag, number, region))
         if tag not in _INLINE:
             self._end_line()
 
@@ -119,15 +147,38 @@ class PageLines(HTMLParser):
                 break
 
     def handle_data(self, data: str) -> None:
-        if not self.open[-1][1]:
-            self.line.text.append(data)
-            if any(name == "a" for name, _, _ in self.open):
-                self.line.linked += len(data)
+        self.line.pieces.append((data, self.open[-1][1], any(name == "a" for name, _, _ in self.open)))
 
     def close(self) -> None:
         super().close()
         self._end_line()
 
+    def hidden(self) -> list[bool]:
+        """Whether the text of each element is no content."""
+        around = {0}
+        for number in [n for n, aside in self.articles if not aside] or [n for n, _ in self.articles]:
+            while number not in around:
+                around.add(number)
+                number = self.parents[number]
+        hidden = [False]
+        for number in range(1, len(self.parents)):
+            other = self.other[number] and (number not in around or self.names[number] in _NOT_SHOWN)
+            hidden.append(hidden[self.parents[number]] or other)
+        return hidden
+
+
+def _names(attrs: list[tuple[str, str | None]], kinds: tuple[str, ...]) -> list[str]:
+    return " ".join(value or "" for name, value in attrs if name in kinds).lower().split()
+
+
+def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], inside_article: bool) -> bool:
+    """Whether an element's class, id or role says that it is no content."""
+    if not attrs:
+        return False
+    if inside_article:
+        return not _FURNITURE.isdisjoint(_names(attrs, ("class", "role") if tag in _TITLED else ("class", "id", "role")))
+    return bool(_NOT_CONTENT_NAMES.search(" ".join(_names(attrs, ("class", "id", "role")))))
+
 
 def content_regions(ratios: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> set[int]:
     """The regions of whose characters half or more stand in lines above the threshold."""
@@ -144,14 +195,18 @@ def main_text(html: str) -> str:
     page = PageLines()
     page.feed(_BROKEN_END.sub("", html))
     page.close()
-    lines = [(" ".join("".join(line.text).split()), line) for line in page.lines]
-    lines = [(text, line) for text, line in lines if text]
+    hidden, lines = page.hidden(), []
+    for line in page.lines:
+        pieces = [(text, linked) for text, element, linked in line.pieces if not hidden[element]]
+        text = " ".join("".join(text for text, _ in pieces).split())
+        if text:
+            lines.append((text, sum(len(text) for text, linked in pieces if linked), line))
     if not lines:
         return ""
-    ratios = np.array([max(len(text) - line.linked, 0) / max(line.tags, 1) for text, line in lines])
-    regions = np.array([line.region for _, line in lines])
-    kept = content_regions(ratios, np.array([len(text) for text, _ in lines]), regions)
-    return "\n".join(text for text, line in lines if line.region in kept)
+    ratios = np.array([max(len(text) - linked, 0) / max(line.tags, 1) for text, linked, line in lines])
+    regions = np.array([line.region for _, _, line in lines])
+    kept = content_regions(ratios, np.array([len(text) for text, _, _ in lines]), regions)
+    return "\n".join(text for text, _, line in lines if line.region in kept)
 
 
 def extract_text(pages: DataFrame, keep: list[str], html: str = "html") -> DataFrame:

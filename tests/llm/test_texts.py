@@ -99,6 +99,22 @@ def test_main_text_without_an_article_element():
     assert html_text.main_text(page) == f"Head\n{text}\n{text}\nEnd."
 
 
+@pytest.mark.parametrize("around", [
+    'div class="layout has-sidebar"', 'div class="no-sidebar"', 'div id="header-fixed"', 'div class="with-comments"',
+    'div class="widget"', "form", "header"])
+def test_what_holds_the_article_is_never_hidden(around):
+    page = f"<body><{around}><article><p>The text.</p></article></{around.split()[0]}></body>"
+    assert html_text.main_text(page) == "The text."
+
+
+def test_sections_of_an_article_may_have_any_name():
+    page = """<article><h2 id="search">Search</h2><p>How it works.</p><section id="related-work"><p>Others did it too.</p>
+    </section><section id="comments"><p>On the method.</p></section><div class="share-buttons">Send to a friend</div>
+    <div id="comments"><article class="comment"><p>A reader's answer.</p></article></div></article>
+    <aside><article>Another story</article></aside>"""
+    assert html_text.main_text(page) == "Search\nHow it works.\nOthers did it too.\nOn the method."
+
+
 @pytest.mark.parametrize("page,text", [
     ("", ""), ("<p>", ""), ("plain words", "plain words"), ("<p>a</p><foo", "a"), ("<p>a b</p", "a b"),
     ("<article><p>&nbsp;x&#233;</p></article><footer>f", "xé"), ("<nav>only a menu</nav>", ""),
