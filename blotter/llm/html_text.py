@@ -3,9 +3,13 @@
 The standard library's HTML parser streams a page's events into lines, one per
 block element.  Each line has a text-to-tag ratio: its characters outside links
 per tag.  Smoothing the ratios with a Gaussian lets short paragraphs share in
-their neighbours' weight, and a threshold parts content from the rest.  A region of the
-page (its article, or else a division) is content as a whole if lines above the
-threshold hold at least half of its characters, so nothing inside it is lost.
+their neighbours' weight, and a threshold tells which regions of the page are text.
+
+The ratios only choose regions and never drop lines from one.  A declared article
+is always content as a whole, lists of links and its own header and footer
+included.  Where most text stands outside articles, everything in the nearest
+element around the chosen divisions is content, but for menus (divisions that are
+mostly links) before the first and after the last of them.
 
 What pages declare to be something else never counts: menus, headers, footers,
 sidebars, notices, adverts, forms, comments, scripts and styles, by element name
@@ -125,7 +129,7 @@ class PageLines(HTMLParser):
         number, inside_article = len(self.parents), any(name in _ARTICLE for name, _, _ in self.open)
         self.parents.append(parent)
         self.names.append(tag)
-        self.other.append(tag in _NOT_CONTENT or any(name == "hidden" for name, _ in attrs)
+        self.other.append(tag in _NOT_CONTENT and not (inside_article and tag in ("header", "footer")) or any(name == "hidden" for name, _ in attrs)
                           or tag not in ("html", "body", "article", "main") and _is_furniture(tag, attrs, inside_article))
         if tag in _ARTICLE:
             aside = any(name in _ASIDE for name, _, _ in self.open) or not _COMMENT.isdisjoint(_names(attrs, ("class",)))
@@ -153,6 +157,22 @@ class PageLines(HTMLParser):
         super().close()
         self._end_line()
 
+    def common_element(self, numbers: set[int]) -> int:
+        """The nearest element that is or holds all of these."""
+        first, *others = numbers
+        for other in others:
+            while first != other:  # parents have smaller numbers
+                first, other = min(first, other), self.parents[max(first, other)]
+        return first
+
+    def inside(self, around: int) -> set[int]:
+        """An element and all elements in it."""
+        found = {around}
+        for number in range(around + 1, len(self.parents)):
+            if self.parents[number] in found:
+                found.add(number)
+        return found
+
     def hidden(self) -> list[bool]:
         """Whether the text of each element is no content."""
         around = {0}
@@ -180,14 +200,28 @@ def _is_furniture(tag: str, attrs: list[tuple[str, str | None]], inside_article:
     return bool(_NOT_CONTENT_NAMES.search(" ".join(_names(attrs, ("class", "id", "role")))))
 
 
-def content_regions(ratios: np.ndarray, sizes: np.ndarray, regions: np.ndarray) -> set[int]:
-    """The regions of whose characters half or more stand in lines above the threshold."""
-    reach = int(3 * SMOOTHING)
+def content_regions(page: PageLines, regions: np.ndarray, sizes: np.ndarray, linked: np.ndarray,
+                    tags: np.ndarray) -> set[int]:
+    """The regions that are content, given each line's region, characters, linked characters and tags."""
+    plain = np.maximum(sizes - linked, 0)
+    ratios, reach = plain / np.maximum(tags, 1), int(3 * SMOOTHING)
     kernel = np.exp(-0.5 * (np.arange(-reach, reach + 1) / SMOOTHING) ** 2)
     weight = np.convolve(np.ones(len(ratios)), kernel)[reach:-reach]
     smooth = np.convolve(ratios, kernel)[reach:-reach] / weight
-    above = np.bincount(regions, sizes * (smooth >= THRESHOLD * smooth.mean()))
-    return set(np.flatnonzero((above > 0) & (2 * above >= np.bincount(regions, sizes))).tolist())
+    high, total = smooth >= THRESHOLD * smooth.mean(), np.bincount(regions, sizes)
+    above = np.bincount(regions, sizes * high)
+    present = set(regions.tolist())
+    articles = {r for r in present if page.names[r] in _ARTICLE}
+    chosen = {r for r in present if above[r] > 0 and 2 * above[r] >= total[r]} - articles
+    if not articles:
+        chosen.add(int(np.bincount(regions, plain * high).argmax()) if plain.any() else int(regions[0]))
+    if not chosen or sum(total[r] for r in articles) >= sum(total[r] for r in chosen):
+        return articles | chosen
+    around = page.common_element(chosen)
+    lines = np.flatnonzero(np.isin(regions, list(chosen)))
+    between = set(regions[lines[0]:lines[-1] + 1].tolist())
+    links = np.bincount(regions, linked)
+    return articles | chosen | {r for r in present & page.inside(around) if r in between or 2 * links[r] < total[r]}
 
 
 def main_text(html: str) -> str:
@@ -203,9 +237,9 @@ def main_text(html: str) -> str:
             lines.append((text, sum(len(text) for text, linked in pieces if linked), line))
     if not lines:
         return ""
-    ratios = np.array([max(len(text) - linked, 0) / max(line.tags, 1) for text, linked, line in lines])
-    regions = np.array([line.region for _, _, line in lines])
-    kept = content_regions(ratios, np.array([len(text) for text, _, _ in lines]), regions)
+    regions, sizes, linked, tags = np.array(
+        [(line.region, len(text), linked, line.tags) for text, linked, line in lines]).T
+    kept = content_regions(page, regions, sizes, linked, tags)
     return "\n".join(text for text, _, line in lines if line.region in kept)
 
 

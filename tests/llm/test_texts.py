@@ -115,6 +115,29 @@ def test_sections_of_an_article_may_have_any_name():
     assert html_text.main_text(page) == "Search\nHow it works.\nOthers did it too.\nOn the method."
 
 
+READING_LIST = [f"{i:02} " + "a title to read " * 3 + "and more." for i in range(40)]
+LINKS = "".join(f'<li><a href="/{i}">{title}</a></li>' for i, title in enumerate(READING_LIST))
+
+
+@pytest.mark.parametrize("element", ["article", "main", "div"])
+def test_a_list_of_links_is_part_of_its_article(element):
+    text = "A paragraph of the article. " * 10 + "End."
+    page = f"<body><{element}><h1>What to read this year</h1><p>{text}</p><ul>{LINKS}</ul></{element}></body>"
+    assert html_text.main_text(page).split("\n") == ["What to read this year", text, *READING_LIST]
+
+
+def test_an_article_keeps_its_header_and_footer():
+    page = "<header>Site</header><article><header><h1>Title</h1></header><p>Text.</p><footer>Notes.</footer></article><footer>Site"
+    assert html_text.main_text(page) == "Title\nText.\nNotes."
+
+
+def test_short_divisions_belong_to_the_text_around_them():
+    texts = [f"{i} " + "some words of the text " * 17 for i in range(8)] + ["This is the end now.", "Written by A. Nobody"]
+    divisions, menu = "".join(f"<div>{t}</div>" for t in texts), f"<div><ul>{LINKS}</ul></div>"
+    for page in (divisions, f"{menu}{divisions}{menu}", f"{menu}<div>{divisions}</div>{menu}"):
+        assert html_text.main_text(f"<body>{page}</body>").split("\n") == [t.strip() for t in texts]
+
+
 @pytest.mark.parametrize("page,text", [
     ("", ""), ("<p>", ""), ("plain words", "plain words"), ("<p>a</p><foo", "a"), ("<p>a b</p", "a b"),
     ("<article><p>&nbsp;x&#233;</p></article><footer>f", "xé"), ("<nav>only a menu</nav>", ""),
