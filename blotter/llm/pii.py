@@ -39,7 +39,16 @@ _DOMAIN = re.compile(r"[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)+")
 _IP = re.compile(r"(?<![0-9])[0-9]++\.[0-9]++\.[0-9]++\.[0-9]++")
 _CARD = re.compile(r"[0-9](?:[ -]?[0-9])+")
 _PHONE = re.compile(r"\+[0-9][ ().0-9-]+[0-9]")
-_IBAN = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}(?![A-Za-z0-9])")
+_IBAN_START = re.compile(r"(?<![A-Za-z0-9])[A-Z]{2}[0-9]{2}(?=(?: ?[A-Z0-9]){11})")
+_IBAN = re.compile(r"[A-Z]{2}[0-9]{2}(?: ?[A-Z0-9]){11,30}")
+_IBAN_WORD_END = re.compile(r"(?<=[A-Z0-9])(?![A-Za-z0-9])")
+#: Characters of an IBAN by country.
+_IBAN_LENGTHS = {country: length for length, countries in {
+    15: "NO", 16: "BE", 18: "DK FI FK FO GL NL SD", 19: "MK SI", 20: "AT BA EE KZ LT LU MN XK", 21: "CH HR LI LV",
+    22: "BG BH CR DE GB GE IE ME RS VA", 23: "AE GI IL IQ OM SO TL", 24: "AD CZ ES MD PK RO SA SE SK TN VG",
+    25: "AO CV GW LY MZ PT ST", 26: "DZ IR IS TR", 27: "BI CF CG CM DJ FR GA GQ GR IT KM MC MG MR SM TD",
+    28: "AL AZ BF BJ BY CI CY DO GT HN HU LB MA ML NE NI PL SN SV TG", 29: "BR EG PS QA UA", 30: "JO KW MU YE",
+    31: "MT SC", 32: "LC", 33: "RU"}.items() for country in countries.split()}
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _GROUP = re.compile(r"[0-9]+")
@@ -88,6 +97,23 @@ def _emails(text: str) -> Iterator[tuple[int, int]]:
         at = text.find("@", free)
 
 
+def _ibans(text: str) -> Iterator[tuple[int, int]]:
+    # Words in capitals and numbers may follow, so the country tells where the
+    # account ends; of unknown countries the longest match is tried.
+    free = 0
+    for m in _IBAN_START.finditer(text):
+        start = m.start()
+        if start < free:
+            continue
+        length = _IBAN_LENGTHS.get(m[0][:2])
+        ends = [end.start() for end in _IBAN_WORD_END.finditer(text, start, _IBAN.match(text, start).end() + 1)]
+        accounts = [(end, text[start:end].replace(" ", "")) for end in ends]
+        accounts = [(end, a) for end, a in accounts if (len(a) == length if length else 15 <= len(a) <= 34)]
+        if accounts and mod97(accounts[-1][1]):
+            free = accounts[-1][0]
+            yield start, free
+
+
 def _score(kind: str, text: str, start: int, end: int) -> float:
     score, nearby = _SCORE[kind]
     around = text[max(0, start - CONTEXT_CHARS):start] + "\n" + text[end:end + CONTEXT_CHARS]
@@ -126,7 +152,7 @@ def find_spans(text: str) -> list[Span]:
     for m in _PHONE.finditer(text):
         if 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15:
             found.append(Span("phone", *m.span(), 1.0))
-    more += [("iban", *m.span()) for m in _IBAN.finditer(text) if mod97(m[0].replace(" ", ""))]
+    more += [("iban", *span) for span in _ibans(text)]
     more += [("ssn", *m.span()) for m in _SSN.finditer(text)]
     scored = (Span(kind, start, end, _score(kind, text, start, end)) for kind, start, end in more)
     return found + [span for span in scored if span.score >= THRESHOLD]

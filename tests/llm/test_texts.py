@@ -59,6 +59,17 @@ def test_personal_data_by_hand():
     assert spans("part 123-45-6789") == []
 
 
+def test_account_numbers_beside_capitals_and_numbers():
+    # Published sample accounts, not real ones.
+    british, german, norwegian = "GB82 WEST 1234 5698 7654 32", "DE89370400440532013000", "NO93 8601 1117 947"
+    for text in (f"{british} BIC WESTGB2L", f"{british} 100 EUR", f"AB12 REF 345678901 {british}", f"{british} Bic", f"TO {british}"):
+        assert spans(text) == [("iban", british)], text
+    assert spans(f"{german} BIC") == [("iban", german)]
+    assert spans(f"{british} {german} {norwegian} {german}") == [("iban", x) for x in (british, german, norwegian, german)]
+    assert spans(f"{german}0 {german}x {german[:-1]}") == []
+    assert pii.redact_text(f"PAY {german} {british} NOW") == "PAY [IBAN] [IBAN] NOW"
+
+
 def test_context_confirms_a_card_inside_a_longer_run():
     assert spans("visa card 12 4111111111111111") == [("card_part", "4111111111111111")]
     assert spans("order 12 4111111111111111") == []
