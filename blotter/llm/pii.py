@@ -52,6 +52,16 @@ _IBAN_LENGTHS = {country: length for length, countries in {
 _SSN = re.compile(r"(?<![0-9-])(?!000|666|9)[0-9]{3}-(?!00)[0-9]{2}-(?!0000)[0-9]{4}(?![0-9-])")
 _NOT_DIGIT = re.compile(r"[^0-9]")
 _GROUP = re.compile(r"[0-9]+")
+#: Issuers' prefixes with the lengths of their cards.
+_ISSUED = re.compile("|".join((
+    r"4(?:[0-9]{12}|[0-9]{15}|[0-9]{18})",  # Visa
+    r"(?:5[1-5][0-9]{2}|222[1-9]|22[3-9][0-9]|2[3-6][0-9]{2}|27[01][0-9]|2720)[0-9]{12}",  # Mastercard
+    r"3[47][0-9]{13}",  # American Express
+    r"3(?:0[0-59]|[689][0-9])[0-9]{11,16}",  # Diners Club
+    r"35(?:2[89]|[3-8][0-9])[0-9]{12,15}",  # JCB
+    r"(?:5[06-9]|6[0-9])[0-9]{11,17}",  # Maestro, Discover, UnionPay, RuPay
+    r"(?:220[0-4]|8[12][0-9]{2}|9792)[0-9]{12,15}",  # Mir, UnionPay, RuPay, Troy
+)))
 
 #: Words that make a kind likelier when they stand nearby.
 _CONTEXT = {
@@ -121,17 +131,20 @@ def _score(kind: str, text: str, start: int, end: int) -> float:
 
 
 def _card_parts(run: re.Match) -> Iterator[tuple[int, int]]:
-    groups = [(run.start() + g.start(), run.start() + g.end()) for g in _GROUP.finditer(run[0])]
-    text, first = run.string, 0
+    # The longest card that starts at a group counts, so that none is cut short.
+    groups = [g.span() for g in _GROUP.finditer(run[0])]
+    first = 0
     while first < len(groups):
-        for last in range(first, min(first + 5, len(groups))):
-            digits = _NOT_DIGIT.sub("", text[groups[first][0]:groups[last][1]])
-            if len(digits) > 16:
-                break
-            if len(digits) >= 15 and digits[0] in "3456" and luhn(digits):
-                yield groups[first][0], groups[last][1]
-                first = last
+        digits, found = "", None
+        for last in range(first, len(groups)):
+            digits += run[0][slice(*groups[last])]
+            if len(digits) > 19:
                 break
+            if len(digits) >= 13 and _ISSUED.fullmatch(digits) and luhn(digits):
+                found = last
+        if found is not None:
+            yield run.start() + groups[first][0], run.start() + groups[found][1]
+            first = found
         first += 1
 
 
@@ -147,7 +160,7 @@ def find_spans(text: str) -> list[Span]:
         digits = _NOT_DIGIT.sub("", m[0])
         if 13 <= len(digits) <= 19 and luhn(digits):
             found.append(Span("card", *m.span(), 1.0))
-        elif len(digits) > 15:
+        elif len(digits) > 13:
             more += [("card_part", *part) for part in _card_parts(m)]
     for m in _PHONE.finditer(text):
         if 9 <= len(_NOT_DIGIT.sub("", m[0])) <= 15:

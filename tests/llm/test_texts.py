@@ -75,6 +75,19 @@ def test_context_confirms_a_card_inside_a_longer_run():
     assert spans("order 12 4111111111111111") == []
 
 
+@pytest.mark.parametrize("card", [
+    "2223003122003222", "2720 9900 0000 0007", "4222222222222", "30569309025904", "3782 822463 10005", "6304000000000000",
+    "62100000000000009", "4000 0000 0000 0000 006", "6011-0009-9013-9424"])
+def test_cards_of_every_length_beside_another_number(card):
+    # Sample numbers for tests, no real cards.
+    assert pii.luhn(re.sub("[ -]", "", card))
+    assert spans(f"card 17 {card}") == [("card_part", card)]
+
+
+def test_a_card_needs_its_issuers_length():
+    assert spans("card 17 2721000000000004") == spans("card 17 411111111111116") == []  # made up: pass Luhn, but no issuer
+
+
 def test_emails_equal_the_plain_pattern():
     plain = re.compile(r"[A-Za-z0-9._%+-]+@[A-Za-z0-9-]+(\.[A-Za-z0-9-]+)+")
     for text in ("a@b@c.d", "a@b.c@d.e f@g.h.", "@@a@b.c..d", "x@-.-", "éa@b.cé", "a@b. c@d.e", "a" * 2000 + "@" + "b" * 2000):
