@@ -28,7 +28,7 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark import StorageLevel
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -37,8 +37,7 @@ from blotter.llm.batches import map_texts, slices
 
 #: Labelled documents of each kind that training reads at most.
 TRAINING_DOCS = 20_000
-#: Words and beginnings kept, those in most documents first.
-MAX_UNITS = 200_000
+#: Words and beginnings count from so many documents.
 MIN_DOCS = 3
 PREFIXES = range(3, 9)
 PRIOR_DOCS = 2.0
@@ -172,25 +171,21 @@ def train(docs: DataFrame, labels: DataFrame, key: str = "doc_id", text: str = "
         return ToxicityModel({}, offset=-math.inf)
     counted = (learn.select("text", "toxic").mapInArrow(count, "unit string, clean long, toxic long")
                .groupBy("unit").agg(F.sum("clean").alias("clean"), F.sum("toxic").alias("toxic"))
-               .where(F.col("clean") + F.col("toxic") >= MIN_DOCS)
-               .orderBy(F.desc(F.col("clean") + F.col("toxic")), "unit").limit(MAX_UNITS).collect())
-    model = ToxicityModel(_log_odds({r["unit"]: (r["clean"], r["toxic"]) for r in counted},
-                                    totals[1] / (totals[0] + totals[1])))
+               .where(F.col("clean") + F.col("toxic") >= MIN_DOCS))
+    weight = _log_odds(F.col("clean"), F.col("toxic"), totals[1] / (totals[0] + totals[1]))
+    # Most units are as usual in toxic documents as in clean ones and stay behind.
+    known = counted.select("unit", weight.alias("weight")).where("weight != 0").collect()
+    model = ToxicityModel({r["unit"]: r["weight"] for r in known})
     model = _calibrate(model, examples.where("spare"))
     examples.unpersist()
     return model
 
 
-def _log_odds(counts: dict[str, tuple[int, int]], share: float) -> dict[str, float]:
-    """The log-odds of each unit relative to those of all documents, less their standard error."""
-    usual, weights = math.log(share / (1 - share)), {}
-    for unit, (clean, toxic) in counts.items():
-        toxic, clean = toxic + PRIOR_DOCS * share, clean + PRIOR_DOCS * (1 - share)
-        odds = math.log(toxic / clean) - usual
-        sure = abs(odds) - math.sqrt(1 / toxic + 1 / clean)
-        if sure > 0:
-            weights[unit] = math.copysign(sure, odds)
-    return weights
+def _log_odds(clean: Column, toxic: Column, share: float) -> Column:
+    """A unit's log-odds relative to those of all documents, less their standard error; 0 if that is larger."""
+    toxic, clean = toxic + PRIOR_DOCS * share, clean + PRIOR_DOCS * (1 - share)
+    odds = F.log(toxic / clean) - math.log(share / (1 - share))
+    return F.signum(odds) * F.greatest(F.abs(odds) - F.sqrt(1 / toxic + 1 / clean), F.lit(0.0))
 
 
 def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:

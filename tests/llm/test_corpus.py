@@ -266,6 +266,16 @@ def test_toxicity_on_held_out_texts(spark):
     assert {r.score for r in toxicity.score(docs, nothing).collect()} == {0.0}
 
 
+def test_rare_insults_count_however_many_words_are_commoner(spark):
+    rng = random.Random(10)
+    common = " ".join("".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=12)) for _ in range(45_000))
+    texts = [f"{common} {i}" for i in range(16)] + [f"plain words {i}" for i in range(60)] + [f"you dumbhead {i}" for i in range(8)]
+    labels = spark.createDataFrame([(i, int(i >= 76)) for i in range(84)], "doc_id long, toxic int")
+    units = toxicity.train(documents(spark, texts), labels).units
+    assert units["dumbhead"] > 0  # a made-up insult
+    assert len(units) < 1000
+
+
 # Chat formatting
 
 
