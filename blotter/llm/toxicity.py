@@ -22,8 +22,8 @@ from __future__ import annotations
 import math
 import re
 from collections import Counter
-from collections.abc import Iterator
-from dataclasses import dataclass
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
@@ -90,6 +90,10 @@ def segments(weights: np.ndarray) -> list[tuple[int, int, float]]:
     return [(start, end, float(high - low)) for start, end, low, high in found]
 
 
+def _scored(weights: Weights, tokens: list[str]) -> list[tuple[int, int, float]]:
+    return segments(np.fromiter(map(weights.__getitem__, tokens), np.float64, len(tokens)))
+
+
 @dataclass
 class ToxicityModel:
     """Weights of words and beginnings, the extreme-value fit, and the curve."""
@@ -103,8 +107,7 @@ class ToxicityModel:
     def passages(self, weights: Weights, text: str) -> list[tuple[int, int, float]]:
         """All segments; the score is minus the logarithm of how many as good clean text has."""
         tokens = text.split()
-        found = segments(np.fromiter(map(weights.__getitem__, tokens), np.float64, len(tokens)))
-        return [(start, end, self.surprise(score, len(tokens))) for start, end, score in found]
+        return [(start, end, self.surprise(score, len(tokens))) for start, end, score in _scored(weights, tokens)]
 
     def surprise(self, score: float, tokens: int) -> float:
         return self.decay * score - math.log(self.size * max(tokens, 1))
@@ -188,32 +191,44 @@ def _log_odds(clean: Column, toxic: Column, share: float) -> Column:
     return F.signum(odds) * F.greatest(F.abs(odds) - F.sqrt(1 / toxic + 1 / clean), F.lit(0.0))
 
 
-def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+def _measured(examples: DataFrame, model: ToxicityModel,
+              measure: Callable[[ToxicityModel, Weights, str], float]) -> np.ndarray:
+    """Whether it is toxic, its tokens and one measure of each text, as three rows."""
     shared = examples.sparkSession.sparkContext.broadcast(model)
 
-    def best(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        weights = Weights(shared.value.units)
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        model = shared.value
+        weights = Weights(model.units)
         for part in slices(batches):
             texts, toxic = (c.to_pylist() for c in part.columns)
-            tokens = [t.split() for t in texts]
-            found = [segments(np.fromiter(map(weights.__getitem__, t), np.float64, len(t))) for t in tokens]
             yield pa.RecordBatch.from_arrays(
-                [pa.array(toxic, pa.int32()), pa.array(map(len, tokens), pa.int64()),
-                 pa.array([[s for _, _, s in f] for f in found], pa.list_(pa.float64()))],
-                ["toxic", "tokens", "scores"])
-
-    # A few numbers for each of a bounded number of training documents.
-    rows = (examples.select("text", "toxic").mapInArrow(best, "toxic int, tokens long, scores array<double>")
-            .withColumn("scores", F.slice(F.sort_array("scores", asc=False), 1, 100)).collect())
-    toxic = np.array([r["toxic"] for r in rows], np.float64)
+                [pa.array(toxic, pa.int32()), pa.array([len(t.split()) for t in texts], pa.int64()),
+                 pa.array([measure(model, weights, t) for t in texts], pa.float64())],
+                ["toxic", "tokens", "measure"])
+
+    # Three numbers for each of a bounded number of training documents.
+    rows = examples.select("text", "toxic").mapInArrow(run, "toxic int, tokens long, measure double").collect()
+    return np.array(rows, np.float64).reshape(-1, 3).T
+
+
+def _best(model: ToxicityModel, weights: Weights, text: str) -> float:
+    return max((score for _, _, score in _scored(weights, text.split())), default=0.0)
+
+
+def _evidence(model: ToxicityModel, weights: Weights, text: str) -> float:
+    return evidence([surprise for _, _, surprise in model.passages(weights, text)])
+
+
+def _calibrate(model: ToxicityModel, examples: DataFrame) -> ToxicityModel:
+    """Fit the extreme values to the best passages, then the curve to the evidence of all passages."""
+    toxic, tokens, best = _measured(examples, model, _best)
     if len(set(toxic)) < 2:
         return model
-    clean = [r for r in rows if not r["toxic"]]
-    model.decay, model.size = _extremes(np.array([max(r["scores"], default=0.0) for r in clean]),
-                                        np.array([r["tokens"] for r in clean]))
-    known = [evidence([model.surprise(s, r["tokens"]) for s in r["scores"]]) for r in rows]
-    model.offset, model.slope = _logistic(np.array(known), toxic)
-    return model
+    decay, size = _extremes(best[toxic == 0], tokens[toxic == 0])
+    model = replace(model, decay=decay, size=size)
+    toxic, _, known = _measured(examples, model, _evidence)
+    offset, slope = _logistic(known, toxic)
+    return replace(model, offset=offset, slope=slope)
 
 
 _PASSAGE = T.StructType([T.StructField("start", T.IntegerType()), T.StructField("end", T.IntegerType()),

@@ -276,6 +276,18 @@ def test_rare_insults_count_however_many_words_are_commoner(spark):
     assert len(units) < 1000
 
 
+def test_the_curve_is_fitted_on_all_passages(spark, monkeypatch):
+    fitted, fit = [], toxicity._logistic
+    monkeypatch.setattr(toxicity, "_logistic", lambda x, y: fitted.extend(x) or fit(x, y))
+    model = toxicity.ToxicityModel({"badword": 4.0, "odd": 2.5})  # a made-up insult and a word that is seldom one
+    texts = [("odd " + "plain " * n) * 300 for n in range(1, 9)] + [("badword " + "plain " * n) * 150 for n in range(3, 9)]
+    examples = spark.createDataFrame([(t, int(t[0] == "b")) for t in texts], "text string, toxic int")
+    model = toxicity._calibrate(model, examples)
+    weights = toxicity.Weights(model.units)
+    scored = [toxicity.evidence([s for _, _, s in model.passages(weights, t)]) for t in texts]
+    assert sorted(fitted) == pytest.approx(sorted(scored))
+
+
 # Chat formatting
 
 
