@@ -12,12 +12,16 @@ from pyspark.sql import functions as F
 
 from blotter.config import table_root
 from blotter.llm import (
-    decontamination, html_text, language_model, packing, pii, simhash, token_counts, topk_search, toxicity)
+    centroids, decontamination, html_text, language_model, merkle, packing, pii, simhash, token_counts, topk_search,
+    toxicity, url_filter)
 from blotter.sources.tables import read_table
 
 TOXIC_FROM = 0.7
 MODEL_TOKENS = 512
 _DOUBLE_MAX = 1.7976931348623157e308
+#: What is known about whole sites and their sections goes before any general rule.
+SITE_RULES = [url_filter.UrlRule(pattern, allow, priority=1) for pattern, allow in (
+    ("com/", True), ("example.com/en/", False), ("www.example.com/en/", True), ("net/es/", False), ("net/fr/", False))]
 
 
 def _table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -100,3 +104,39 @@ def near_duplicate_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's fingerprint and its group of near duplicates."""
     groups = simhash.near_duplicates(_table(spark, data_dir, "documents"))
     return groups.withColumn("fingerprint", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")))
+
+
+def page_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which crawled pages may enter the corpus, by their addresses alone.
+
+    ``rule`` is the site rule that decided; elsewhere, unwanted kinds of sites are blocked.
+    """
+    judged = url_filter.judge(_table(spark, data_dir, "pages"), SITE_RULES + url_filter.unwanted_sites(), ["page_id"])
+    return judged.select("page_id", "host", "path", F.when(F.col("priority") == 1, F.col("pattern")).alias("rule"),
+                         F.when(F.coalesce("allow", F.lit(True)), "allow").otherwise("block").alias("verdict"),
+                         F.col("pattern").alias("decided_by"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every embedding's cluster and distance, for sampling a corpus evenly by topic."""
+    x = F.col("embedding")
+    usable = F.forall(x, lambda v: F.coalesce(F.abs(v.cast("double")) <= _DOUBLE_MAX, F.lit(False)))
+    vectors = (_table(spark, data_dir, "embeddings").where((F.size(x) == 64) & usable)
+               .select("vec_id", F.transform(x, lambda v: F.floor(256 * v.cast("double"))).alias("vector")))
+    members, clusters = centroids.cluster(vectors, centroids.first_by_hash(vectors, 40, prefix="2:"), rounds=5)
+    rows = [(c.cluster, c.inertia, sum(other.inertia for other in clusters), ",".join(map(str, c.centroid))) for c in clusters]
+    named = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid string")
+    return members.join(F.broadcast(named), "cluster").select(  # one row per cluster
+        "vec_id", "cluster", "distance", "cluster_inertia", "inertia", F.sha2("centroid", 256).alias("centroid_sha256"))
+
+
+def dataset_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """A digest and a proof for every document, tried on a copy in which some lengths were tampered with."""
+    values = ["doc_id", "source", "lang", "n_chars", "text"]
+    tampered = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
+    present = [F.col(v) + tampered.cast("long") if v == "n_chars" else F.col(v) for v in values]
+    proven = merkle.manifest(_table(spark, data_dir, "documents"), values, group="lang", key="doc_id",
+                             carried=merkle.leaf(*present))
+    folded = proven.withColumn("folded_root", merkle.fold(F.col("carried"), F.col("path")))
+    return folded.select("doc_id", "leaf", "subroot", "root", merkle.path_digest(F.col("path")).alias("proof_sha256"),
+                         "folded_root", (F.col("folded_root") == F.col("root")).alias("verified"))
