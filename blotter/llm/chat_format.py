@@ -44,12 +44,21 @@ def text_part(text: Column) -> Column:
                             F.lit(None).cast("string").alias("reference"), F.lit(None).cast("double").alias("units")))
 
 
-def _visit(part: Column) -> Column:
-    """One content part as text; a part of unknown type is its text."""
-    shown = escape(F.coalesce(part["text"], F.lit("")))
-    for kind in TOKENS_PER_UNIT:
-        shown = F.when(part["type"] == kind, F.lit(f"<|{kind}|>")).otherwise(shown)
-    return shown
+def _content(parts: Column) -> Column:
+    """All content parts as text; a part of unknown type is its text.
+
+    Texts that stand side by side are joined before they are escaped, as a
+    control string may be spread over them.
+    """
+    def visit(seen: Column, part: Column) -> Column:
+        attached = F.coalesce(part["type"].isin(*TOKENS_PER_UNIT), F.lit(False))
+        placeholder = F.concat(F.lit("<|"), part["type"], F.lit("|>"))
+        return F.struct(
+            F.when(attached, F.concat(seen["done"], escape(seen["text"]), placeholder)).otherwise(seen["done"]).alias("done"),
+            F.when(attached, F.lit("")).otherwise(F.concat(seen["text"], F.coalesce(part["text"], F.lit("")))).alias("text"))
+
+    start = F.struct(F.lit("").alias("done"), F.lit("").alias("text"))
+    return F.aggregate(parts, start, visit, lambda seen: F.concat(seen["done"], escape(seen["text"])))
 
 
 def _attachment(part: Column) -> Column:
@@ -71,7 +80,7 @@ def format_conversations(turns: DataFrame, segment_turns: int = SEGMENT_TURNS) -
     shown = turns.select(
         "conv_id", F.floor(F.col("turn") / segment_turns).alias("segment"),
         F.struct("turn", role.alias("role"), before.alias("before"),
-                 F.concat_ws("", F.transform(parts, _visit)).alias("content"),
+                 _content(parts).alias("content"),
                  F.transform(F.filter(parts, lambda p: p["type"].isin(*TOKENS_PER_UNIT)), _attachment)
                  .alias("attachments")).alias("turn"))
     segments = shown.groupBy("conv_id", "segment").agg(F.sort_array(F.collect_list("turn")).alias("turns"))

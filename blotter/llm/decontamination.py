@@ -30,6 +30,8 @@ from blotter.llm.batches import slices
 WINDOW_WORDS = 10
 #: Benchmark text that is indexed and searched at once, in characters.
 BENCHMARK_CHARS = 16_000_000
+#: Places of a block tried at once; each takes about 200 bytes.
+TOGETHER = 500_000
 _NO_TERM = -1
 _WORD_BYTES = bytes(
     b + 32 if 65 <= b <= 90 else b if 48 <= b <= 57 or 97 <= b <= 122 or b >= 128 else 32 for b in range(256))
@@ -57,17 +59,32 @@ class Windows:
         self.matrix = np.full((len(owners), size), _NO_TERM, np.int64)
         for row, window in zip(self.matrix, owners):
             row[:len(window)] = window
+        # Windows are filed under the one of their terms that fewest windows hold.
+        held = np.bincount(self.matrix[self.matrix != _NO_TERM], minlength=1)
+        places = np.where(self.matrix == _NO_TERM, np.iinfo(np.int64).max, held[self.matrix]).argmin(axis=1)
+        filed = self.matrix[np.arange(len(self.matrix)), places]
+        self.filed = np.argsort(filed, kind="stable")
+        self.first = np.searchsorted(filed[self.filed], np.arange(len(self.terms) + 1))
 
+    def under(self, terms: np.ndarray) -> np.ndarray:
+        """The windows filed under some terms."""
+        return self.filed[_ranges(self.first[terms], self.first[terms + 1] - self.first[terms])]
 
-def build_index(docs: DataFrame, terms: dict[bytes, int], key: str, text: str) -> DataFrame:
-    """One row per block of documents.
+
+def _ranges(starts: np.ndarray, lengths: np.ndarray) -> np.ndarray:
+    """The numbers of several ranges, one after the other."""
+    return np.arange(lengths.sum()) + np.repeat(starts - np.cumsum(lengths) + lengths, lengths)
+
+
+def build_index(docs: DataFrame, terms: dict[bytes, int]) -> DataFrame:
+    """One row per block of documents, given as ``row``, ``key`` and ``content`` (UTF-8 bytes).
 
     ``row`` and ``key`` name its documents and ``words`` has their lengths;
     ``terms``, ``counts`` and ``positions`` hold the posting lists one after the
     other.  Positions count words from the start of the block.
     """
     known = docs.sparkSession.sparkContext.broadcast(terms)
-    kind = docs.schema[key].dataType.simpleString()
+    kind = docs.schema["key"].dataType.simpleString()
     fields = f"row array<long>, key array<{kind}>, words array<int>, terms array<int>, counts array<int>, positions array<int>"
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -87,35 +104,50 @@ def build_index(docs: DataFrame, terms: dict[bytes, int], key: str, text: str) -
                 [pa.ListArray.from_arrays(pa.array([0, len(c)], pa.int32()), c) for c in columns],
                 ["row", "key", "words", "terms", "counts", "positions"])
 
-    content = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary")
-    rows = docs.select(F.monotonically_increasing_id(), F.col(f"`{key}`"), content)
-    return rows.mapInArrow(run, fields)
+    return docs.select("row", "key", "content").mapInArrow(run, fields)
 
 
 def match(windows: Windows, terms: np.ndarray, counts: np.ndarray, positions: np.ndarray,
           slop: int = 0) -> tuple[np.ndarray, np.ndarray]:
-    """Windows found in one block and the positions where they start."""
-    number = max(len(windows.terms), 1)
-    count, first = np.zeros(number, np.int64), np.zeros(number, np.int64)
-    count[terms], first[terms] = counts, np.cumsum(counts) - counts
-    padded = windows.matrix == _NO_TERM
-    sizes = np.where(padded, np.iinfo(np.int64).max, count[windows.matrix])
-    window = np.flatnonzero(sizes.min(axis=1, initial=np.iinfo(np.int64).max) > 0)
-    order = np.argsort(sizes[window], axis=1, kind="stable")  # the rarest term first, padding last
-
-    # The posting lists of the rarest terms, shifted back to where each window would start.
-    rarest = windows.matrix[window, order[:, 0]]
-    lists = count[rarest]
-    inside = np.arange(lists.sum()) - np.repeat(np.cumsum(lists) - lists, lists)
-    start = positions[np.repeat(first[rarest], lists) + inside] - np.repeat(order[:, 0], lists)
-    window, order = np.repeat(window, lists), np.repeat(order, lists, axis=0)
+    """Windows found in one block and the positions where they start.
 
+    Only windows filed under terms of the block are looked at, and so many at once
+    that about ``TOGETHER`` places are tried.
+    """
+    candidates = windows.under(terms)
     # All lists as one sorted array: a term's positions lie between its multiples of ``width``.
-    width = int(positions.max(initial=0)) + 2 * (slop + windows.matrix.shape[1]) + 2
     margin = slop + windows.matrix.shape[1]
+    width = int(positions.max(initial=0)) + 2 * margin + 2
     postings = np.repeat(terms.astype(np.int64), counts) * width + positions + margin
-    for nth in range(1, windows.matrix.shape[1]):
-        term = windows.matrix[window, order[:, nth]]
+    found, done = [], 0
+    while done < len(candidates):
+        matrix = windows.matrix[candidates[done:done + TOGETHER // 8]]
+        place = np.minimum(np.searchsorted(terms, matrix), len(terms) - 1)
+        sizes = np.where(terms[place] == matrix, counts[place], 0).astype(np.int64)
+        sizes[matrix == _NO_TERM] = np.iinfo(np.int64).max
+        rarest = sizes.min(axis=1)
+        upto = max(1, int(np.searchsorted(np.cumsum(rarest), TOGETHER, side="right")))
+        present = np.flatnonzero(rarest[:upto] > 0)
+        found.append(_places(windows.matrix, candidates[done + present], sizes[present], terms, counts, positions,
+                             postings, width, margin, slop))
+        done += upto
+    if not found:
+        return np.zeros(0, np.int64), np.zeros(0, np.int64)
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _places(matrix: np.ndarray, window: np.ndarray, sizes: np.ndarray, terms: np.ndarray, counts: np.ndarray,
+            positions: np.ndarray, postings: np.ndarray, width: int, margin: int, slop: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where these windows stand, by intersecting their terms' posting lists from the shortest on."""
+    order = np.argsort(sizes, axis=1, kind="stable")  # the rarest term first, padding last
+
+    # The posting lists of the rarest terms, shifted back to where each window would start.
+    rarest = np.searchsorted(terms, matrix[window, order[:, 0]])
+    lists = counts[rarest].astype(np.int64)
+    start = positions[_ranges((np.cumsum(counts) - counts)[rarest], lists)] - np.repeat(order[:, 0], lists)
+    window, order = np.repeat(window, lists), np.repeat(order, lists, axis=0)
+    for nth in range(1, matrix.shape[1]):
+        term = matrix[window, order[:, nth]]
         place = term * width + start + order[:, nth] + margin
         nearest = np.searchsorted(postings, place - slop)
         stands = postings[np.minimum(nearest, len(postings) - 1)] if len(postings) else place
@@ -175,12 +207,18 @@ def find_benchmark_text(docs: DataFrame, benchmark: DataFrame, key: str = "doc_i
     items = benchmark.select("item_id", "text")
     total = items.agg(F.coalesce(F.sum(F.length("text")), F.lit(0))).first()[0]
     parts = -(-total // BENCHMARK_CHARS) or 1
+    content = F.coalesce(F.col(f"`{text}`"), F.lit("")).cast("binary").alias("content")
+    rows = docs.select(F.monotonically_increasing_id().alias("row"), F.col(f"`{key}`").alias("key"), content)
+    if parts > 1:  # numbers given anew for each part might differ
+        path = new_run_dir(spark, "numbered")
+        rows.write.parquet(path)
+        rows = spark.read.parquet(path)
     found = []
     for part in range(parts):
         chosen = items.where(F.pmod(F.xxhash64("item_id", "text"), F.lit(parts)) == part).distinct()
         windows = Windows(chosen.collect(), size)
         path = new_run_dir(spark, "positional-index")
-        build_index(docs, windows.terms, key, text).write.parquet(path)
+        build_index(rows, windows.terms).write.parquet(path)
         found.append(search(spark.read.parquet(path), windows, slop))
     if parts == 1:
         matches = found[0]

@@ -15,16 +15,20 @@ What pages declare to be something else never counts: menus, headers, footers,
 sidebars, notices, adverts, forms, comments, scripts and styles, by element name
 or by the words in ``class``, ``id`` and ``role``.  An element that holds the
 page's article is none of these, whatever its name.  Inside an article only whole
-names count, as its own sections may be called "related work" or "search".
+names count, as its own sections may be called "related work" or "search"; words
+that can mean nothing else, such as "comments", count there too unless the element
+holds most of the article.  Articles among comments are comments.
 
 Character references are decoded, white space inside a block becomes one space,
 and blocks are joined by a newline.  Markup that breaks off at the end of a page
-is dropped.  A null or empty page has the empty text.
+is dropped.  A null or empty page has the empty text.  Time and memory grow in
+proportion to the length of a page.
 """
 
 from __future__ import annotations
 
 import re
+from collections import Counter
 from html.parser import HTMLParser
 
 import numpy as np
@@ -66,6 +70,10 @@ _FURNITURE = frozenset(
 #: Their ids are link targets named after a heading of the text.
 _TITLED = frozenset("section h1 h2 h3 h4 h5 h6".split())
 _COMMENT = frozenset(["comment", "comment-body"])
+#: Elements for comments, but not those that tell whether a page has any ("with-comments").
+_COMMENTS = re.compile(r"(?:^|\s)(?!with-|has-|no-|show-|hide-)(?:\w+-)*comments?(?:-(?:area|container|list|section|thread|wrapper))?(?:$|\s)")
+#: Words in ``class`` that mean furniture in an article too.
+_CLEAR_NAMES = re.compile(r"(?:^|[\s_-])(?:ads?|advert\w*|comments?|cookies?|newsletter|notices?)(?:$|[\s_-])")
 #: Elements whose end tag may be missing, and what ends them.
 _ENDED_BY = {"p": _REGIONS | _NOT_CONTENT | frozenset("p h1 h2 h3 h4 h5 h6 ul ol dl table blockquote pre hr".split()),
              "li": frozenset(["li"]), "td": frozenset(["td", "th", "tr"]), "th": frozenset(["td", "th", "tr"]),
@@ -95,29 +103,38 @@ class PageLines(HTMLParser):
         self.lines: list[_Line] = []
         # Open elements: name, number, region (the number of an element).
         self.open: list[tuple[str, int, int]] = [("", 0, 0)]
+        self.blocks = [0]  # which of them are no inline elements
+        self.counts: Counter[str] = Counter()  # open elements by name
+        self.for_comments: set[int] = set()
+        self.comments = 0  # how many of those are open
         self.parents, self.names, self.other = [0], [""], [False]
+        # Elements in an article with a clear name, and the characters and article of each element.
+        self.doubtful: list[int] = []
+        self.sizes, self.article_of = [0], [0]
         self.articles: list[tuple[int, bool]] = []  # number, whether it is a teaser or comment
         self.line = _Line(0)
 
+    def _inside(self, names: frozenset[str]) -> bool:
+        return any(self.counts[name] for name in names)
+
     def _end_line(self) -> None:
         if self.line.pieces:
             self.lines.append(self.line)
         self.line = _Line(self.open[-1][2])
 
     def _close(self, depth: int) -> None:
-        block = any(name not in _INLINE for name, _, _ in self.open[depth:])
+        for name, number, _ in self.open[depth:]:
+            self.counts[name] -= 1
+            self.comments -= number in self.for_comments
         del self.open[depth:]
-        if block:
+        if self.blocks[-1] >= depth:
+            while self.blocks[-1] >= depth:
+                self.blocks.pop()
             self._end_line()
 
     def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
-        for depth in range(len(self.open) - 1, 0, -1):
-            name = self.open[depth][0]
-            if tag in _ENDED_BY.get(name, ()):
-                self._close(depth)
-                break
-            if name not in _INLINE:
-                break
+        if tag in _ENDED_BY.get(self.open[self.blocks[-1]][0], ()):
+            self._close(self.blocks[-1])
         self.line.tags += 1
         if tag == "br":
             self.line.pieces.append((" ", self.open[-1][1], False))
@@ -126,18 +143,27 @@ class PageLines(HTMLParser):
                 self._end_line()
             return
         _, parent, region = self.open[-1]
-        number, inside_article = len(self.parents), any(name in _ARTICLE for name, _, _ in self.open)
+        number, inside_article = len(self.parents), self._inside(_ARTICLE)
         self.parents.append(parent)
         self.names.append(tag)
         self.other.append(tag in _NOT_CONTENT and not (inside_article and tag in ("header", "footer")) or any(name == "hidden" for name, _ in attrs)
                           or tag not in ("html", "body", "article", "main") and _is_furniture(tag, attrs, inside_article))
+        classes = _names(attrs, ("class",)) if attrs else []
         if tag in _ARTICLE:
-            aside = any(name in _ASIDE for name, _, _ in self.open) or not _COMMENT.isdisjoint(_names(attrs, ("class",)))
-            self.articles.append((number, aside))
+            self.articles.append((number, self._inside(_ASIDE) or self.comments > 0 or not _COMMENT.isdisjoint(classes)))
+        elif inside_article and classes and _CLEAR_NAMES.search(" ".join(classes)):
+            self.doubtful.append(number)
+        self.sizes.append(0)
+        self.article_of.append(number if tag in _ARTICLE else self.article_of[parent])
+        if classes and tag not in ("html", "body") and _COMMENTS.search(" ".join(classes)):
+            self.for_comments.add(number)
+            self.comments += 1
         if tag in _REGIONS and not inside_article:
             region = number
         self.open.append((tag, number, region))
+        self.counts[tag] += 1
         if tag not in _INLINE:
+            self.blocks.append(len(self.open) - 1)
             self._end_line()
 
     def handle_startendtag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
@@ -145,13 +171,13 @@ class PageLines(HTMLParser):
 
     def handle_endtag(self, tag: str) -> None:
         self.line.tags += 1
-        for depth in range(len(self.open) - 1, 0, -1):
-            if self.open[depth][0] == tag:
-                self._close(depth)
-                break
+        if self.counts[tag]:
+            self._close(next(depth for depth in range(len(self.open) - 1, 0, -1) if self.open[depth][0] == tag))
 
     def handle_data(self, data: str) -> None:
-        self.line.pieces.append((data, self.open[-1][1], any(name == "a" for name, _, _ in self.open)))
+        element = self.open[-1][1]
+        self.line.pieces.append((data, element, self.counts["a"] > 0))
+        self.sizes[element] += len(data.strip())
 
     def close(self) -> None:
         super().close()
@@ -180,6 +206,11 @@ class PageLines(HTMLParser):
             while number not in around:
                 around.add(number)
                 number = self.parents[number]
+        sizes = list(self.sizes)
+        for number in range(len(sizes) - 1, 0, -1):
+            sizes[self.parents[number]] += sizes[number]
+        for number in self.doubtful:
+            self.other[number] |= 2 * sizes[number] <= sizes[self.article_of[number]]
         hidden = [False]
         for number in range(1, len(self.parents)):
             other = self.other[number] and (number not in around or self.names[number] in _NOT_SHOWN)

@@ -132,12 +132,14 @@ def _score(kind: str, text: str, start: int, end: int) -> float:
 
 def _card_parts(run: re.Match) -> Iterator[tuple[int, int]]:
     # The longest card that starts at a group counts, so that none is cut short.
-    groups = [g.span() for g in _GROUP.finditer(run[0])]
+    text = run[0]
+    groups = [g.span() for g in _GROUP.finditer(text)]
     first = 0
     while first < len(groups):
         digits, found = "", None
         for last in range(first, len(groups)):
-            digits += run[0][slice(*groups[last])]
+            start, end = groups[last]
+            digits += text[start:min(end, start + 20)]
             if len(digits) > 19:
                 break
             if len(digits) >= 13 and _ISSUED.fullmatch(digits) and luhn(digits):
