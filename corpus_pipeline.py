@@ -22,11 +22,17 @@ from blotter.sources.tables import read_table
 
 
 def _numbered(docs: DataFrame) -> tuple[DataFrame, str]:
-    """The rows with a number each, in a column of a free name: ids may repeat or be null."""
+    """The rows with a number each, in a column of a free name: ids may repeat or be null.
+
+    They are written first: numbers given anew at each reading would change with
+    the number of cores.
+    """
     name = "row"
     while name in docs.columns:
         name += "_"
-    return docs.withColumn(name, F.monotonically_increasing_id()), name
+    path = new_run_dir(docs.sparkSession, "numbered")
+    docs.withColumn(name, F.monotonically_increasing_id()).write.parquet(path)
+    return docs.sparkSession.read.parquet(path), name
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
