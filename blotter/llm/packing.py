@@ -27,7 +27,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from blotter.config import ship_package
 from blotter.llm.batches import slices
-from blotter.llm.tokenizer import PieceEncoder
+from blotter.llm.tokenizer import process_encoder
 
 #: Attention costs as much as everything else in a piece of this many tokens.
 EVEN_LENGTH = 2048
@@ -80,7 +80,7 @@ def pack(docs: DataFrame, tokenizer: str, end_id: int, capacity: int = 4096,
     end = np.array([end_id], "<u4").tobytes()
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = PieceEncoder(tokenizer, drops_space=True)
+        encoder = process_encoder(tokenizer, drops_space=True)
         first = TaskContext.get().partitionId() << 33
         # Ranges of documents that wait: key, ids of the document, start, stop.
         waiting: list[tuple[object, bytes, int, int]] = []

@@ -16,9 +16,12 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.llm.batches import map_texts
-from blotter.llm.tokenizer import PieceEncoder, tokenizer_version
+from blotter.llm.tokenizer import process_encoder, tokenizer_version
 from blotter.sources.tables import path_exists
 
+#: Declared, as a first run that failed may have left a cache without any file.
+_CACHE = "digest binary, n_tokens long, tokenizer string"
+
 
 def count_tokens(docs: DataFrame, tokenizer: str, cache: str, key: str = "doc_id",
                  text: str = "text") -> DataFrame:
@@ -34,18 +37,18 @@ def count_tokens(docs: DataFrame, tokenizer: str, cache: str, key: str = "doc_id
     distinct = docs.select(digest.alias("digest"), content.alias("content"))
     distinct = distinct.groupBy("digest").agg(F.any_value("content").alias("content"))
     if path_exists(spark, cache):
-        known = spark.read.parquet(cache).where(F.col("tokenizer") == version)
+        known = spark.read.schema(_CACHE).parquet(cache).where(F.col("tokenizer") == version)
         distinct = distinct.join(known, "digest", "left_anti")
 
     def make():
-        encoder = PieceEncoder(tokenizer, drops_space=False)
+        encoder = process_encoder(tokenizer, drops_space=False)
         return lambda texts: [encoder.counts(texts)]
 
     missing = map_texts(distinct, ["digest"], "content", make, [T.StructField("n_tokens", T.LongType())])
     missing.withColumn("tokenizer", version).write.mode("append").parquet(cache)
 
     # Two runs at once may both have stored a content; their counts agree.
-    counts = (spark.read.parquet(cache).where(F.col("tokenizer") == version)
+    counts = (spark.read.schema(_CACHE).parquet(cache).where(F.col("tokenizer") == version)
               .groupBy("digest").agg(F.max("n_tokens").alias("n_tokens")))
     keys = docs.select(F.col(f"`{key}`"), F.octet_length(content).cast("long").alias("n_bytes"),
                        digest.alias("digest"))

@@ -12,6 +12,7 @@ import hashlib
 import os
 import re
 from array import array
+from functools import lru_cache
 
 #: Unicode's white space, which the tokenizer library's patterns mean by \s.
 _SPACE = r"\t-\r \x85\xa0\u1680\u2000-\u200a\u2028\u2029\u202f\u205f\u3000"
@@ -77,3 +78,9 @@ class PieceEncoder:
     def counts(self, texts: list[str]) -> list[int]:
         """The number of ids of each text."""
         return [len(ids) // 4 for ids in self.ids(texts)]
+
+
+@lru_cache(maxsize=1)
+def process_encoder(name: str, drops_space: bool) -> PieceEncoder:
+    """The encoder of this worker process: its tasks share the pieces they have met."""
+    return PieceEncoder(name, drops_space)
