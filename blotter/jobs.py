@@ -17,18 +17,22 @@ from blotter.config import new_run_dir, table_root
 from blotter.operators import merge, quality
 from blotter.plans import (
     breakdowns,
+    change_points,
     duplicates,
     feed_audit,
     history,
     ingest,
     learning,
     near_repeats,
+    quality_history,
     refresh,
+    repair,
     reports,
     staging,
     timeseries,
 )
-from blotter.schemas import FEED_SCHEMA, RAW_SCHEMA
+from blotter.schemas import FEED_SCHEMA, LOADER_FIELDS, RAW_SCHEMA
+from blotter.sources import paging
 from blotter.sources.run_table import RunTable
 from blotter.sources.tables import SnapshotTable, path_exists, publish_view, read_table
 from blotter.streaming import chunked_load, district_counts, quarantine, type_counts
@@ -112,6 +116,11 @@ hotspots = _report("hotspots")
 year_over_year = _report("year_over_year")
 
 
+def incident_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents and arrests with all subtotals by year, area, district and type, written in full."""
+    return _publish(spark, data_dir, "incident_cube", reports.incident_cube(staged_view(spark, data_dir)))
+
+
 # ---------------------------------------------------------------- ingest
 
 
@@ -129,6 +138,28 @@ def feed_json_prepare(spark: SparkSession, data_dir: str) -> DataFrame:
     return _prepared_feed(spark, data_dir)
 
 
+def _feed_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed's own fields, without what the loader adds."""
+    fields = [name for name in FEED_SCHEMA.fieldNames() if name not in ("location", *LOADER_FIELDS)]
+    return read_feed_table(spark, data_dir).select(*fields, "location")
+
+
+def feed_paged_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed record with the offset of its 20,000-record page, by case number and id."""
+    return paging.number_pages(_feed_records(spark, data_dir))
+
+
+def feed_key_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every feed record with its page, when the newest run arrives while the pages are being read.
+
+    The pages are bounded by the keys of the records that were there before.
+    """
+    feed = read_feed_table(spark, data_dir)
+    newest = feed.agg(F.max("run_id")).scalar()
+    starts = paging.page_starts(feed.where(F.col("run_id") < newest))
+    return paging.key_pages(_feed_records(spark, data_dir), starts)
+
+
 def full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """A new raw table holding every prepared feed record."""
     result = ingest.full_load(_prepared_feed(spark, data_dir), _raw_table(spark, data_dir))
@@ -171,11 +202,38 @@ def load_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     return _loaded_or_previous(spark, data_dir, result)
 
 
+def _daily_loads(spark: SparkSession, data_dir: str) -> RunTable:
+    """The table that all feed runs have been loaded into, one after the other."""
+    root = table_root(spark, data_dir, "daily_loads")
+    table = RunTable(spark, root, lambda: read_input(spark, data_dir, "crime_info"))
+    ingest.load_runs(read_feed_table(spark, data_dir), table, SnapshotTable(spark, f"{root}/log"))
+    return table
+
+
 def consecutive_daily_loads(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw table after loading every feed run in order, each from where the last one ended."""
-    root = table_root(spark, data_dir, "daily_loads")
+    return _daily_loads(spark, data_dir).read()
+
+
+def raw_table_repair(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw table with what the daily loads missed restored, and what was done to each row."""
+    return repair.repair_table(
+        consecutive_daily_loads(spark, data_dir), latest_version_per_incident(spark, data_dir),
+        table_root(spark, data_dir, "repair"))
+
+
+def raw_snapshot_expiry(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The snapshots left after all daily loads, when the newest seven are kept and one is being read."""
+    feed, root = read_feed_table(spark, data_dir), new_run_dir(spark, "expiring_loads")
     table = RunTable(spark, root, lambda: read_input(spark, data_dir, "crime_info"))
-    return ingest.load_runs(read_feed_table(spark, data_dir), table, SnapshotTable(spark, f"{root}/log"))
+    log = SnapshotTable(spark, f"{root}/log")
+    first = feed.agg(F.min("run_id")).first()[0]
+    if first is None:
+        return ingest.snapshot_summary(table)
+    ingest.load_runs(feed.where(F.col("run_id") == first), table, log, keep=7)
+    with table.hold(first):
+        ingest.load_runs(feed, table, log, keep=7)
+        return ingest.snapshot_summary(table)
 
 
 def raw_table_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -255,6 +313,17 @@ def daily_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     return result.report
 
 
+def quality_report_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The quality report after every daily load, and since which run each rule fails."""
+    table = _daily_loads(spark, data_dir)
+    history = quality_history.ReportHistory(spark, table_root(spark, data_dir, "quality_history"))
+    reported = set(history.runs())
+    quality_history.report_runs(
+        history, [run for run in table.versions() if run not in reported],
+        lambda run: refresh.model_plans(table.read(run)), read_input(spark, data_dir, "check_rules"))
+    return quality_history.with_failing_since(history.read())
+
+
 # ---------------------------------------------------------------- further reports
 
 
@@ -330,6 +399,8 @@ cumulative_monthly_ytd = _on_staged(timeseries.cumulative_monthly_ytd)
 trailing_12_month_by_type = _on_staged(timeseries.trailing_12_month_by_type)
 monthly_seasonality_share = _on_staged(timeseries.monthly_seasonality_share)
 year_to_date_comparison = _on_staged(timeseries.year_to_date_comparison)
+type_change_points = _on_staged(change_points.type_change_points)
+significant_hotspots = _on_staged(breakdowns.significant_hotspots)
 yoy_by_type = _on_staged(timeseries.yoy_by_type)
 yoy_by_district = _on_staged(timeseries.yoy_by_district)
 repeat_location_blocks = _on_staged(timeseries.repeat_location_blocks)
@@ -357,6 +428,7 @@ field_change_frequency = _on_raw_and_feed(history.field_change_frequency)
 monthly_count_revisions = _on_raw_and_feed(history.monthly_count_revisions)
 late_records_missed = _on_raw_and_feed(feed_audit.late_records_missed)
 new_incidents_per_run = _on_raw_and_feed(feed_audit.new_incidents_per_run)
+recent_count_nowcast = _on_raw_and_feed(feed_audit.recent_count_nowcast)
 
 
 def snapshot_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -455,9 +527,9 @@ def stream_type_year_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Incidents and arrests per year and crime type, kept current by a stream of corrections."""
     root = table_root(spark, data_dir, "type_year_counts")
     table = type_counts.stream_type_year_counts(
-        spark, table_path(data_dir, "crime_feed"), read_input(spark, data_dir, "crime_info"),
+        spark, table_path(data_dir, "crime_feed"), table_path(data_dir, "crime_info"),
         f"{root}/counts", f"{root}/_checkpoint")
-    return type_counts.latest_report(table, read_input(spark, data_dir, "crime_info"))
+    return type_counts.latest_report(spark, table)
 
 
 def stream_quarantine_bad_records(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -171,6 +171,35 @@ def geo_grid_counts(staged: DataFrame, cell: float = 0.01) -> DataFrame:
     )
 
 
+def significant_hotspots(staged: DataFrame, cell: float = 0.01) -> DataFrame:
+    """Per year and map cell: how far the incidents around it exceed what chance explains (Getis-Ord Gi*).
+
+    A cell adds its count to its eight neighbours, so nothing is compared but counts.
+    """
+    counts = geo_grid_counts(staged.where(F.col("crime_year").isNotNull()), cell).select(
+        "crime_year", "cell_lat", "cell_lon", "total_crimes")
+    cells = counts.select("cell_lat", "cell_lon").distinct()
+    every = cells.crossJoin(counts.select("crime_year").distinct())  # cells of the map by years
+    filled = every.join(counts, ["crime_year", "cell_lat", "cell_lon"], "left").withColumn(
+        "total_crimes", F.coalesce("total_crimes", F.lit(0)))
+    yearly = filled.groupBy("crime_year").agg(
+        F.count("*").alias("n"), F.sum("total_crimes").alias("total"),
+        F.sum(F.col("total_crimes") * F.col("total_crimes")).alias("squares"))
+    steps = F.array(*[F.struct(F.lit(a).alias("a"), F.lit(b).alias("b")) for a in (-1, 0, 1) for b in (-1, 0, 1)])
+    around = (filled.withColumn("step", F.explode(steps))
+              .groupBy("crime_year", (F.col("cell_lat") + F.col("step.a")).alias("cell_lat"),
+                       (F.col("cell_lon") + F.col("step.b")).alias("cell_lon"))
+              .agg(F.count("*").alias("k"), F.sum("total_crimes").alias("t")))
+    joined = filled.join(around, ["crime_year", "cell_lat", "cell_lon"]).join(yearly, "crime_year")
+    n, k = F.col("n").cast("double"), F.col("k").cast("double")
+    mean = F.col("total") / n
+    # Whole numbers up to the root: a year without any spread has exactly none.
+    spread = F.sqrt((F.col("n") * F.col("squares") - F.col("total") * F.col("total")).cast("double")) / n
+    expected = spread * F.sqrt((n * k - k * k) / F.nullif(n - 1, F.lit(0.0)))
+    return joined.select("crime_year", "cell_lat", "cell_lon", "total_crimes",
+                         ((F.col("t") - k * mean) / F.nullif(expected, F.lit(0.0))).alias("gi_z"))
+
+
 def block_normalized_counts(staged: DataFrame) -> DataFrame:
     """Incidents per street block with case and spacing differences merged."""
     return staged.groupBy(normalize_text(F.col("incident_occured_block")).alias("block")).agg(

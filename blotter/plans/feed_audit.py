@@ -9,11 +9,12 @@ aggregated.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from blotter.functions.dates import seconds_between, whole_seconds
+from blotter.functions.dates import calendar_date, seconds_between, whole_seconds
 from blotter.functions.parse import parse_coordinate, parse_feed_timestamp, valid_flag_text
+from blotter.plans.ingest import prepare_feed
 
 
 def feed_run_summary(feed: DataFrame, fetches: DataFrame) -> DataFrame:
@@ -184,3 +185,34 @@ def short_feed_pages(fetches: DataFrame) -> DataFrame:
         "later_rows", F.coalesce(F.sum("rows_returned").over(after), F.lit(0)).cast("long"))
     return pages.where(
         (F.col("rows_returned") < F.col("page_limit")) & (F.col("later_rows") > 0))
+
+
+def recent_count_nowcast(raw: DataFrame, feed: DataFrame, delays: int = 30) -> DataFrame:
+    """New incidents per day as reported so far, and as expected once late reports are in.
+
+    How much a day's count grows from one day after it to the next is learnt from the
+    days that are old enough to tell, and applied to those that are not (the chain
+    ladder of insurers).
+    """
+    prepared = prepare_feed(feed, keep_loader_fields=True).where(F.col("id").isNotNull())
+    received = F.to_date(F.col("run_id").cast("string"), "yyyyMMdd")
+    seen = prepared.groupBy("id").agg(F.min(F.struct("run_id", calendar_date(F.col("date")).isNull().alias("undated"),
+                                                     calendar_date(F.col("date")).alias("day"))).alias("first"))
+    new = seen.join(raw.select("id").distinct(), "id", "left_anti").select(
+        F.to_date(F.col("first.run_id").cast("string"), "yyyyMMdd").alias("received"), "first.day")
+    span = feed.select(received.alias("d")).agg(F.min("d").alias("start"), F.max("d").alias("last"))
+    days = span.where(F.col("start").isNotNull()).select(F.explode(F.sequence("start", "last")).alias("day"), "last")
+    late = new.where(F.col("day").isNotNull()).groupBy("day", F.datediff("received", "day").alias("delay")).agg(F.count("*").alias("n"))
+    aged = days.withColumn("age", F.datediff("last", "day")).join(late, "day", "left")
+
+    def by(delay) -> Column:
+        return F.sum(F.when(F.col("delay") <= delay, F.col("n")).otherwise(0))
+
+    # One row from here on: for each delay, how much later counts exceed earlier ones.
+    factors = aged.agg(F.array(*[
+        F.coalesce(F.sum(F.when((F.col("age") > k) & (F.col("delay") <= k + 1), F.col("n")))
+                   / F.nullif(F.sum(F.when((F.col("age") > k) & (F.col("delay") <= k), F.col("n"))), F.lit(0)), F.lit(1.0))
+        for k in range(delays)]).alias("factors"))
+    reported = aged.groupBy("day", "age").agg(by(F.col("age")).alias("reported"))
+    growth = F.aggregate(F.slice("factors", F.least("age", F.lit(delays)) + 1, delays), F.lit(1.0), lambda a, f: a * f)
+    return reported.crossJoin(F.broadcast(factors)).select("day", "reported", (F.col("reported") * growth).alias("expected"))

@@ -2,21 +2,22 @@
 
 The raw table is a :class:`~blotter.sources.tables.SnapshotTable`: every load
 writes a new snapshot and never the one it reads, and a snapshot becomes
-visible only once it is completely written.  Only scalars ever reach the
-driver: whether the feed is empty, and the row counts of a run when asked for
-(the table's growth from Parquet metadata counts, the delta's size, and the
-number of target rows with a newer version).
+visible only once it is completely written.  The merge marks in an extra column
+which rows it inserted and updated.  Only scalars ever reach the driver: whether
+the feed is empty, and the row counts of a run when asked for.
 """
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from blotter.functions.dates import feed_filter_text, whole_seconds
 from blotter.functions.parse import parse_coordinate, parse_feed_timestamp, text_to_flag
-from blotter.operators.merge import CHANGE, INSERTED, UPDATED, matched_updates, upsert
+from blotter.operators.merge import CHANGE, INSERTED, UPDATED, upsert
 from blotter.schemas import DROPPED_REGION_FIELDS, LOADER_FIELDS, RAW_SCHEMA
 from blotter.sources.run_table import RunTable
 from blotter.sources.tables import SnapshotTable, path_exists
@@ -112,39 +113,35 @@ class LoadResult:
     """Outcome of one load run.
 
     ``table`` is the new raw snapshot as read back.  The row counts are
-    computed on first use: rows read from the feed, rows inserted (the growth
-    of the table, since nothing is deleted) and target rows updated.
+    computed on first use: rows read from the feed, and the rows inserted and
+    updated, which the merge marked in the snapshot it wrote.
     """
 
     def __init__(self, mode: str, table: DataFrame | None, version: int | None,
-                 read: DataFrame | None = None, previous: DataFrame | None = None,
-                 updates: DataFrame | None = None):
+                 read: DataFrame | None = None):
         self.mode = mode
-        self.table = table
+        self.table = None if table is None else table.drop(CHANGE)
         self.version = version
         self._read = read
-        self._previous = previous
-        self._updates = updates
-        self._counts: dict[str, int] = {}
-
-    def _count(self, name: str, df: DataFrame | None) -> int:
-        if name not in self._counts:
-            self._counts[name] = 0 if df is None else df.count()
-        return self._counts[name]
+        self._marked = table
 
-    @property
+    @cached_property
     def rows_read(self) -> int:
-        return self._count("read", self._read)
+        return 0 if self._read is None else self._read.count()
+
+    @cached_property
+    def _changes(self) -> dict[str, int]:
+        if self._marked is None or CHANGE not in self._marked.columns or self._read is None:
+            return {}
+        return {r[CHANGE]: r["count"] for r in self._marked.groupBy(CHANGE).count().collect()}
 
     @property
     def rows_inserted(self) -> int:
-        if self.mode == "full":
-            return self.rows_read
-        return self._count("new", self.table) - self._count("old", self._previous)
+        return self.rows_read if self.mode == "full" else self._changes.get(INSERTED, 0)
 
     @property
     def rows_updated(self) -> int:
-        return self._count("updated", self._updates)
+        return self._changes.get(UPDATED, 0)
 
 
 def _empty_feed_result(target: SnapshotTable, mode: str) -> LoadResult:
@@ -174,18 +171,16 @@ def incremental_load(
     """
     received = SnapshotTable(target.spark, f"{target.root}_received")
     delta = received.write(to_raw(changed_since(prepared, watermark_value(current))))
-    table = target.write(upsert(current, delta), version)
-    return LoadResult(
-        "incremental", table, target.latest_version(), read=delta, previous=current,
-        updates=matched_updates(current, delta),
-    )
+    table = target.write(upsert(current, delta, mark=True), version)
+    return LoadResult("incremental", table, target.latest_version(), read=delta)
 
 
-def load_runs(feed: DataFrame, table: RunTable, log: SnapshotTable) -> DataFrame:
+def load_runs(feed: DataFrame, table: RunTable, log: SnapshotTable, keep: int | None = None) -> DataFrame:
     """Load every feed run not loaded yet, in run order; returns the table after the last.
 
     Each run takes its cursor from the table the run before left.  The log gets the
-    cursor and the rows processed of each run.
+    cursor and the rows processed of each run.  With ``keep``, older snapshots
+    expire after each load; a load that fails removes nothing.
     """
     loaded = table.versions()
     for run_id in sorted(r[0] for r in feed.select("run_id").distinct().collect()):
@@ -196,9 +191,22 @@ def load_runs(feed: DataFrame, table: RunTable, log: SnapshotTable) -> DataFrame
             table.commit(run_id, to_raw(changed_since(run, cursor)))
             log.write(table.rows_processed(run_id).select(
                 F.lit(run_id).alias("run_id"), cursor.alias("cursor"), "*"), run_id)
+            if keep is not None:
+                table.expire(keep)
     return table.read()
 
 
+def snapshot_summary(table: RunTable) -> DataFrame:
+    """One row per snapshot there is: its rows, newest update time and whether a reader holds it."""
+    spark, held = table.spark, table.in_use()
+    found = spark.createDataFrame([], "run_id long, table_rows long, newest_updated_on timestamp_ntz, in_use boolean")
+    for run_id in table.snapshots():
+        found = found.unionByName(table.read(run_id).agg(
+            F.lit(run_id).cast("long").alias("run_id"), F.count("*").alias("table_rows"),
+            F.max("updated_on").alias("newest_updated_on"), F.lit(run_id in held).alias("in_use")))
+    return found
+
+
 def reconcile(table: DataFrame, latest: DataFrame) -> DataFrame:
     """Incidents that a raw table lacks, repeats or holds with another update time than the newest known."""
     held = table.where(F.col("id").isNotNull()).groupBy(F.col("id").alias("crime_id")).agg(
@@ -220,7 +228,7 @@ def read_current(spark: SparkSession, path: str) -> DataFrame | None:
     current = spark.read.parquet(path)
     if current.isEmpty():
         return None
-    return current
+    return current.drop(CHANGE)
 
 
 def current_table(

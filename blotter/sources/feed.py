@@ -10,17 +10,10 @@ page count comes from the feed's row count; one extra task checks that no
 record lies past it.
 
 A fetcher is named by an import path and built on the executors from JSON
-arguments, so no client object has to be shipped from the driver:
+arguments, so no client object has to be shipped from the driver.
+:class:`HttpFeedFetcher` speaks the feed's HTTP query interface.
 
-* :class:`HttpFeedFetcher` speaks the feed's HTTP query interface.
-* :class:`MirrorFeedFetcher` serves pages from a folder written by
-  :func:`write_feed_mirror` (pages as JSON lines, one folder per page), for
-  replays and backfills without the network, read through Arrow's file
-  systems (local, shared mounts, object stores).
-
-``number_pages`` assigns every record its page with a distributed row
-numbering (a range-partitioned sort, per-partition counts and their running
-offsets), never a single-partition window.
+Landed pages are read by ``read_pages`` with Spark's own JSON reader.
 """
 
 from __future__ import annotations
@@ -34,18 +27,16 @@ import urllib.parse
 import urllib.request
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 from pyspark.sql.datasource import DataSource, DataSourceReader, InputPartition
 
 from blotter.config import ship_package
 from blotter.schemas import FEED_RECORD_SCHEMA
+from blotter.sources.paging import PAGE_ORDER, PAGE_SIZE
 
-PAGE_SIZE = 20_000
 # Waits between the attempts of one page: five attempts in all.
 RETRY_WAITS = (1, 2, 4, 8)
-PAGE_ORDER = ("case_number", "id")
 
 FEED_PAGE_SCHEMA = T.StructType(
     FEED_RECORD_SCHEMA.fields + [T.StructField("page_offset", T.LongType())])
@@ -97,56 +88,6 @@ class HttpFeedFetcher:
         return self._get(params)
 
 
-class MirrorFeedFetcher:
-    """Pages from a folder of page folders ``page_offset=<n>`` holding JSON lines.
-
-    Files are read through Arrow's file systems, so the folder may be local,
-    on a shared mount, or on an object store Arrow supports.  A mirror holds the
-    whole feed in pages of one size, so it serves no filter and no other size.
-    """
-
-    def __init__(self, folder: str):
-        self.folder = folder
-
-    def _fs(self):
-        from pyarrow import fs
-
-        uri = self.folder if "://" in self.folder else "file://" + self.folder.removeprefix("file:")
-        return fs.FileSystem.from_uri(uri)
-
-    def _about(self) -> dict:
-        filesystem, root = self._fs()
-        with filesystem.open_input_stream(f"{root}/_count.json") as fh:
-            return json.loads(fh.read().decode("utf-8"))
-
-    def count(self, where: str | None) -> int:
-        if where:
-            raise FeedPageError("a mirror serves the whole feed only; filter the records after reading")
-        return int(self._about()["rows"])
-
-    def fetch(self, offset: int, limit: int, where: str | None) -> list[dict]:
-        from pyarrow import fs
-
-        try:
-            page_size = self._about()["page_size"]
-            if where or limit != page_size:
-                raise FeedPageError(f"this mirror serves unfiltered pages of {page_size} records only")
-            filesystem, root = self._fs()
-            page_dir = f"{root}/page_offset={offset}"
-            if filesystem.get_file_info(page_dir).type != fs.FileType.Directory:
-                return []
-            records = []
-            infos = filesystem.get_file_info(fs.FileSelector(page_dir))
-            for info in sorted(infos, key=lambda i: i.path):
-                if info.path.endswith(".json"):
-                    with filesystem.open_input_stream(info.path) as fh:
-                        text = fh.read().decode("utf-8")
-                    records.extend(json.loads(line) for line in text.split("\n") if line.strip())
-            return records
-        except OSError as err:
-            raise TransientFeedError(str(err)) from err
-
-
 def build_fetcher(spec: str, args: dict):
     """Instantiate ``module:Class`` with keyword arguments."""
     module_name, _, class_name = spec.partition(":")
@@ -274,47 +215,3 @@ def read_pages(spark: SparkSession, path: str) -> DataFrame:
     Absent keys read as NULL; every field stays text.
     """
     return spark.read.schema(FEED_RECORD_SCHEMA).option("multiLine", True).json(path)
-
-
-# ------------------------------------------------------------------ paging
-
-
-def number_pages(
-    df: DataFrame, order: Sequence[str] = PAGE_ORDER, page_size: int = PAGE_SIZE,
-    column: str = "page_offset",
-) -> DataFrame:
-    """Add the offset of the page each record falls on when ordered by ``order``.
-
-    Record n (from 0, NULLs first, as text) lies on page 20000 * floor(n / 20000).
-    The sort is range-partitioned; its output is checkpointed so the numbering
-    and the per-partition counts see the same order, then each row's number is
-    its partition's running offset plus its position inside the partition.
-    """
-    keys: list[Column] = [F.col(c).asc_nulls_first() for c in order]
-    ordered = (
-        df.orderBy(*keys)
-        .withColumn("_part", F.spark_partition_id())
-        .withColumn("_mid", F.monotonically_increasing_id())
-        .checkpoint()
-    )
-    sizes = ordered.groupBy("_part").agg(F.count(F.lit(1)).alias("_rows"))
-    running = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    starts = sizes.select(
-        "_part", F.coalesce(F.sum("_rows").over(running), F.lit(0)).alias("_start"))
-    position = F.col("_mid") - F.shiftleft(F.col("_part").cast("long"), 33)
-    numbered = ordered.join(F.broadcast(starts), "_part").withColumn(
-        "_n", F.col("_start") + position)
-    return numbered.withColumn(
-        column, (F.floor(F.col("_n") / page_size) * page_size).cast("long")
-    ).drop("_part", "_mid", "_start", "_n")
-
-
-def write_feed_mirror(records: DataFrame, folder: str, page_size: int = PAGE_SIZE) -> str:
-    """Publish records as a paged mirror of the feed that :class:`MirrorFeedFetcher` serves."""
-    paged = number_pages(records.select(*FEED_RECORD_SCHEMA.fieldNames()), page_size=page_size)
-    paged.write.mode("overwrite").partitionBy("page_offset").json(folder)
-    total = records.count()
-    filesystem, root = MirrorFeedFetcher(folder)._fs()
-    with filesystem.open_output_stream(f"{root}/_count.json") as fh:
-        fh.write(json.dumps({"rows": total, "page_size": page_size}).encode("utf-8"))
-    return folder

@@ -34,8 +34,20 @@ def path_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(hpath))
 
 
+def list_names(spark: SparkSession, path: str) -> list[str]:
+    """Names of the files and folders in a folder; none if there is no such folder."""
+    fs, hpath = _hadoop_path(spark, path)
+    return [status.getPath().getName() for status in fs.listStatus(hpath)] if fs.exists(hpath) else []
+
+
+def touch(spark: SparkSession, path: str) -> None:
+    """Make an empty file."""
+    fs, hpath = _hadoop_path(spark, path)
+    fs.create(hpath, True).close()
+
+
 def remove(spark: SparkSession, path: str) -> None:
-    """Remove a table that the same run has written and no longer needs."""
+    """Remove what the same run has written and no longer needs."""
     fs, hpath = _hadoop_path(spark, path)
     fs.delete(hpath, True)
 

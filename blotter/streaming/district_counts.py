@@ -1,91 +1,42 @@
-"""Streaming incident counts per police district and incident day, kept current
-as corrections arrive.
+"""Incidents per police district and incident day, kept current by a stream of corrections.
 
-A streaming aggregate keeps, per incident id, the version with the greatest
-update time (ties to the later run, then the later page, then the greater place
-and day).  After each micro-batch the incidents are counted per district and day
-from those versions, and the counts are committed as a snapshot named after the
-batch.  A batch replayed after a restart runs again, so that its state is
-committed, but its snapshot stays as it is.  There is no event-time watermark:
-an incident of any age may change.
+An incident counts by its version with the greatest update time (ties to the
+later run, then the later page, then the greater district and day).
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from blotter.functions.dates import calendar_date, epoch_micros
 from blotter.functions.parse import parse_feed_timestamp
-from blotter.sources.tables import SnapshotTable
+from blotter.streaming.group_changes import CHANGE, ChangeTable, run_stream
 from blotter.streaming.source import feed_stream
 
-# State grows with the number of incidents ever seen, so unless the session
-# chose a state store, keep it in RocksDB (off-heap and on local disk, with
-# only changes written at each commit) rather than in executor memory.
-STATE_STORE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
+GROUPS = ["police_district", "day"]
 
 
-def latest_versions(feed: DataFrame) -> DataFrame:
-    """The newest version of each incident: ``id`` and ``latest``; unusable rows dropped."""
+def feed_versions(feed: DataFrame) -> DataFrame:
+    """The versions that feed records stand for; records without id or update time are none."""
     updated = parse_feed_timestamp(F.col("updated_on"))
-    version = F.struct(
-        epoch_micros(updated).alias("version"), "run_id", "page_offset",
+    return feed.where(F.col("id").isNotNull() & updated.isNotNull()).select(
+        "id", epoch_micros(updated).alias("version"), "run_id", "page_offset",
         F.col("district").alias("police_district"),
         calendar_date(parse_feed_timestamp(F.col("date"))).alias("day"))
-    return (feed.where(F.col("id").isNotNull() & updated.isNotNull())
-            .groupBy("id").agg(F.max(version).alias("latest")))
-
-
-def count_incidents(latest: DataFrame) -> DataFrame:
-    """Incidents per police district and day."""
-    return latest.groupBy("latest.police_district", "latest.day").agg(F.count("*").alias("incidents"))
-
-
-def stream_counts(
-    latest: DataFrame, count: Callable[[DataFrame], DataFrame], table_root: str, checkpoint: str
-) -> SnapshotTable:
-    """Run a stream of newest versions over every landed file, counting after each batch."""
-    spark = latest.sparkSession
-    table = SnapshotTable(spark, table_root)
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
-        for key, value in STATE_STORE_CONF.items():
-            spark.conf.set(key, value)
-
-    def each_batch(batch: DataFrame, batch_id: int) -> None:
-        if table.has_version(batch_id):
-            batch.write.format("noop").mode("overwrite").save()
-        else:
-            table.write(count(batch), version=batch_id)
-
-    query = (
-        latest.writeStream.foreachBatch(each_batch)
-        .outputMode("complete")
-        .option("checkpointLocation", checkpoint)
-        .trigger(availableNow=True)
-        .start()
-    )
-    query.awaitTermination()
-    return table
 
 
 def stream_district_daily_counts(
     spark: SparkSession, feed_path: str, table_root: str, checkpoint: str,
     max_files: int | None = 1,
-) -> SnapshotTable:
-    """Run the counting stream over every landed file; returns the counts table."""
-    return stream_counts(
-        latest_versions(feed_stream(spark, feed_path, max_files)), count_incidents, table_root, checkpoint)
+) -> ChangeTable:
+    """Run the counting stream over every landed file; returns the table of counts."""
+    return run_stream(feed_versions(feed_stream(spark, feed_path, max_files)), "id", GROUPS, table_root, checkpoint)
 
 
-def latest_counts(spark: SparkSession, table: SnapshotTable) -> DataFrame:
+def latest_counts(spark: SparkSession, table: ChangeTable) -> DataFrame:
     """The current counts, or an empty table when nothing has been counted yet."""
-    if table.exists():
-        return table.read()
-    return spark.createDataFrame([], "police_district string, day date, incidents long")
+    counts = table.read()
+    if counts is None:
+        return spark.createDataFrame([], "police_district string, day date, incidents long")
+    return counts.withColumnRenamed(CHANGE, "incidents")

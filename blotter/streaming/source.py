@@ -11,14 +11,15 @@ from __future__ import annotations
 import posixpath
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 from blotter.schemas import FEED_SCHEMA
 from blotter.sources.tables import _hadoop_path
 
 
-def feed_stream(spark: SparkSession, path: str, max_files: int | None = 1) -> DataFrame:
-    """Stream the feed records landed at ``path`` (a folder, or one Parquet file)."""
-    reader = spark.readStream.schema(FEED_SCHEMA)
+def table_stream(spark: SparkSession, path: str, schema: StructType, max_files: int | None = None) -> DataFrame:
+    """Stream the rows that land at ``path`` (a folder, or one Parquet file)."""
+    reader = spark.readStream.schema(schema)
     if max_files:
         reader = reader.option("maxFilesPerTrigger", max_files)
     fs, hpath = _hadoop_path(spark, path)
@@ -26,3 +27,8 @@ def feed_stream(spark: SparkSession, path: str, max_files: int | None = 1) -> Da
         folder, name = posixpath.split(path.rstrip("/"))
         return reader.option("pathGlobFilter", name).parquet(folder)
     return reader.parquet(path)
+
+
+def feed_stream(spark: SparkSession, path: str, max_files: int | None = 1) -> DataFrame:
+    """Stream the feed records landed at ``path``."""
+    return table_stream(spark, path, FEED_SCHEMA, max_files)

@@ -26,6 +26,8 @@ def _norm(value):
         if math.isnan(value):
             return "NaN"
         return float(f"{value:.10g}")
+    if isinstance(value, dict):
+        return tuple(value.values())
     if isinstance(value, list):
         return tuple(_norm(v) for v in value)
     if hasattr(value, "tzinfo") and getattr(value, "tzinfo", None) is not None:

@@ -8,11 +8,12 @@ import io
 import json
 import os
 import tempfile
+from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.sources import feed
+from blotter.sources import feed, paging
 
 
 def _records(n):
@@ -24,21 +25,45 @@ def _records(n):
     ]
 
 
-def _mirror(spark, records, page_size):
-    folder = tempfile.mkdtemp(prefix="mirror-")
-    df = spark.createDataFrame([{**{f: None for f in feed.FEED_RECORD_SCHEMA.fieldNames() if f != "location"}, **r}
-                                for r in records],
-                               schema=feed.T.StructType([f for f in feed.FEED_RECORD_SCHEMA.fields
-                                                         if f.name != "location"]))
-    df = df.withColumn("location", F.lit(None).cast(feed.FEED_RECORD_SCHEMA["location"].dataType))
-    return feed.write_feed_mirror(df, folder, page_size=page_size)
+# A feed, made up for the test, that serves all records of one file in pages.
+FILE_FEED = """
+import json
+
+class FileFeed:
+    def __init__(self, path):
+        self.path = path
+
+    def records(self, where):
+        since = where.split("'")[1] if where else ""
+        with open(self.path) as fh:
+            found = [r for r in map(json.loads, fh) if (r.get("updated_on") or "") >= since]
+        return sorted(found, key=lambda r: (r.get("case_number") or "", r.get("id") or ""))
+
+    def count(self, where):
+        return len(self.records(where))
+
+    def fetch(self, offset, limit, where):
+        return self.records(where)[offset:offset + limit]
+"""
+
 
+@pytest.fixture
+def served(spark, tmp_path, monkeypatch):
+    """Writes records into the made-up feed's file; returns the arguments to read it with."""
+    (tmp_path / "file_feed.py").write_text(FILE_FEED)
+    monkeypatch.syspath_prepend(tmp_path)
+    spark.sparkContext.addPyFile(str(tmp_path / "file_feed.py"))
+
+    def serve(lines):
+        (tmp_path / "feed.json").write_text("".join(line + "\n" for line in lines))
+        return "file_feed:FileFeed", {"path": str(tmp_path / "feed.json")}
+
+    return serve
 
-def test_pages_are_read_in_parallel_each_record_once(spark):
+
+def test_pages_are_read_in_parallel_each_record_once(spark, served):
     records = _records(45)
-    folder = _mirror(spark, records, page_size=20)
-    df = feed.read_feed(spark, "blotter.sources.feed:MirrorFeedFetcher", {"folder": folder},
-                        page_size=20)
+    df = feed.read_feed(spark, *served(map(json.dumps, records)), page_size=20)
     assert df.rdd.getNumPartitions() == 4  # three pages and the check past the end
     rows = df.collect()
     assert sorted(r["id"] for r in rows) == sorted(r["id"] for r in records)
@@ -50,10 +75,8 @@ def test_pages_are_read_in_parallel_each_record_once(spark):
     assert max(by_page[0]) <= min(by_page[20]) and max(by_page[20]) <= min(by_page[40])
 
 
-def test_records_past_the_expected_count_fail_the_job(spark):
-    folder = _mirror(spark, _records(45), page_size=20)
-    df = feed.read_feed(spark, "blotter.sources.feed:MirrorFeedFetcher", {"folder": folder},
-                        total_rows=30, page_size=20)
+def test_records_past_the_expected_count_fail_the_job(spark, served):
+    df = feed.read_feed(spark, *served(map(json.dumps, _records(45))), total_rows=30, page_size=20)
     with pytest.raises(Exception, match="past the expected"):
         df.collect()
 
@@ -88,7 +111,7 @@ def test_page_failing_every_attempt_raises_after_five():
 def test_number_pages_agrees_with_a_plain_sort(spark):
     rows = [(f"C{(i * 7919) % 1000:04d}" if i % 13 else None, str(i)) for i in range(1000)]
     df = spark.createDataFrame(rows, "case_number string, id string").repartition(7)
-    paged = feed.number_pages(df, page_size=64).collect()
+    paged = paging.number_pages(df, page_size=64).collect()
     expected = sorted(rows, key=lambda r: ((r[0] is not None, r[0] or ""), r[1]))
     page_of = {r[1]: 64 * (n // 64) for n, r in enumerate(expected)}
     assert {r["id"]: r["page_offset"] for r in paged} == page_of
@@ -104,15 +127,9 @@ def test_read_pages_reads_arrays_with_absent_keys(spark):
     assert got == {"1": ("HX1", "true"), "2": (None, None)}
 
 
-def test_incomplete_pages_fail_the_job(spark):
-    folder = _mirror(spark, _records(45), page_size=20)
-    reader = "blotter.sources.feed:MirrorFeedFetcher"
+def test_incomplete_pages_fail_the_job(spark, served):
     with pytest.raises(Exception, match="holds 5 records, not 20"):
-        feed.read_feed(spark, reader, {"folder": folder}, total_rows=60, page_size=20).collect()
-    with pytest.raises(Exception, match="pages of 20 records only"):
-        feed.read_feed(spark, reader, {"folder": folder}, page_size=10).collect()
-    with pytest.raises(feed.FeedPageError, match="whole feed only"):
-        feed.read_feed(spark, reader, {"folder": folder}, since="updated_on >= '2024'", page_size=20)
+        feed.read_feed(spark, *served(map(json.dumps, _records(45))), total_rows=60, page_size=20).collect()
 
 
 def test_a_truncated_response_is_worth_a_retry(monkeypatch):
@@ -125,44 +142,38 @@ def test_a_truncated_response_is_worth_a_retry(monkeypatch):
         feed.HttpFeedFetcher("http://feed.invalid").fetch(0, 20, None)
 
 
-# A feed, made up for the test, that keeps all records in one file and applies the cursor.
-CURSOR_FEED = """
-import json
-
-class CursorFeed:
-    def __init__(self, path):
-        self.path = path
-
-    def records(self, where):
-        since = where.split("'")[1] if where else ""
-        with open(self.path) as fh:
-            found = [r for r in map(json.loads, fh) if (r.get("updated_on") or "") >= since]
-        return sorted(found, key=lambda r: (r.get("case_number") or "", r.get("id") or ""))
-
-    def count(self, where):
-        return len(self.records(where))
-
-    def fetch(self, offset, limit, where):
-        return self.records(where)[offset:offset + limit]
-"""
-
-
-def test_refresh_continues_from_the_last_refresh(spark, sf0001, tmp_path, monkeypatch):
+def test_refresh_continues_from_the_last_refresh(spark, sf0001, tmp_path, served):
     from blotter.plans import ingest, refresh
 
-    (tmp_path / "cursor_feed.py").write_text(CURSOR_FEED)
-    monkeypatch.syspath_prepend(tmp_path)
-    spark.sparkContext.addPyFile(str(tmp_path / "cursor_feed.py"))
     records = spark.read.parquet(f"{sf0001}/crime_feed.parquet")
     runs = sorted(r[0] for r in records.select("run_id").distinct().collect())
     rules, root = spark.read.parquet(f"{sf0001}/check_rules.parquet"), str(tmp_path / "refresh")
     cursors = []
     for day in (10, 20):
         known = records.where(F.col("run_id") <= runs[day]).drop("run_id", "page_offset", "fetched_at")
-        (tmp_path / "feed.json").write_text("".join(r + "\n" for r in known.toJSON().collect()))
-        result = refresh.refresh_from_feed(spark, f"{sf0001}/crime_info.parquet", "cursor_feed:CursorFeed",
-                                           {"path": str(tmp_path / "feed.json")}, rules, root)
+        result = refresh.refresh_from_feed(
+            spark, f"{sf0001}/crime_info.parquet", *served(known.toJSON().collect()), rules, root)
         assert result.load.mode == "incremental" and result.load.rows_read > 0 and result.report.count() == 45
         cursors.append(ingest.feed_filter(result.load.table))
     assert "2026-12-01" < cursors[0].split("'")[1] < cursors[1].split("'")[1]
     assert result.load.rows_read < known.count() / 1.5
+
+
+def test_arrivals_move_no_record_to_another_page(spark):
+    def pages(rows, starts):
+        df = spark.createDataFrame(rows, "case_number string, id string").repartition(5)
+        return Counter(map(tuple, paging.key_pages(df, starts).collect()))
+
+    # Made-up keys, many of them equal, some null.
+    rows = [(f"C{(i * 7919) % 90:03d}" if i % 13 else None, str(i % 40) if i % 7 else None) for i in range(600)]
+    starts = paging.page_starts(spark.createDataFrame(rows, "case_number string, id string"), page_size=50)
+    arrivals = [("C0", None), (None, None), ("Z", "1"), ("C045", "5"), ("C045", "5")]
+    before, after = pages(rows, starts), pages(rows + arrivals, starts)
+    assert not before - after and (after - before).total() == len(arrivals)
+
+    def key(row):
+        return tuple((v is not None, v or "") for v in row)
+
+    bounds = sorted({key(row) for row in sorted(rows, key=key)[::50]})
+    for *row, page in after.elements():
+        assert page == max(0, sum(start <= key(row) for start in bounds) - 1)

@@ -16,6 +16,7 @@ from blotter.plans import ingest
 from blotter.schemas import RAW_COLUMNS
 from blotter.sources.run_table import RunTable
 from blotter.streaming import chunked_load, district_counts, quarantine
+from blotter.streaming.group_changes import ChangeTable
 
 
 def _key(value):
@@ -120,6 +121,25 @@ def test_replayed_batch_is_applied_once(spark, sf0001, landed):
     assert _bag(_rows(table.read())) == before
 
 
+def district_day_counts(feed):
+    """Incidents per district and day by their newest versions, counted in plain Python."""
+    newest = {}
+    for r in district_counts.feed_versions(feed).collect():
+        rank = tuple(_key(v) for v in r[1:])
+        newest[r["id"]] = max(newest.get(r["id"], (rank, r)), (rank, r), key=lambda found: found[0])
+    counts = Counter((r["police_district"], r["day"]) for _, r in newest.values())
+    return Counter((*group, n) for group, n in counts.items())
+
+
+def test_totals_replace_old_differences(spark, tmp_path):
+    table = ChangeTable(spark, str(tmp_path), ["place"], fold_every=2)
+    for batch, moves in enumerate([[("a", 3), (None, 1)], [("a", -3), ("b", 3)], [("b", 1)]]):
+        for _ in range(2):  # the second time is a replay
+            table.add(spark.createDataFrame(moves, "place string, change long"), batch)
+    assert table.totals.versions() == [1]
+    assert {tuple(r) for r in table.read().collect()} == {("b", 4), (None, 1)}
+
+
 def test_district_counts_survive_restart(spark, sf0001, landed):
     feed, runs, _ = landed
     folder = tempfile.mkdtemp(prefix="landed-")
@@ -133,11 +153,12 @@ def test_district_counts_survive_restart(spark, sf0001, landed):
         spark, folder, f"{other}/c", f"{other}/ck", max_files=None)
     got = Counter(tuple(r) for r in resumed.read().collect())
     assert got == Counter(tuple(r) for r in straight.read().collect())
-    latest = feed.where(F.col("run_id").isin(runs[:6]))
-    assert sum(got.values()) > 0
-    total = sum(r[2] for r in resumed.read().collect())
-    distinct_ids = district_counts.latest_versions(latest).count()
-    assert total == distinct_ids
+    assert got == district_day_counts(feed.where(F.col("run_id").isin(runs[:6])))
+    # A later batch writes differences only: at most two rows for each of its incidents.
+    changes = resumed.changes
+    for version, run in zip(changes.versions()[1:], runs[1:6]):
+        touched = feed.where(F.col("run_id") == run).select("id").distinct().count()
+        assert changes.read(version).count() <= 2 * touched
 
 
 def test_quarantine_rows_land_once(spark, sf0001, landed):
@@ -192,23 +213,4 @@ def test_district_counts_replay_a_batch_that_was_not_committed(spark, sf0001, la
         os.remove(f"{root}/ck/commits/{name}")
     _land(feed, folder, runs[1:3])
     district_counts.stream_district_daily_counts(spark, folder, f"{root}/c", f"{root}/ck")
-    expected = district_counts.count_incidents(
-        district_counts.latest_versions(feed.where(F.col("run_id").isin(runs[:3]))))
-    assert Counter(map(tuple, table.read().collect())) == Counter(map(tuple, expected.collect()))
-
-
-def test_a_commit_writes_only_the_keys_of_its_run(spark, sf0001, landed):
-    feed, runs, _ = landed
-    raw = spark.read.parquet(f"{sf0001}/crime_info.parquet")
-    root = tempfile.mkdtemp(prefix="runs-")
-    table = RunTable(spark, root, lambda: raw, full_every=3)
-    chunked_load.apply_runs(feed.where(F.col("run_id").isin(runs[:4])), table)
-    for run in runs[:4]:
-        keys = {r[0] for r in feed.where(F.col("run_id") == run).select("case_number").collect()}
-        assert {r[0] for r in table.changes.read(run).select("case_number").collect()} <= keys
-    # The full table written after the third run changes nothing for readers.
-    assert table.full.versions() == [runs[2]]
-    plain = RunTable(spark, root, lambda: raw)
-    plain.full.root += "-none"
-    for run in runs[1:4]:
-        assert _bag(_rows(table.read(run))) == _bag(_rows(plain.read(run)))
+    assert Counter(map(tuple, table.read().collect())) == district_day_counts(feed.where(F.col("run_id").isin(runs[:3])))
