@@ -18,6 +18,8 @@ from blotter.operators import merge, quality
 from blotter.plans import (
     breakdowns,
     change_points,
+    column_drift,
+    dependencies,
     duplicates,
     feed_audit,
     history,
@@ -501,6 +503,22 @@ def near_duplicate_incidents(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.near_duplicate_incidents(read_input(spark, data_dir, "crime_info"))
 
 
+def duplicate_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every record ID with the group of IDs that probably describe the same incident."""
+    return duplicates.duplicate_incident_groups(read_input(spark, data_dir, "crime_info"))
+
+
+def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Raw columns that one or two others determine, with the rows that disagree, as proposals for rules."""
+    return dependencies.column_dependencies(read_input(spark, data_dir, "crime_info"))
+
+
+def feed_column_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the values of every feed column shifted in each run from those of all earlier runs."""
+    profiles = SnapshotTable(spark, table_root(spark, data_dir, "column_profiles"))
+    return column_drift.drift(column_drift.save(profiles, column_drift.profile(read_feed_table(spark, data_dir))))
+
+
 # ---------------------------------------------------------------- streams
 
 

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from blotter.functions.dates import seconds_between
 from blotter.functions.text import normalize_text
+from blotter.operators.components import connected
 
 
 def near_duplicate_incidents(raw: DataFrame, minutes: int = 10) -> DataFrame:
@@ -53,3 +54,20 @@ def near_duplicate_incidents(raw: DataFrame, minutes: int = 10) -> DataFrame:
     return close.groupBy("id_a", "id_b").agg(
         F.min(F.struct("minutes_apart", "block", "crime_type")).alias("_m")
     ).select("id_a", "id_b", "_m.block", "_m.crime_type", "_m.minutes_apart")
+
+
+def duplicate_incident_groups(raw: DataFrame) -> DataFrame:
+    """Every distinct ID with its group: IDs joined by a shared case number or as probable double entries.
+
+    ``group_id`` is the smallest ID of the group as text.  The IDs of one case are all
+    linked to its smallest, so a case with many IDs needs no pairs among them.
+    """
+    ids = raw.where(F.col("id").isNotNull()).select(F.col("id").alias("crime_id")).distinct()
+    cases = raw.dropna(subset=["id", "case_number"]).select("id", "case_number").distinct()
+    smallest = cases.groupBy("case_number").agg(F.min("id").alias("b"))
+    links = cases.join(smallest, "case_number").select(F.col("id").alias("a"), "b").unionByName(
+        near_duplicate_incidents(raw).select(F.col("id_a").alias("a"), F.col("id_b").alias("b")))
+    linked = connected(links).withColumnRenamed("node", "crime_id")
+    groups = linked.groupBy("root").agg(F.min("crime_id").alias("group_id"), F.count("*").alias("group_size"))
+    return ids.join(linked.join(groups, "root"), "crime_id", "left").select(
+        "crime_id", F.coalesce("group_id", "crime_id").alias("group_id"), F.coalesce("group_size", F.lit(1)).alias("group_size"))
