@@ -14,7 +14,8 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from blotter.llm import chat_format, components, decontamination, language_model, packing, simhash, topk_search, toxicity
+from blotter.llm import chat_format, decontamination, language_model, packing, simhash, topk_search, toxicity
+from blotter.operators import components
 
 DOCS = "doc_id long, text string, row string, key string"
 
