@@ -3,11 +3,12 @@
 The model has a fixed vocabulary, that of an existing tokenizer.  A text is a
 sequence of words and an end, and a word is any sequence of pieces that spells
 it.  Its probability is the sum over all its segmentations, found by a forward
-recursion in log space over the lattice of pieces.  Pieces are weighted by the
-number of distinct training words in which the tokenizer uses them.  Single
-bytes are pieces too, so no word is impossible.  A word seen in training has one
-more segmentation, itself; its count, less a discount, is that one's weight, and
-the discounts together are what the other segmentations share.
+recursion in log space over the lattice of pieces.  Single bytes are pieces too, so
+no word is impossible.
+
+The vocabulary comes without probabilities, so the pieces are weighted by how often
+the training text uses them: first as the tokenizer cuts the words, then, by
+expectation-maximisation, as all their segmentations do.
 
 For comparison, ``base_score`` is the log probability under smoothed counts of
 whole words.
@@ -21,8 +22,8 @@ texts that hold them.  A null text is only an end.
 from __future__ import annotations
 
 import math
-from collections import Counter
-from collections.abc import Iterator
+from collections import Counter, defaultdict
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -37,10 +38,12 @@ from blotter.llm.tokenizer import tokenizer_path
 FREQUENT_SHARE = 4e-6
 #: Distinct words a task counts before it passes them on.
 COUNTED_WORDS = 200_000
-#: Taken from the count of each word seen, for words not seen.
-DISCOUNT = 0.75
 #: Added to the count of every piece.
 SMOOTHING = 0.1
+#: Rounds of expectation-maximisation; each takes a pass over the distinct words.
+ROUNDS = 1
+#: Uses of pieces are counted in these parts, so that sums don't depend on their order.
+_PARTS_OF_USE = 1024
 _MARK = "▁"  # stands for the space before a word in the vocabulary
 
 
@@ -58,21 +61,21 @@ class Lattice:
         self.table: dict[bytes, float | None] = {p[:i]: None for p in pieces for i in range(1, len(p))}
         self.table.update({piece: math.log(count / total) for piece, count in pieces.items()})
 
-    def log_probability(self, word: bytes) -> float:
-        """Natural logarithm of the word's probability."""
-        spelled = b" " + word
+    def forward(self, spelled: bytes) -> list[float]:
+        """For each place in a spelled word, the log probability of all ways to reach it."""
         size, piece = len(spelled), self.table.get
         reached: list[list[float]] = [[] for _ in range(size + 1)]
         reached[0].append(0.0)
+        sums = []
         for start, paths in enumerate(reached):
             if not paths:
+                sums.append(-math.inf)
                 continue
             here = paths[0]
             if len(paths) > 1:
                 here = max(paths)
                 here += math.log(sum([math.exp(p - here) for p in paths]))
-            if start == size:
-                return here
+            sums.append(here)
             for end in range(start + 1, size + 1):
                 weight = piece(spelled[start:end], 0.0)
                 if weight is None:
@@ -81,7 +84,30 @@ class Lattice:
                     break
                 reached[end].append(here + weight)
             paths.clear()
-        raise ValueError("the vocabulary lacks a byte")
+        return sums
+
+    def log_probability(self, word: bytes) -> float:
+        """Natural logarithm of the word's probability."""
+        return self.forward(b" " + word)[-1]
+
+    def add_uses(self, word: bytes, times: int, uses: dict[bytes, float]) -> None:
+        """Add how often each piece is expected in the segmentations of a word that occurs ``times`` times."""
+        spelled = b" " + word
+        size, piece, forward = len(spelled), self.table.get, self.forward(spelled)
+        onward = [-math.inf] * size + [0.0]  # the log probability of all ways from a place to the end
+        for start in range(size - 1, -1, -1):
+            before, found = forward[start] - forward[size], []
+            for end in range(start + 1, size + 1):
+                weight = piece(spelled[start:end], 0.0)
+                if weight is None:
+                    continue
+                if weight == 0.0:
+                    break
+                found.append(weight + onward[end])
+                uses[spelled[start:end]] += times * math.exp(before + found[-1])
+            best = max(found, default=-math.inf)
+            if best > -math.inf:
+                onward[start] = best + math.log(sum([math.exp(f - best) for f in found]))
 
 
 def load_pieces(name: str) -> tuple[object, list[bytes]]:
@@ -130,30 +156,58 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total")))
 
 
-def count_pieces(counts: DataFrame, vocabulary: str) -> dict[int, int]:
-    """In how many distinct training words the tokenizer uses each piece, repeats included."""
+def _count_uses(counts: DataFrame, uses_of: Callable[[], Callable[[list[bytes], list[int]], dict[bytes, float]]]) -> dict[bytes, float]:
+    """How often training words use each piece.
+
+    ``uses_of`` is called once per task and returns the function that counts the uses
+    in words with their numbers of occurrences.  One row per piece at most is collected.
+    """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, pieces = load_pieces(vocabulary)
-        seen = np.zeros(len(pieces), np.int64)
+        function, total = uses_of(), Counter()
         for part in slices(batches, 4096):
-            found = model.encode([w.decode() for w in part.column(0).to_pylist()], num_threads=1)
-            seen += np.bincount(np.fromiter((i for ids in found for i in ids), np.int64), minlength=len(pieces))
-        used = np.flatnonzero(seen)
-        yield pa.RecordBatch.from_arrays([pa.array(used, pa.int64()), pa.array(seen[used])], ["piece", "n"])
+            for piece, n in function(*(c.to_pylist() for c in part.columns)).items():
+                total[piece] += round(n * _PARTS_OF_USE)
+        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.int64())],
+                                         ["piece", "n"])
+
+    rows = (counts.where("trained > 0").select("word", "trained").mapInArrow(run, "piece binary, n long")
+            .groupBy("piece").agg(F.sum("n").alias("n")).collect())
+    return {bytes(r["piece"]): r["n"] / _PARTS_OF_USE for r in rows}
+
+
+def train_lattice(counts: DataFrame, ends: int, vocabulary: str, rounds: int = ROUNDS) -> Lattice:
+    """The lattice fitted to counted words; the end of a text is the empty piece."""
+    def as_tokenized() -> Callable:
+        model, pieces = load_pieces(vocabulary)
+
+        def uses(words: list[bytes], times: list[int]) -> dict[bytes, float]:
+            found = Counter()
+            for ids, n in zip(model.encode([w.decode() for w in words], num_threads=1), times):
+                for i in ids:
+                    found[pieces[i]] += n
+            return found
+        return uses
+
+    every = sorted({piece for piece in load_pieces(vocabulary)[1] if piece})
+
+    def smoothed(uses: dict[bytes, float]) -> Lattice:
+        return Lattice({b"": ends + SMOOTHING} | {piece: uses.get(piece, 0) + SMOOTHING for piece in every})
 
-    rows = (counts.where("trained > 0").select("word").mapInArrow(run, "piece long, n long")
-            .groupBy("piece").agg(F.sum("n").alias("n")).collect())  # one row per piece at most
-    return {r["piece"]: r["n"] for r in rows}
+    lattice = smoothed(_count_uses(counts, as_tokenized))
+    for _ in range(rounds):
+        sent = counts.sparkSession.sparkContext.broadcast(lattice)  # as large as the vocabulary
 
+        def as_expected() -> Callable:
+            def uses(words: list[bytes], times: list[int]) -> dict[bytes, float]:
+                found = defaultdict(float)
+                for word, n in zip(words, times):
+                    sent.value.add_uses(word, n, found)
+                return found
+            return uses
 
-def train_lattice(counts: DataFrame, vocabulary: str) -> Lattice:
-    """The lattice with smoothed counts; the end of a text is a word, the empty piece."""
-    seen = count_pieces(counts, vocabulary)
-    smoothed = {b"": 1 + SMOOTHING}
-    for i, piece in enumerate(load_pieces(vocabulary)[1]):
-        if piece:
-            smoothed[piece] = smoothed.get(piece, 0.0) + seen.get(i, 0) + SMOOTHING
-    return Lattice(smoothed)
+        lattice = smoothed(_count_uses(counts, as_expected))
+        sent.unpersist()
+    return lattice
 
 
 def score_texts(docs: DataFrame, training: Column, vocabulary: str, key: str = "doc_id",
@@ -175,15 +229,12 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, key: str = "
     known, trained, total = counts.agg(F.count_if(F.col("trained") > 0), F.coalesce(F.sum("trained"), F.lit(0)),
                                        F.coalesce(F.sum("total"), F.lit(0))).first()
     tokens, distinct = trained + ends, known + (ends > 0)
-    lattice = spark.sparkContext.broadcast(train_lattice(counts, vocabulary))
+    lattice = spark.sparkContext.broadcast(train_lattice(counts, ends, vocabulary))
 
     def scores(trained: np.ndarray, spelled: list[float]) -> tuple[np.ndarray, np.ndarray]:
         """Both scores of words, from their counts and the log probabilities of their spellings."""
         base = np.log10((trained + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        with np.errstate(divide="ignore"):
-            whole = np.log(np.maximum(trained - DISCOUNT, 0) / max(tokens, 1))
-        shared = math.log(DISCOUNT * distinct / tokens) if tokens else 0.0
-        return base, np.logaddexp(whole, np.array(spelled, np.float64) + shared) / math.log(10)
+        return base, np.array(spelled, np.float64) / math.log(10)
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = lattice.value

@@ -5,6 +5,7 @@ All texts are made up for the tests.
 
 from __future__ import annotations
 
+import collections
 import itertools
 import math
 import random
@@ -208,6 +209,30 @@ def test_lattice_sums_over_all_segmentations():
     assert math.isfinite(lattice.log_probability(b"ab" * 5000))
 
 
+def test_uses_of_pieces_equal_those_of_listed_segmentations():
+    def listed(word):
+        return [()] if not word else [(p, *rest) for p in pieces if word.startswith(p) for rest in listed(word[len(p):])]
+
+    pieces = {b" ": 3.0, b" a": 2.0, b"a": 4.0, b"ab": 1.0, b"b": 2.0, b"bab": 5.0}
+    lattice, total = language_model.Lattice(pieces), sum(pieces.values())
+    for word in (b"", b"a", b"abab", b"babba"):
+        ways = {way: math.prod(pieces[p] / total for p in way) for way in listed(b" " + word)}
+        uses = collections.defaultdict(float)
+        lattice.add_uses(word, 3, uses)
+        for piece in pieces:
+            expected = 3 * sum(p * way.count(piece) for way, p in ways.items()) / sum(ways.values())
+            assert uses[piece] == pytest.approx(expected)
+
+
+def test_fitting_makes_the_training_text_likelier(spark):
+    rng = random.Random(9)
+    counts = collections.Counter("".join(rng.choices(["the", "re", "in", "er", "ation", "un"], k=3)) for _ in range(2000))
+    df = spark.createDataFrame([(w.encode(), n) for w, n in counts.items()], "word binary, trained long")
+    fitted = [language_model.train_lattice(df, 10, "piece_bpe_32k.model", rounds) for rounds in (0, 1, 3)]
+    scores = [sum(n * lattice.log_probability(w.encode()) for w, n in counts.items()) for lattice in fitted]
+    assert scores == sorted(scores) and scores[0] < scores[2]
+
+
 def test_text_scores(spark):
     rng = random.Random(6)
     texts = ["the cat sat on the mat " + words(rng, 5, 30) for _ in range(80)] + [None, "", "THE cat", "qzxv jkq", "你好"]
