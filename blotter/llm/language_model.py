@@ -22,8 +22,9 @@ texts that hold them.  A null text is only an end.
 from __future__ import annotations
 
 import math
-from collections import Counter, defaultdict
+from collections import Counter
 from collections.abc import Callable, Iterator
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -41,7 +42,9 @@ COUNTED_WORDS = 200_000
 #: Added to the count of every piece.
 SMOOTHING = 0.1
 #: Rounds of expectation-maximisation; each takes a pass over the distinct words.
-ROUNDS = 1
+ROUNDS = 4
+#: Distinct words that go through the lattice together.
+WORDS_AT_ONCE = 4096
 #: Uses of pieces are counted in these parts, so that sums don't depend on their order.
 _PARTS_OF_USE = 1024
 _MARK = "▁"  # stands for the space before a word in the vocabulary
@@ -53,61 +56,83 @@ def words(text: bytes) -> list[bytes]:
 
 
 class Lattice:
-    """Log probabilities of words over all their segmentations."""
+    """Log probabilities of words over all their segmentations.
+
+    ``pieces`` maps each piece to its count.  A space may only be a piece's first
+    byte.  Many words are worked on at once: a step handles the pieces that start at
+    the same place of each word, so time grows with the length of the words.
+    """
 
     def __init__(self, pieces: dict[bytes, float]):
-        total = sum(pieces.values())
-        # Beginnings of pieces are kept as well, to tell when no longer piece can follow.
-        self.table: dict[bytes, float | None] = {p[:i]: None for p in pieces for i in range(1, len(p))}
-        self.table.update({piece: math.log(count / total) for piece, count in pieces.items()})
-
-    def forward(self, spelled: bytes) -> list[float]:
-        """For each place in a spelled word, the log probability of all ways to reach it."""
-        size, piece = len(spelled), self.table.get
-        reached: list[list[float]] = [[] for _ in range(size + 1)]
-        reached[0].append(0.0)
-        sums = []
-        for start, paths in enumerate(reached):
-            if not paths:
-                sums.append(-math.inf)
-                continue
-            here = paths[0]
-            if len(paths) > 1:
-                here = max(paths)
-                here += math.log(sum([math.exp(p - here) for p in paths]))
-            sums.append(here)
-            for end in range(start + 1, size + 1):
-                weight = piece(spelled[start:end], 0.0)
-                if weight is None:
-                    continue
-                if weight == 0.0:
-                    break
-                reached[end].append(here + weight)
-            paths.clear()
-        return sums
-
-    def log_probability(self, word: bytes) -> float:
-        """Natural logarithm of the word's probability."""
-        return self.forward(b" " + word)[-1]
-
-    def add_uses(self, word: bytes, times: int, uses: dict[bytes, float]) -> None:
-        """Add how often each piece is expected in the segmentations of a word that occurs ``times`` times."""
-        spelled = b" " + word
-        size, piece, forward = len(spelled), self.table.get, self.forward(spelled)
-        onward = [-math.inf] * size + [0.0]  # the log probability of all ways from a place to the end
-        for start in range(size - 1, -1, -1):
-            before, found = forward[start] - forward[size], []
-            for end in range(start + 1, size + 1):
-                weight = piece(spelled[start:end], 0.0)
-                if weight is None:
-                    continue
-                if weight == 0.0:
-                    break
-                found.append(weight + onward[end])
-                uses[spelled[start:end]] += times * math.exp(before + found[-1])
-            best = max(found, default=-math.inf)
-            if best > -math.inf:
-                onward[start] = best + math.log(sum([math.exp(f - best) for f in found]))
+        self.pieces = list(pieces)
+        self.weigh(np.array(list(pieces.values()), np.float64))
+        # A tree of the pieces' beginnings.  Those that a longer piece continues come first.
+        nodes = dict.fromkeys([b"", *(p[:i] for p in pieces for i in range(1, len(p)))])
+        inner = len(nodes)
+        nodes.update(dict.fromkeys(pieces))
+        nodes = {beginning: node for node, beginning in enumerate(nodes)}
+        self.following = np.zeros((inner, 256), np.int32)  # 0: no piece goes on like this
+        for beginning, node in nodes.items():
+            if beginning:
+                self.following[nodes[beginning[:-1]], beginning[-1]] = node
+        self.piece_at = np.full(len(nodes), -1, np.int32)
+        self.piece_at[[nodes[p] for p in pieces]] = np.arange(len(pieces))
+
+    def weigh(self, counts: np.ndarray) -> None:
+        """Set the pieces' probabilities from their counts."""
+        self.weights = np.log(counts / counts.sum())
+
+    def _arcs(self, words: list[bytes]) -> tuple[np.ndarray, np.ndarray, list[tuple[np.ndarray, np.ndarray, np.ndarray]]]:
+        """First and last place of each word, and (start, end, piece) of all pieces in them, in steps."""
+        spelled = np.frombuffer(b"".join([b" %b " % word for word in words]), np.uint8)
+        sizes = np.fromiter(map(len, words), np.int64, len(words)) + 2
+        last = np.cumsum(sizes) - 1
+        first = last - sizes + 1
+        starts = np.delete(np.arange(len(spelled)), last)
+        nodes, size, found = self.following[0, spelled[starts]], 1, []
+        while len(starts):
+            pieces = self.piece_at[nodes]
+            ends = pieces >= 0
+            found.append((starts[ends], starts[ends] + size, pieces[ends]))
+            goes_on = nodes < len(self.following)
+            starts, nodes = starts[goes_on], nodes[goes_on]
+            nodes = self.following[nodes, spelled[starts + size]]
+            starts, nodes, size = starts[nodes > 0], nodes[nodes > 0], size + 1
+        start, end, piece = map(np.concatenate, zip(*found))
+        step = (np.arange(len(spelled)) - np.repeat(first, sizes)).astype(np.min_scalar_type(int(sizes.max())))[start]
+        order = np.argsort(step, kind="stable")
+        cuts = np.cumsum(np.bincount(step))[:-1]
+        return first, last, list(zip(*(np.split(column[order], cuts) for column in (start, end, piece))))
+
+    def _forward(self, first: np.ndarray, last: np.ndarray, steps: list) -> np.ndarray:
+        """For each place, the log probability of all ways to reach it from the start of its word."""
+        reached = np.full(last[-1] + 1, -np.inf)
+        reached[first] = 0.0
+        for start, end, piece in steps:  # no two pieces of a step end at the same place
+            reached[end] = np.logaddexp(reached[end], reached[start] + self.weights[piece])
+        return reached
+
+    def log_probabilities(self, words: list[bytes]) -> np.ndarray:
+        """Natural logarithms of the words' probabilities."""
+        if not words:
+            return np.zeros(0)
+        first, last, steps = self._arcs(words)
+        return self._forward(first, last, steps)[last]
+
+    def uses(self, words: list[bytes], times: np.ndarray) -> np.ndarray:
+        """How often each piece is expected in the segmentations of words that occur ``times`` times."""
+        total = np.zeros(len(self.pieces))
+        if not words:
+            return total
+        first, last, steps = self._arcs(words)
+        reached = self._forward(first, last, steps)
+        passed = np.zeros(len(reached))  # how often segmentations are expected to pass a place
+        passed[last] = times
+        for start, end, piece in reversed(steps):
+            shares = passed[end] * np.exp(reached[start] + self.weights[piece] - reached[end])
+            np.add.at(passed, start, shares)
+            np.add.at(total, piece, shares)
+        return total
 
 
 def load_pieces(name: str) -> tuple[object, list[bytes]]:
@@ -156,56 +181,54 @@ def count_words(docs: DataFrame) -> DataFrame:
             .groupBy("word").agg(F.sum("trained").alias("trained"), F.sum("total").alias("total")))
 
 
-def _count_uses(counts: DataFrame, uses_of: Callable[[], Callable[[list[bytes], list[int]], dict[bytes, float]]]) -> dict[bytes, float]:
-    """How often training words use each piece.
+def _count_uses(counts: DataFrame, size: int, uses_of: Callable[[], Callable[[list[bytes], np.ndarray], np.ndarray]]) -> np.ndarray:
+    """How often training words use each of ``size`` pieces.
 
     ``uses_of`` is called once per task and returns the function that counts the uses
     in words with their numbers of occurrences.  One row per piece at most is collected.
     """
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        function, total = uses_of(), Counter()
-        for part in slices(batches, 4096):
-            for piece, n in function(*(c.to_pylist() for c in part.columns)).items():
-                total[piece] += round(n * _PARTS_OF_USE)
-        yield pa.RecordBatch.from_arrays([pa.array(list(total), pa.binary()), pa.array(list(total.values()), pa.int64())],
+        function, total = uses_of(), np.zeros(size)
+        for part in slices(batches, WORDS_AT_ONCE):
+            total += function(part.column(0).to_pylist(), part.column(1).to_numpy())
+        used = np.flatnonzero(total)
+        yield pa.RecordBatch.from_arrays([pa.array(used), pa.array(np.rint(total[used] * _PARTS_OF_USE).astype(np.int64))],
                                          ["piece", "n"])
 
-    rows = (counts.where("trained > 0").select("word", "trained").mapInArrow(run, "piece binary, n long")
+    rows = (counts.where("trained > 0").select("word", "trained").mapInArrow(run, "piece long, n long")
             .groupBy("piece").agg(F.sum("n").alias("n")).collect())
-    return {bytes(r["piece"]): r["n"] / _PARTS_OF_USE for r in rows}
+    uses = np.zeros(size)
+    for row in rows:
+        uses[row["piece"]] = row["n"] / _PARTS_OF_USE
+    return uses
 
 
 def train_lattice(counts: DataFrame, ends: int, vocabulary: str, rounds: int = ROUNDS) -> Lattice:
-    """The lattice fitted to counted words; the end of a text is the empty piece."""
+    """The lattice fitted to counted words; the end of a text is the empty piece, its first."""
+    # Words hold no space and no capital of A-Z, so pieces with them are never used.
+    usable = sorted({p for p in load_pieces(vocabulary)[1] if p and b" " not in p[1:] and p == p.lower()})
+    lattice = Lattice(dict.fromkeys([b"", *usable], 1.0))
+    size = len(lattice.pieces)
+
     def as_tokenized() -> Callable:
         model, pieces = load_pieces(vocabulary)
+        numbers = {piece: i for i, piece in enumerate([b"", *usable])}
+        number = np.array([numbers.get(piece, 0) for piece in pieces])
 
-        def uses(words: list[bytes], times: list[int]) -> dict[bytes, float]:
-            found = Counter()
-            for ids, n in zip(model.encode([w.decode() for w in words], num_threads=1), times):
-                for i in ids:
-                    found[pieces[i]] += n
-            return found
+        def uses(words: list[bytes], times: np.ndarray) -> np.ndarray:
+            ids = model.encode([w.decode() for w in words], num_threads=1)
+            used = np.fromiter(chain.from_iterable(ids), np.int64)
+            return np.bincount(number[used], np.repeat(times, list(map(len, ids))), size)
         return uses
 
-    every = sorted({piece for piece in load_pieces(vocabulary)[1] if piece})
+    def weigh(uses: np.ndarray) -> None:
+        uses[0] = ends
+        lattice.weigh(uses + SMOOTHING)
 
-    def smoothed(uses: dict[bytes, float]) -> Lattice:
-        return Lattice({b"": ends + SMOOTHING} | {piece: uses.get(piece, 0) + SMOOTHING for piece in every})
-
-    lattice = smoothed(_count_uses(counts, as_tokenized))
+    weigh(_count_uses(counts, size, as_tokenized))
     for _ in range(rounds):
         sent = counts.sparkSession.sparkContext.broadcast(lattice)  # as large as the vocabulary
-
-        def as_expected() -> Callable:
-            def uses(words: list[bytes], times: list[int]) -> dict[bytes, float]:
-                found = defaultdict(float)
-                for word, n in zip(words, times):
-                    sent.value.add_uses(word, n, found)
-                return found
-            return uses
-
-        lattice = smoothed(_count_uses(counts, as_expected))
+        weigh(_count_uses(counts, size, lambda: sent.value.uses))
         sent.unpersist()
     return lattice
 
@@ -231,16 +254,16 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, key: str = "
     tokens, distinct = trained + ends, known + (ends > 0)
     lattice = spark.sparkContext.broadcast(train_lattice(counts, ends, vocabulary))
 
-    def scores(trained: np.ndarray, spelled: list[float]) -> tuple[np.ndarray, np.ndarray]:
+    def scores(trained: np.ndarray, spelled: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Both scores of words, from their counts and the log probabilities of their spellings."""
         base = np.log10((trained + 0.5) / (tokens + 0.5 * (distinct + 1)))
-        return base, np.array(spelled, np.float64) / math.log(10)
+        return base, spelled / math.log(10)
 
     def score_words(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         model = lattice.value
-        for part in slices(batches, 4096):
+        for part in slices(batches, WORDS_AT_ONCE):
             found, trained, total = part.columns
-            base, score = scores(trained.to_numpy(), [model.log_probability(w) for w in found.to_pylist()])
+            base, score = scores(trained.to_numpy(), model.log_probabilities(found.to_pylist()))
             yield pa.RecordBatch.from_arrays([found, trained, total, pa.array(base), pa.array(score)],
                                              ["word", "trained", "total", "base", "score"])
 
@@ -250,7 +273,7 @@ def score_texts(docs: DataFrame, training: Column, vocabulary: str, key: str = "
     is_frequent = F.col("total") >= max(1, math.ceil(FREQUENT_SHARE * total))
     frequent = spark.sparkContext.broadcast(
         {bytes(r["word"]): (r["trained"] > 0, r["base"], r["score"]) for r in scored.where(is_frequent).collect()})
-    end = [float(x[0]) for x in scores(np.array([ends]), [lattice.value.table[b""]])]
+    end = [float(x[0]) for x in scores(np.array([ends]), lattice.value.weights[:1])]
 
     def sum_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Sums over the frequent words of each text, and a row for each other word in it.

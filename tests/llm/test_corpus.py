@@ -201,12 +201,12 @@ def all_segmentations(word, pieces):
 def test_lattice_sums_over_all_segmentations():
     pieces = {b" ": 3.0, b" a": 2.0, b"a": 4.0, b"ab": 1.0, b"b": 2.0, b"bab": 5.0}
     lattice, total = language_model.Lattice(pieces), sum(pieces.values())
-    for n in range(5):
-        for letters in itertools.product("ab", repeat=n):
-            word = "".join(letters).encode()
-            expected = all_segmentations(b" " + word, {p: c / total for p, c in pieces.items()})
-            assert math.exp(lattice.log_probability(word)) == pytest.approx(expected)
-    assert math.isfinite(lattice.log_probability(b"ab" * 5000))
+    found = ["".join(letters).encode() for n in range(5) for letters in itertools.product("ab", repeat=n)]
+    expected = [all_segmentations(b" " + word, {p: c / total for p, c in pieces.items()}) for word in found]
+    assert np.exp(lattice.log_probabilities(found)) == pytest.approx(expected)
+    assert [lattice.log_probabilities([word])[0] for word in found] == pytest.approx(np.log(expected))
+    assert np.isfinite(lattice.log_probabilities([b"b", b"ab" * 50_000, b"a"])).all()
+    assert len(lattice.log_probabilities([])) == 0
 
 
 def test_uses_of_pieces_equal_those_of_listed_segmentations():
@@ -215,13 +215,13 @@ def test_uses_of_pieces_equal_those_of_listed_segmentations():
 
     pieces = {b" ": 3.0, b" a": 2.0, b"a": 4.0, b"ab": 1.0, b"b": 2.0, b"bab": 5.0}
     lattice, total = language_model.Lattice(pieces), sum(pieces.values())
-    for word in (b"", b"a", b"abab", b"babba"):
+    times, expected = {b"": 2, b"a": 3, b"abab": 1, b"babba": 5}, np.zeros(len(pieces))
+    for word, n in times.items():
         ways = {way: math.prod(pieces[p] / total for p in way) for way in listed(b" " + word)}
-        uses = collections.defaultdict(float)
-        lattice.add_uses(word, 3, uses)
-        for piece in pieces:
-            expected = 3 * sum(p * way.count(piece) for way, p in ways.items()) / sum(ways.values())
-            assert uses[piece] == pytest.approx(expected)
+        alone = np.array([n * sum(p * way.count(piece) for way, p in ways.items()) / sum(ways.values()) for piece in pieces])
+        assert lattice.uses([word], np.array([n])) == pytest.approx(alone)
+        expected += alone
+    assert lattice.uses(list(times), np.array(list(times.values()))) == pytest.approx(expected)
 
 
 def test_fitting_makes_the_training_text_likelier(spark):
@@ -229,7 +229,7 @@ def test_fitting_makes_the_training_text_likelier(spark):
     counts = collections.Counter("".join(rng.choices(["the", "re", "in", "er", "ation", "un"], k=3)) for _ in range(2000))
     df = spark.createDataFrame([(w.encode(), n) for w, n in counts.items()], "word binary, trained long")
     fitted = [language_model.train_lattice(df, 10, "piece_bpe_32k.model", rounds) for rounds in (0, 1, 3)]
-    scores = [sum(n * lattice.log_probability(w.encode()) for w, n in counts.items()) for lattice in fitted]
+    scores = [lattice.log_probabilities([w.encode() for w in counts]) @ list(counts.values()) for lattice in fitted]
     assert scores == sorted(scores) and scores[0] < scores[2]
 
 
