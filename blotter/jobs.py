@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from blotter.config import new_run_dir, table_root
 from blotter.operators import merge, quality
 from blotter.plans import (
+    area_backfill,
     breakdowns,
     change_points,
     column_drift,
@@ -508,6 +509,11 @@ def duplicate_incident_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     return duplicates.duplicate_incident_groups(read_input(spark, data_dir, "crime_info"))
 
 
+def missing_area_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Incidents without a valid community area, with that of the nearest incident that has one."""
+    return area_backfill.missing_area_backfill(staged_view(spark, data_dir), read_input(spark, data_dir, "community_areas"))
+
+
 def column_dependencies(spark: SparkSession, data_dir: str) -> DataFrame:
     """Raw columns that one or two others determine, with the rows that disagree, as proposals for rules."""
     return dependencies.column_dependencies(read_input(spark, data_dir, "crime_info"))
