@@ -189,6 +189,23 @@ def test_search_equals_brute_force(spark, monkeypatch):
     assert topk_search.top_k(df.where("vec_id < 3"), df.where("vec_id = 0"), 10).count() == 2
 
 
+def test_a_block_of_queries_is_searched_at_once():
+    rng = np.random.default_rng(6)
+    for largest, kind in ((1000, np.float32), (10 ** 6, np.float64), (10 ** 9, np.int64)):
+        queries, vectors = rng.integers(-largest, largest, (6, 9)), rng.integers(-largest, largest, (400, 9))
+        parts = topk_search.products(*topk_search.exact(queries, vectors))
+        scores = queries @ vectors.T
+        assert parts.dtype == kind and (parts.sum(axis=0) == scores).all()
+        tenth = np.sort(scores, axis=1)[:, -10]
+        assert topk_search._sufficient(parts, tenth, 10)[scores >= tenth[:, None]].all()
+        query, entry = np.nonzero(topk_search._listed(parts, tenth, 10))
+        assert (np.bincount(query) >= 10).all() and (np.bincount(query) <= 10 * topk_search.PARTS).all()
+        query, entry = np.nonzero(scores > -largest ** 3)
+        top = topk_search.best(query, scores[query, entry], entry, 10)
+        for i in range(6):
+            assert entry[top[query[top] == i]].tolist() == np.lexsort((np.arange(400), -scores[i]))[:10].tolist()
+
+
 # Language model
 
 
