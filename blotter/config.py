@@ -50,8 +50,8 @@ _SHIPPED: set[str] = set()
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the Python workers of the session's executors.
 
-    Jobs that run Python on executors (the feed data source, the streaming
-    state function) need it there.  A zip of the package is handed to
+    Jobs that run Python on executors (such as the feed data source) need it
+    there.  A zip of the package is handed to
     ``addPyFile`` once per application, as ``--py-files`` would; where the
     package is installed on the cluster this is harmless.
     """

@@ -1,78 +1,72 @@
 """Counting keyed records by group as a stream, by differences.
 
 Each record has one newest version, and that version belongs to a group.  The
-state holds the newest version of every record seen.  When a micro-batch brings a
-newer one that belongs elsewhere, one leaves the old group and one joins the new, and
-only those differences are written: the output of a batch follows its size, not
-that of the table.  The counts are the sums of all differences, which are folded
-into totals now and then.
-
-Differences are stored by micro-batch.  A batch replayed after a restart computes
-the same ones from the same state and finds them stored, so nothing counts twice.
-There is no event-time watermark: a record of any age may change its group.
+versions of every micro-batch are kept, and now and then the newest of every record
+seen is folded out of them.  When a micro-batch brings a newer one that belongs
+elsewhere, one leaves the old group and one joins the new, and only those
+differences are written.  The counts are the sums of all differences, which are
+folded into totals now and then.
+
+Versions and differences are stored by micro-batch.  A batch replayed after a restart
+is compared with the same earlier batches and finds its differences stored, so nothing
+counts twice.  There is no event-time watermark: a record of any age may change its group.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator, Sequence
-from typing import Any
+from collections.abc import Sequence
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
-from pyspark.sql.types import LongType, StructField, StructType
 
-from blotter.config import ship_package
 from blotter.sources.tables import SnapshotTable
 
-# State grows with the number of records ever seen, so unless the session chose a
-# state store, keep it in RocksDB (off-heap and on local disk, with only changes
-# written at each commit) rather than in executor memory.
-STATE_STORE_CONF = {
-    "spark.sql.streaming.stateStore.providerClass":
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
-}
 CHANGE = "change"
 
 
-def _rank(version: Sequence[Any]) -> tuple:
-    """Sorts versions field by field, nulls lowest."""
-    return tuple((value is not None, value if value is not None else 0) for value in version)
+class VersionTable:
+    """The versions of keyed records by micro-batch, and the newest of each record up to some batch.
 
-
-def newest_of(held: tuple | None, versions: Iterator[tuple]) -> tuple | None:
-    """The newest of a record's versions, the one held before included."""
-    found = [version for version in (held, *versions) if version is not None]
-    return max(found, key=_rank, default=None)
-
-
-def differences(versions: DataFrame, key: str, groups: Sequence[str]) -> DataFrame:
-    """A stream of ``groups`` and ``change``, -1 for each record that leaves and 1 for each that joins.
-
-    All columns but ``key`` order the versions of a record, and the greatest is in force.
+    All columns but ``key`` order the versions of a record, nulls lowest, and the greatest is in force.
     """
-    ship_package(versions.sparkSession)
-    names = [name for name in versions.columns if name != key]
-    state_type = StructType([versions.schema[name] for name in names])
-    places = [names.index(group) for group in groups]
-    output = StructType([*(versions.schema[group] for group in groups), StructField(CHANGE, LongType())])
-
-    def update(_: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
-        held = tuple(state.get) if state.exists else None
-        # Whole numbers with nulls would turn into floating-point numbers; inside a struct they stay.
-        newest = newest_of(held, (tuple(v.values()) if isinstance(v, dict) else tuple(v) for b in batches for v in b["version"]))
-        if newest == held:
-            return
-        state.update(newest)
-        left, joined = ([version[i] for i in places] if version else None for version in (held, newest))
-        if left != joined:
-            rows = ([[*left, -1]] if left else []) + [[*joined, 1]]
-            yield pd.DataFrame(rows, columns=output.fieldNames(), dtype=object)
 
-    return (versions.select(key, F.struct(*names).alias("version")).groupBy(key)
-            .applyInPandasWithState(update, output, state_type, "append", GroupStateTimeout.NoTimeout))
+    def __init__(self, spark: SparkSession, root: str, key: str, groups: Sequence[str], fold_every: int = 50):
+        self.spark, self.key, self.groups, self.fold_every = spark, key, list(groups), fold_every
+        self.received = SnapshotTable(spark, f"{root}/versions")
+        self.folded = SnapshotTable(spark, f"{root}/newest")
+
+    def _newest(self, rows: DataFrame, name: str = "version") -> DataFrame:
+        return rows.groupBy(self.key).agg(F.max("version").alias(name))
+
+    def _up_to(self, batch_id: int, received: DataFrame) -> DataFrame | None:
+        """Versions up to a batch, the newest of each record among them; None if there are none."""
+        folded = max((v for v in self.folded.versions() if v <= batch_id), default=-1)
+        paths = [self.received.path_of(v) for v in self.received.versions() if folded < v <= batch_id]
+        if folded >= 0:
+            paths.append(self.folded.path_of(folded))
+        return self.spark.read.schema(received.schema).parquet(*paths) if paths else None
+
+    def add(self, versions: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch's versions, once; returns ``groups`` and ``change``.
+
+        The change is -1 for each record that leaves a group and 1 for each that joins one.
+        """
+        names = [name for name in versions.columns if name != self.key]
+        self.received.write(versions.select(self.key, F.struct(*names).alias("version")), batch_id)
+        received = self.received.read(batch_id)
+        earlier = self._up_to(batch_id - 1, received)
+        if batch_id and batch_id % self.fold_every == 0 and earlier is not None:
+            earlier = self.folded.write(self._newest(earlier), batch_id - 1)
+        if earlier is None:
+            earlier = received.limit(0)
+        held = self._newest(earlier.join(received.select(self.key), self.key, "left_semi"), "held")
+        moves = self._newest(received).join(held, self.key, "left").withColumn("version", F.greatest("held", "version"))
+        left, joined = (F.struct(*[F.col(f"{version}.{group}").alias(group) for group in self.groups])
+                        for version in ("held", "version"))
+        change = [F.struct(*[place[group].alias(group) for group in self.groups], F.lit(n).cast("long").alias(CHANGE))
+                  for place, n in ((joined, 1), (left, -1))]
+        return moves.where(F.col("held").isNull() | (left != joined)).select(
+            F.inline(F.when(F.col("held").isNull(), F.array(change[0])).otherwise(F.array(*change))))
 
 
 class ChangeTable:
@@ -89,7 +83,6 @@ class ChangeTable:
     def add(self, differences: DataFrame, batch_id: int) -> None:
         """Store a batch's differences, once."""
         if self.changes.has_version(batch_id):
-            differences.write.format("noop").mode("overwrite").save()  # so that its state is committed
             return
         self.changes.write(self._sum(differences), batch_id)
         if (batch_id + 1) % self.fold_every == 0:
@@ -112,11 +105,10 @@ class ChangeTable:
 def run_stream(versions: DataFrame, key: str, groups: Sequence[str], root: str, checkpoint: str) -> ChangeTable:
     """Count a stream of versions over everything that has landed; returns the table of counts."""
     spark = versions.sparkSession
-    if spark.conf.get("spark.sql.streaming.stateStore.providerClass", None) is None:
-        for name, value in STATE_STORE_CONF.items():
-            spark.conf.set(name, value)
-    table = ChangeTable(spark, root, groups)
-    query = (differences(versions, key, groups).writeStream.foreachBatch(table.add)
+    table, held = ChangeTable(spark, root, groups), VersionTable(spark, root, key, groups)
+    if table.changes.exists() and not held.received.exists():
+        raise ValueError(f"the counts under {root} were kept without their versions; count again in a new folder")
+    query = (versions.writeStream.foreachBatch(lambda batch, batch_id: table.add(held.add(batch, batch_id), batch_id))
              .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
     query.awaitTermination()
     return table

@@ -16,7 +16,7 @@ from blotter.plans import ingest
 from blotter.schemas import RAW_COLUMNS
 from blotter.sources.run_table import RunTable
 from blotter.streaming import chunked_load, district_counts, quarantine
-from blotter.streaming.group_changes import ChangeTable
+from blotter.streaming.group_changes import ChangeTable, VersionTable
 
 
 def _key(value):
@@ -140,6 +140,25 @@ def test_totals_replace_old_differences(spark, tmp_path):
     assert {tuple(r) for r in table.read().collect()} == {("b", 4), (None, 1)}
 
 
+def test_records_move_between_groups_by_their_newest_version(spark, tmp_path):
+    """Made-up versions: late, repeated and tied ones, and groups without a name."""
+    table = VersionTable(spark, str(tmp_path), "id", ["place", "open"], fold_every=2)
+    batches = [
+        ([("a", 2, "x", None), ("a", 1, "y", True), ("b", 1, None, None)], {("x", None, 1), (None, None, 1)}),
+        ([("a", 1, "z", True), ("b", 2, None, None), ("c", 1, "x", True)], {("x", True, 1)}),  # late; stays; new
+        ([("a", 2, "x", False), ("b", 3, "x", None)],  # null is lowest in a tie
+         {("x", None, -1), ("x", False, 1), (None, None, -1), ("x", None, 1)}),
+        ([("a", 2, "x", False), ("c", 2, None, True)], {("x", True, -1), (None, True, 1)}),
+        ([("b", 1, "y", True)], set()),
+    ]
+    for batch, (rows, expected) in enumerate(batches):
+        versions = spark.createDataFrame(rows, "id string, version long, place string, open boolean")
+        for _ in range(2):  # the second time is a replay
+            found = [tuple(r) for r in table.add(versions, batch).collect()]
+            assert set(found) == expected and len(found) == len(expected)
+    assert table.folded.versions() == [1, 3]
+
+
 def test_district_counts_survive_restart(spark, sf0001, landed):
     feed, runs, _ = landed
     folder = tempfile.mkdtemp(prefix="landed-")
