@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from blotter.plans import ingest
 from blotter.schemas import RAW_COLUMNS
 from blotter.sources.run_table import RunTable
-from blotter.streaming import chunked_load, district_counts, quarantine
+from blotter.streaming import chunked_load, district_counts, quarantine, type_counts
 from blotter.streaming.group_changes import ChangeTable, VersionTable
 
 
@@ -180,6 +180,20 @@ def test_district_counts_survive_restart(spark, sf0001, landed):
         assert changes.read(version).count() <= 2 * touched
 
 
+def test_type_counts_continue_from_stored_versions(spark, sf0001, landed):
+    feed, runs, _ = landed
+    folder, raw = tempfile.mkdtemp(prefix="landed-"), f"{sf0001}/crime_info.parquet"
+    _land(feed, folder, runs[:1])
+    roots = [tempfile.mkdtemp(prefix="types-") for _ in range(2)]
+    type_counts.stream_type_year_counts(spark, folder, raw, f"{roots[0]}/c", f"{roots[0]}/ck")
+    _land(feed, folder, runs[1:3])
+    resumed, straight = (type_counts.stream_type_year_counts(spark, folder, raw, f"{root}/c", f"{root}/ck") for root in roots)
+    assert Counter(map(tuple, resumed.read().collect())) == Counter(map(tuple, straight.read().collect()))
+    # Every version of an incident is stored once, and each incident counts once.
+    stored = spark.read.parquet(f"{roots[0]}/c/versions").select("id").distinct().count()
+    assert resumed.read().agg(F.sum("change")).first()[0] == stored
+
+
 def test_quarantine_rows_land_once(spark, sf0001, landed):
     feed, runs, _ = landed
     folder = tempfile.mkdtemp(prefix="landed-")
