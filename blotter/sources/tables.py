@@ -10,8 +10,10 @@ and a run that fails half way leaves no visible trace.
 from __future__ import annotations
 
 import re
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 _VERSION = re.compile(r"^v=(\d+)$")
 
@@ -114,6 +116,21 @@ class SnapshotTable:
         df.write.mode("overwrite").parquet(self.path_of(version))
         return self.read(version, df.schema)
 
+    def write_each(self, df: DataFrame, column: str, versions: Sequence[int]) -> None:
+        """Commit several new snapshots in one pass; ``column`` tells to which of them a row belongs.
+
+        A snapshot that an interrupted pass left without its marker is replaced.
+        """
+        named = df.withColumn("v", F.format_string("%08d", column)).drop(column)
+        named.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("v").parquet(self.root)
+        written = set(list_names(self.spark, self.root))
+        for version in versions:
+            path = self.path_of(version)
+            if path.rpartition("/")[2] in written:
+                touch(self.spark, f"{path}/_SUCCESS")
+            else:  # no rows: an empty file still tells the columns
+                self.spark.createDataFrame([], named.drop("v").schema).write.mode("overwrite").parquet(path)
+
 
 def publish_view(df: DataFrame, name: str) -> DataFrame:
     """Publish a model as a temporary view (no copy) and return the view."""

@@ -6,6 +6,7 @@ from __future__ import annotations
 
 import math
 import os
+import random
 import tempfile
 from collections import Counter
 
@@ -159,6 +160,26 @@ def test_records_move_between_groups_by_their_newest_version(spark, tmp_path):
     assert table.folded.versions() == [1, 3]
 
 
+def test_batches_are_compared_together(spark, tmp_path):
+    """Made-up versions in eight batches; all but the first two are compared at once."""
+    rng, newest, expected = random.Random(3), {}, Counter()
+    held, counts = VersionTable(spark, str(tmp_path), "id", ["place"]), ChangeTable(spark, str(tmp_path), ["place"])
+    for batch in range(8):
+        rows = [(str(rng.randint(1, 40)), rng.randint(1, 9), rng.choice(["x", "y", None])) for _ in range(30)]
+        held.receive(spark.createDataFrame(rows, "id string, version long, place string"), batch)
+        for i, *version in rows:
+            before, now = newest.get(i), max(newest.get(i, version), version, key=lambda v: [_key(x) for x in v])
+            expected[batch, now[1]] += 1
+            if before is not None:
+                expected[batch, before[1]] -= 1
+            newest[i] = now
+    for batches in ([0, 1], [2, 3, 4, 5, 6, 7]):
+        counts.add_batches(held.differences(batches), batches)
+    found = {(v, r["place"]): r["change"] for v in counts.changes.versions() for r in counts.changes.read(v).collect()}
+    assert counts.changes.versions() == list(range(8)) and found == {k: n for k, n in expected.items() if n}
+    assert {r["place"]: r["change"] for r in counts.read().collect()} == Counter(place for _, place in newest.values())
+
+
 def test_district_counts_survive_restart(spark, sf0001, landed):
     feed, runs, _ = landed
     folder = tempfile.mkdtemp(prefix="landed-")
