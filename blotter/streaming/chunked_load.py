@@ -3,14 +3,14 @@
 The stream lands arriving records, a bounded number of files at a time, as
 snapshots named after the micro-batch, so a batch replayed after a restart lands
 nothing twice.  A run may arrive as any number of files: only when every file
-there is has landed are the new runs applied, one after the other in increasing
-``run_id``.  Each run is committed under its own number and the next run merges into
+there is has landed are the new runs applied, in one pass but as if one after the other
+in increasing ``run_id``.  Each run has its own snapshot and the next run merges into
 the table it left, so stopping and restarting anywhere gives the same final table.  A file that brings records for
 a run already applied raises an error and is not landed; nothing is lost without
 notice.  There is no event-time watermark: a correction to an incident of any
 age is applied.
 
-A commit writes only the rows of the keys its run touched; see
+Every version of a row is written once, however many runs wait; see
 :class:`~blotter.sources.run_table.RunTable`.
 """
 
@@ -52,9 +52,8 @@ def apply_runs(records: DataFrame, table: RunTable) -> list[int]:
     if applied and last is not None and applied[0] < last:
         raise ValueError(f"feed run {applied[0]} arrived after run {last} was applied; "
                          "runs must be applied in increasing order")
-    for run_id in applied:
-        run = records.where(F.col("run_id") == run_id)
-        table.commit(run_id, ingest.to_raw(ingest.prepare_feed(run)))
+    if applied:
+        table.commit_runs(ingest.run_records(records.where(F.col("run_id").isin(applied))), applied)
     return applied
 
 
