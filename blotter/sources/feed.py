@@ -159,7 +159,8 @@ class FeedPagesReader(DataSourceReader):
             return
         expected = min(self.page_size, self.total_rows - partition.offset)
         if len(records) != expected:
-            raise FeedPageError(f"page at offset {partition.offset} holds {len(records)} records, not {expected}")
+            beyond = "past the expected" if len(records) > expected else "not"
+            raise FeedPageError(f"page at offset {partition.offset} holds {len(records)} records, {beyond} {expected}")
         for record in records:
             yield _record_tuple(record, partition.offset)
 
