@@ -13,8 +13,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-#: Rows of a range on average: fewer make the second step smaller and the first one larger.
-RANGE_ROWS = 64
+#: Rows of a range on average.  With few, most ranges agree even if one row in a hundred differs;
+#: digests stay small beside the rows, of which a large table has about one per range in a task anyway.
+RANGE_ROWS = 4
 
 
 def key_range(key: str, ranges: int) -> Column:
