@@ -52,6 +52,28 @@ def test_planted_dependencies_are_found_with_their_exceptions(spark, seed):
     assert any(f[:2] == ("code", "kind") and f[4] > 0 for f in found)
 
 
+def test_a_part_of_the_rows_refutes_most_dependencies(spark, monkeypatch):
+    monkeypatch.setattr(dependencies, "PART_ROWS", 50)
+    rng = random.Random(3)
+    names = ["code", "kind", "a", "b", "c", "d"]
+    rows = []
+    for _ in range(2000):
+        code = rng.randint(1, 20)
+        kind = code % 7 if rng.random() > 0.005 else 9
+        rows.append((str(code), str(kind), *(rng.choice(["x", "y", "z", None]) for _ in range(4))))
+    counted = []
+
+    def examine(part, sets, examined=dependencies._examine):
+        counted.append((part.count(), len(sets)))
+        return examined(part, sets)
+
+    monkeypatch.setattr(dependencies, "_examine", examine)
+    found = dependencies.column_dependencies(spark.createDataFrame(rows, ", ".join(f"{n} string" for n in names)))
+    assert sorted(map(tuple, found.collect())) == sorted(every_dependency(names, rows))
+    # Of 15 pairs and 20 triples of columns, every row is counted for the pair that holds alone.
+    assert [sets for size, sets in counted if size == len(rows)] == [6, 1]
+
+
 def test_empty_table_has_no_dependencies(spark):
     assert dependencies.column_dependencies(spark.createDataFrame([], "a string, b double")).collect() == []
 
