@@ -1,10 +1,14 @@
 """Near repeats: how often incidents of a type follow one another nearby.
 
-Pairs are counted, never listed.  Places lie in the cells of a grid as wide as
-the distance, and days in periods as long as the longest lag, so both rows of a
-pair lie in the same or in neighbouring cells.  Each cell's rows are cut into
-blocks of a limited size; a task gets two blocks and returns a count per week.
-The busiest place thus spreads over many tasks, and none of them grows with it.
+Pairs are counted, never listed.  Space and time are cut into tiles that hold many
+incidents, so thinly spread ones cost little more than being sorted.  A row near a
+tile's lower border also visits the tile before, and so both rows of a pair meet in
+exactly one tile that at least one of them belongs to in each direction.  There, rows
+are compared in the order of their days, only as far as the longest lag.
+
+The rows of a crowded tile are cut into blocks of a limited size, and every two blocks
+meet on their own.  The busiest place thus spreads over many tasks, and none of them
+grows with it.
 
 Rows that share an id are no pair.  Their pairs are counted in the same way, per
 id, and taken off.
@@ -23,32 +27,48 @@ from pyspark.sql import functions as F
 from blotter.config import ship_package
 
 EARTH_RADIUS = 6_371_000.0
-BLOCK_ROWS = 2048
-#: Rows of one block that are compared with the other block at once.
-_STEP = 256
-#: Cells are this much wider than they need to be, against rounding.
+BLOCK_ROWS = 4096
+#: Sides of a tile, as multiples of the distance and of the longest lag.
+_TILE = 4
+#: The distance is taken as this much longer where rows are dealt, against rounding.
 _MARGIN = 1.001
 
 
-def _count_pairs(a: pa.StructArray, b: pa.StructArray, same: bool, metres: float, weeks: int) -> np.ndarray:
-    """Pairs per week of lag between two blocks, or within one."""
-    (ax, ay, az, a_day, a_rows), (bx, by, bz, b_day, b_rows) = (
-        [block.field(i).to_numpy() for i in range(5)] for block in (a, b))
+def _starts(rows: pa.Table, keys: list[str]) -> np.ndarray:
+    """Which rows differ in ``keys`` from the row before."""
+    starts = np.zeros(len(rows), bool)
+    starts[:1] = True
+    for key in keys:
+        codes = rows[key].combine_chunks().dictionary_encode().indices.to_numpy()
+        starts[1:] |= codes[1:] != codes[:-1]
+    return starts
+
+
+def _count_pairs(rows: pa.Table, starts: np.ndarray, metres: float, weeks: int) -> pa.RecordBatch:
+    """Pairs per type and week of lag within groups of rows, each in the order of days."""
+    kinds = rows["crime_type"].combine_chunks().dictionary_encode()
+    kind = kinds.indices.to_numpy().astype(np.int64)
+    x, y, z, day, copies, marks = (rows[c].to_numpy() for c in ("x", "y", "z", "day", "rows", "marks"))
     # The straight line between two places that are ``metres`` apart, on a sphere of radius 1.
     farthest = (2 * math.sin(metres / EARTH_RADIUS / 2)) ** 2
-    found = np.zeros(weeks, np.int64)
-    for first in range(0, len(ax), _STEP):
-        part = slice(first, first + _STEP)
-        apart = sum((p[part, None] - q[None, :]) ** 2 for p, q in ((ax, bx), (ay, by), (az, bz)))
-        lag = np.abs(a_day[part, None] - b_day[None, :])
-        near = (apart <= farthest) & (lag < 7 * weeks)
-        if same:
-            near &= np.arange(len(bx))[None, :] > np.arange(len(ax))[part, None]
-        i, j = np.nonzero(near)
-        np.add.at(found, lag[i, j] // 7, a_rows[first + i] * b_rows[j])
-    if same:  # rows at one place on one day
-        found[0] += (a_rows * (a_rows - 1) // 2).sum()
-    return found
+    days = 7 * weeks
+    found = np.zeros(len(kinds.dictionary) * days, np.int64)
+    alone = marks == 0  # rows at one place on one day meet each other once
+    np.add.at(found, kind[alone] * days, copies[alone] * (copies[alone] - 1) // 2)
+
+    order = (np.cumsum(starts) << 32) + day
+    too_late = np.searchsorted(order, order + days)
+    first, ahead = np.arange(len(rows)), 1
+    while len(first := first[too_late[first] > first + ahead]):
+        second = first + ahead
+        apart = (x[first] - x[second]) ** 2 + (y[first] - y[second]) ** 2 + (z[first] - z[second]) ** 2
+        near = (apart <= farthest) & (marks[first] & marks[second] == 0)
+        i, j = first[near], second[near]
+        np.add.at(found, kind[i] * days + day[j] - day[i], copies[i] * copies[j])
+        ahead += 1
+    by_week = found.reshape(-1, weeks, 7).sum(axis=2)
+    return pa.RecordBatch.from_arrays(
+        [kinds.dictionary, pa.array(list(by_week), pa.list_(pa.int64()))], ["crime_type", "counts"])
 
 
 def _pairs_by_week(rows: DataFrame, group: list[str], metres: float, weeks: int) -> DataFrame:
@@ -58,44 +78,51 @@ def _pairs_by_week(rows: DataFrame, group: list[str], metres: float, weeks: int)
     narrowest = F.cos(F.radians(rows.agg(F.max(F.abs("latitude"))).scalar()))
     width = F.asin(F.least(F.lit(1.0), F.lit(math.sin(metres / EARTH_RADIUS / 2)) / F.abs(narrowest)))
     around = F.greatest(F.lit(3), F.floor(F.lit(math.pi / _MARGIN) / width))
+    columns = F.greatest(F.lit(3), F.floor(around / _TILE))
 
     lat, lon = F.radians("latitude"), F.radians("longitude")
     points = rows.groupBy(*group, "latitude", "longitude", "day").agg(F.count("*").alias("rows")).select(
-        *group,
-        F.floor(F.col("day") / (7 * weeks)).alias("period"),
-        F.floor(F.col("latitude") / height).alias("south"),
-        F.pmod(F.floor((F.col("longitude") + 180) / 360 * around), around).alias("west"),
-        F.struct((F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"),
-                 "day", "rows").alias("point"))
-    cell = [*group, "period", "south", "west"]
-    parts = points.groupBy(*cell).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("parts"))
-    block = F.struct("period", "south", "west", "part")
-    blocks = (points.join(parts, cell).withColumn("part", F.pmod(F.xxhash64("point"), "parts"))
-              .groupBy(*group, block.alias("block")).agg(F.collect_list("point").alias("points")))
-
-    # Blocks are matched by name first: of two neighbouring cells, one looks at the other.
-    names = parts.select(*cell, F.explode(F.sequence(F.lit(0).cast("long"), F.col("parts") - 1)).alias("part"))
-    steps = [(p, s, w) for p in (-1, 0, 1) for s in (-1, 0, 1) for w in (-1, 0, 1) if (p, s, w) >= (0, 0, 0)]
-    step = F.inline(F.array(*[F.struct(*map(F.lit, s)) for s in steps])).alias("p", "s", "w")
-    looking = names.select("*", step).select(
-        *group, (F.col("period") + F.col("p")).alias("period"), (F.col("south") + F.col("s")).alias("south"),
-        F.pmod(F.col("west") + F.col("w"), around).alias("west"), block.alias("other"),
-        F.expr("p = 0 AND s = 0 AND w = 0").alias("here"))
-    matched = names.join(looking, cell).where("NOT here OR other.part <= part").select(
-        *group, block.alias("block"), "other")
-    others = blocks.select(*group, F.col("block").alias("other"), F.col("points").alias("others"))
-    pairs = matched.join(blocks, [*group, "block"]).join(others, [*group, "other"]).where(
-        "block <> other OR size(points) > 1 OR points[0].rows > 1").select(
-        "crime_type", "points", "others", (F.col("block") == F.col("other")).alias("same"))
+        *group, (F.cos(lat) * F.cos(lon)).alias("x"), (F.cos(lat) * F.sin(lon)).alias("y"), F.sin(lat).alias("z"),
+        F.col("day").cast("long").alias("day"), "rows",
+        (F.col("day") / (_TILE * 7 * weeks)).alias("_period"), (F.col("latitude") / (_TILE * height)).alias("_south"),
+        ((F.col("longitude") + 180) / 360 * columns).alias("_west"), (columns / around).alias("_reach"))
+
+    # A row's marks tell in which directions it only visits a tile; rows that share a mark don't meet there.
+    reach = {"_period": F.lit(_MARGIN / _TILE), "_south": F.lit(1 / _TILE), "_west": F.col("_reach")}
+    visits = {c: F.getbit("marks", F.lit(bit)).cast("long") for bit, c in enumerate(reach)}
+    placed = points.select("*", F.explode(F.sequence(F.lit(0), F.lit(7))).alias("marks"))
+    for c, near in reach.items():
+        placed = placed.where((visits[c] == 0) | (F.col(c) - F.floor(c) <= near))
+    tile = [*group, "period", "south", "west"]
+    placed = placed.select(
+        *group, "x", "y", "z", "day", "rows", "marks", (F.floor("_period") - visits["_period"]).alias("period"),
+        (F.floor("_south") - visits["_south"]).alias("south"),
+        F.pmod(F.floor("_west") - visits["_west"], columns).alias("west"))
+    crowded = placed.groupBy(*tile).agg(F.ceil(F.count("*") / BLOCK_ROWS).alias("blocks")).where("blocks > 1")
+    dealt = (
+        placed.join(crowded, tile, "left").na.fill(1, ["blocks"])
+        .withColumn("block", F.pmod(F.xxhash64("x", "y", "z", "day"), "blocks"))
+        .select("*", F.explode(F.sequence(F.lit(0).cast("long"), F.col("blocks") - 1)).alias("other"))
+        .withColumn("marks", F.expr("marks + CASE WHEN block < other THEN 8 WHEN block > other THEN 16 ELSE 0 END"))
+        .withColumns({"one": F.least("block", "other"), "two": F.greatest("block", "other")}))
+    meeting = ["south", "west", "period", "one", "two", *group]
+    ordered = dealt.select(*meeting, "x", "y", "z", "day", "rows", "marks").repartition(*meeting).sortWithinPartitions(
+        *meeting, "day")
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        waiting = []  # the last group may go on in the next batch
         for batch in batches:
-            counts = [_count_pairs(a.values, b.values, same.as_py(), metres, weeks)
-                      for a, b, same in zip(*batch.columns[1:])]
-            yield pa.RecordBatch.from_arrays(
-                [batch.column(0), pa.array(counts, pa.list_(pa.int64()))], ["crime_type", "counts"])
-
-    counted = pairs.mapInArrow(run, "crime_type string, counts array<long>")
+            held = pa.Table.from_batches([*waiting, batch])
+            starts = _starts(held, meeting)
+            whole = int(np.flatnonzero(starts)[-1]) if len(held) else 0
+            if whole:
+                yield _count_pairs(held[:whole], starts[:whole], metres, weeks)
+            waiting = held[whole:].to_batches()
+        if waiting:
+            held = pa.Table.from_batches(waiting)
+            yield _count_pairs(held, _starts(held, meeting), metres, weeks)
+
+    counted = ordered.mapInArrow(run, "crime_type string, counts array<long>")
     return counted.select("crime_type", F.posexplode("counts").alias("lag_week", "pairs")).groupBy(
         "crime_type", "lag_week").agg(F.sum("pairs").alias("pairs"))
 

@@ -7,6 +7,9 @@ import math
 import random
 from collections import Counter
 
+import numpy as np
+import pyarrow as pa
+
 from blotter.plans import near_repeats
 
 RAW = "id string, primary_type string, date timestamp_ntz, latitude double, longitude double"
@@ -46,3 +49,28 @@ def test_counts_equal_those_of_all_pairs(spark, monkeypatch):
 
 def test_no_rows_give_no_types(spark):
     assert near_repeats.near_repeat_decay(spark.createDataFrame([], RAW)).collect() == []
+
+
+def test_pairs_that_lie_across_tiles_are_counted_once(spark):
+    """Made-up rows spread thinly over many tiles and years."""
+    rng = random.Random(3)
+    rows = [(str(i), "THEFT", dt.datetime(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 1500)),
+             41.9 + rng.uniform(0, 0.02), -87.6 + rng.uniform(0, 0.02)) for i in range(700)]
+    expected = Counter({week: 0 for week in range(26)})
+    for i, a in enumerate(rows):
+        for b in rows[:i]:
+            week = abs((a[2] - b[2]).days) // 7
+            if week < 26 and _metres(a[3:], b[3:]) <= 200:
+                expected[week] += 1
+    found = near_repeats.near_repeat_decay(spark.createDataFrame(rows, RAW)).collect()
+    assert {r["lag_week"]: r["pairs"] for r in found} == dict(expected) and sum(expected.values()) > 300
+
+
+def test_many_small_groups_are_counted_at_once():
+    groups = 1000  # each with a pair a week apart, at one place
+    day = np.tile([100, 107], groups)
+    same = np.zeros(2 * groups)
+    rows = pa.table({"crime_type": ["THEFT", "THEFT", "ARSON", "ARSON"] * (groups // 2), "x": same, "y": same, "z": same,
+                     "day": day, "rows": np.ones_like(day), "marks": np.zeros_like(day)})
+    counts = near_repeats._count_pairs(rows, np.arange(2 * groups) % 2 == 0, 200.0, 2).to_pylist()
+    assert counts == [{"crime_type": kind, "counts": [0, groups // 2]} for kind in ("THEFT", "ARSON")]
